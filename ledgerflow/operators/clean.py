@@ -44,7 +44,7 @@ def dedup_outputs(outputs: DataFrame) -> DataFrame:
         outputs.where(F.col("n").isNotNull())
         .groupBy("txid", "n")
         .agg(best.alias("b"))
-        .select("txid", "b.amount_sat", "n", "b.address")
+        .select("txid", "n", "b.amount_sat", "b.address")
     )
 
 
