@@ -1,0 +1,103 @@
+"""Per-key state functions for applyInPandasWithState.
+
+Each receives the rows of one key in one micro-batch and the key's state from
+earlier micro-batches.  Rows are ordered by (batch_id, line_id) within the
+micro-batch; files arrive in delivery order, so state always holds deliveries
+older than the current micro-batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+
+def _rows(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    data = pd.concat(list(frames), ignore_index=True)
+    return data.sort_values(["batch_id", "line_id"], kind="stable")
+
+
+def first_delivery(columns: list[str]):
+    """State function keeping only a key's first delivery ever; later deliveries emit nothing."""
+
+    def apply(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _rows(frames)
+        if state.exists or rows.empty:
+            return
+        first = rows.iloc[:1]
+        state.update((int(first["batch_id"].iloc[0]), int(first["line_id"].iloc[0])))
+        yield first[columns]
+
+    return apply
+
+
+def latest_delivery_deltas(value_columns: list[str], group_column: str, amount_column: str | None):
+    """State function keeping a key's latest delivery and emitting the change it makes.
+
+    Output rows are (group, d_count, d_amount): -1 and the old amount for the
+    group of the replaced delivery, +1 and the new amount for the new one.
+    Summing the deltas per group gives totals over the latest deliveries.
+    """
+
+    def apply(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _rows(frames)
+        if rows.empty:
+            return
+        last = rows.iloc[-1]
+        newest = (int(last["batch_id"]), int(last["line_id"]))
+        out = []
+        if state.exists:
+            old = state.get
+            if (old[0], old[1]) >= newest:
+                return
+            out.append({group_column: old[2], "d_count": -1, "d_amount": None if old[3] is None else -old[3]})
+        amount = None
+        if amount_column is not None and not pd.isna(last[amount_column]):
+            amount = int(last[amount_column])
+        state.update((newest[0], newest[1], last[group_column], amount))
+        out.append({group_column: last[group_column], "d_count": 1, "d_amount": amount})
+        frame = pd.DataFrame(out, columns=[group_column, "d_count", "d_amount"])
+        yield frame.astype({"d_count": "int64", "d_amount": "Int64"})
+
+    return apply
+
+
+def sessions(gap_us: int):
+    """State function grouping one address's deliveries into sessions split by quiet gaps.
+
+    State holds the open session (start, end, outputs, total, version).  Every
+    session touched in a micro-batch is emitted with a growing version; the
+    latest version of each (address, session_start) is the session.
+    """
+
+    def apply(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(frames), ignore_index=True).sort_values(["arrived_us", "batch_id", "line_id"])
+        if rows.empty:
+            return
+        if state.exists:
+            start, end, count, total, version = state.get
+        else:
+            start = end = None
+            count, total, version = 0, None, 0
+        out = []
+        for arrived, amount in zip(rows["arrived_us"].tolist(), rows["amount_sat"].tolist()):
+            if end is not None and arrived - end > gap_us:
+                version += 1
+                out.append((start, end, count, total, version))
+                start, count, total = None, 0, None
+            if start is None:
+                start = arrived
+            end = arrived
+            count += 1
+            if not pd.isna(amount):
+                total = int(amount) + (total or 0)
+        version += 1
+        out.append((start, end, count, total, version))
+        state.update((start, end, count, total, version))
+        frame = pd.DataFrame(out, columns=["start_us", "end_us", "outputs", "total_sat", "version"])
+        frame.insert(0, "address", key[0])
+        yield frame.astype({"total_sat": "Int64"})
+
+    return apply

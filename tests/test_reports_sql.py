@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.plans import activity, addresses, ingest, quality, reach, trace, transactions, watchlist
+from ledgerflow.streaming import queries as streams
+from ledgerflow.plans import activity, addresses, ingest, quality, reach, trace, transactions, upserts, watchlist
 from tests.compare import assert_same_rows
 from tests.conftest import table_dir
 
@@ -76,6 +77,17 @@ CASES = {
     "watchlist_receipts": (watchlist.watchlist_receipts, watchlist.WATCHLIST_RECEIPTS_SQL),
     "watchlist_top_senders": (watchlist.watchlist_top_senders, watchlist.WATCHLIST_TOP_SENDERS_SQL),
     "write_monthly_counts_text": (activity.write_monthly_counts_text, activity.WRITE_MONTHLY_COUNTS_TEXT_SQL),
+    "upsert_transactions_from_batches": (upserts.upsert_transactions_from_batches, upserts.UPSERT_TRANSACTIONS_FROM_BATCHES_SQL),
+    "upsert_outputs_from_batches": (upserts.upsert_outputs_from_batches, upserts.UPSERT_OUTPUTS_FROM_BATCHES_SQL),
+    "upsert_inputs_from_batches": (upserts.upsert_inputs_from_batches, upserts.UPSERT_INPUTS_FROM_BATCHES_SQL),
+    "block_conflicts": (upserts.block_conflicts, upserts.BLOCK_CONFLICTS_SQL),
+    "stream_dedup_lines": (streams.stream_dedup_lines, streams.STREAM_DEDUP_LINES_SQL),
+    "stream_watchlist_alerts": (streams.stream_watchlist_alerts, streams.STREAM_WATCHLIST_ALERTS_SQL),
+    "stream_running_address_totals": (streams.stream_running_address_totals, streams.STREAM_RUNNING_ADDRESS_TOTALS_SQL),
+    "stream_monthly_counts": (streams.stream_monthly_counts, streams.STREAM_MONTHLY_COUNTS_SQL),
+    "stream_hourly_tx_counts": (streams.stream_hourly_tx_counts, streams.STREAM_HOURLY_TX_COUNTS_SQL),
+    "stream_address_sessions": (streams.stream_address_sessions, streams.STREAM_ADDRESS_SESSIONS_SQL),
+    "restartable_batch_ingest": (streams.restartable_batch_ingest, streams.RESTARTABLE_BATCH_INGEST_SQL),
 }
 
 
