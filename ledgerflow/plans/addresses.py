@@ -9,6 +9,7 @@ from ledgerflow.functions import utc_month, utc_timestamp
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.rank import by_amount, ranked_top_k
+from ledgerflow.operators.sketch import heavy_hitters
 from ledgerflow.plans.sql_prelude import TABLES
 
 
@@ -153,6 +154,16 @@ def balance_history_monthly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def approx_top_receivers(spark: SparkSession, root: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Addresses receiving at least `support` of all clean outputs, found in one pass with bounded memory.
+
+    Counts come from mergeable Misra-Gries summaries and undercount by at most
+    `error` of the clean output count.
+    """
+    hits = heavy_hitters(Ledger(spark, root).clean_outputs, "address", support, error)
+    return hits.select(F.col("value").alias("address"), F.col("approx_count").alias("approx_outputs"))
+
+
 # DuckDB statements of what the jobs above return, used by the tests.
 _RECEIVED = """
 SELECT address, count(*) AS outputs, CAST(coalesce(sum(amount_sat), 0) AS BIGINT) AS total_sat
