@@ -107,54 +107,64 @@ def pagerank(
     nodes: DataFrame | None = None,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 200,
+    max_iter: int = 300,
+    block: int = 10,
 ) -> DataFrame:
     """Stationary PageRank over weighted edges (src, dst, weight).
 
     Nodes are every src or dst, plus the `node` column of `nodes` when given
-    (nodes without edges hold rank like any dangling node).  r(B) = (1-d)/N + d (sum_A r(A) w(A,B)/W(A) + D/N),
-    where W(A) is A's outgoing weight and D the rank held by nodes without
-    outgoing edges; ranks sum to 1.  Iterates until the L1 change falls
-    below `tol`.  Returns (node, rank).
+    (nodes without edges hold rank like any dangling node).  The ranks solve
+    r(B) = (1-d)/N + d (sum_A r(A) w(A,B)/W(A) + D/N), where W(A) is A's
+    outgoing weight and D the rank held by nodes without outgoing edges, and
+    sum to 1.
+
+    With uniform teleport and uniform redistribution of dangling rank, r is
+    the normalised solution of x = (1-d)/N + d P^T x, so the iteration needs
+    no global scalar: `block` iterations run as one lazy plan, then the
+    ranks are checkpointed and the L1 change over the block decides whether
+    to go on.  Links are hash-partitioned by source and ranks by node
+    with one partition count, so an iteration shuffles only the rank
+    contributions, never the links.  Returns (node, rank).
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
     links = (
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
+        .repartition(parts, "src")
         .checkpoint()
     )
     every = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
     if nodes is not None:
         every = every.unionByName(nodes.select("node"))
-    nodes = (
-        every.distinct()
-        .join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
-        .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .checkpoint()
-    )
-    n = nodes.count()
+    node_set = every.distinct().repartition(parts, "node").checkpoint()
+    n = node_set.count()
     if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_iter):
-        dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-        flow = (
-            links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        )
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        nxt = (
-            ranks.join(flow, "node", "left")
-            .select(
-                "node", "dangling",
-                (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("previous"),
+        return node_set.select("node", F.lit(None).cast("double").alias("rank"))
+    teleport = (1.0 - damping) / n
+    x = node_set.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    done = 0
+    while done < max_iter:
+        start = x
+        for _ in range(block):
+            # Each step reads the previous ranks once, so a block stays one linear plan.
+            flow = (
+                links.join(x.select(F.col("node").alias("src"), "rank"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+            )
+            x = node_set.join(flow, "node", "left").select(
+                "node", (F.lit(teleport) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")
             )
-            .checkpoint()
+        x = x.checkpoint()
+        done += block
+        moved = (
+            x.join(start.withColumnRenamed("rank", "before"), "node")
+            .agg(F.sum(F.abs(F.col("rank") - F.col("before"))))
+            .first()[0]
         )
-        moved = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
-        ranks = nxt.drop("previous")
         if moved < tol:
             break
-    return ranks.select("node", "rank")
+    total = x.agg(F.sum("rank")).first()[0]
+    return x.select("node", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -12,45 +12,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import is_coinbase_input
-from ledgerflow.operators.trace import outpoint_side, spendable
+from ledgerflow.operators.trace import OUTPOINT, outpoint_side, spendable
 
 
 def spend_edges(clean_outputs: DataFrame, clean_inputs: DataFrame) -> DataFrame:
     """(txid, n, address, amount_sat, spent_by): each clean output with each clean input spending it."""
     spends = spendable(clean_inputs).select(
-        F.col("prev_txid").alias("txid"), F.col("prev_n"), F.col("txid").alias("spent_by")
+        F.col("prev_txid").alias("txid"), F.col("prev_idx").alias("n"), F.col("txid").alias("spent_by")
     )
-    keyed = clean_outputs.withColumn("prev_n", F.col("n").cast("bigint"))
-    return keyed.join(spends, ["txid", "prev_n"]).select("txid", "n", "address", "amount_sat", "spent_by")
+    return clean_outputs.join(spends, ["txid", "n"]).select("txid", "n", "address", "amount_sat", "spent_by")
 
 
 def spent_outpoints(clean_inputs: DataFrame) -> DataFrame:
-    """Distinct outpoints (prev_txid, prev_n) named by some clean input."""
-    return spendable(clean_inputs).select("prev_txid", "prev_n").distinct()
+    """Distinct outpoints (txid, n) named by some clean input."""
+    return spendable(clean_inputs).select(
+        F.col("prev_txid").alias("txid"), F.col("prev_idx").alias("n")
+    ).distinct()
 
 
 def with_spent_flag(clean_outputs: DataFrame, clean_inputs: DataFrame) -> DataFrame:
     """Clean outputs with `spent`: whether some clean input resolves to the output."""
-    flags = spent_outpoints(clean_inputs).select(
-        F.col("prev_txid").alias("txid"), F.col("prev_n"), F.lit(True).alias("spent")
-    )
-    keyed = clean_outputs.withColumn("prev_n", F.col("n").cast("bigint"))
-    return keyed.join(flags, ["txid", "prev_n"], "left").select(
+    flags = spent_outpoints(clean_inputs).withColumn("spent", F.lit(True))
+    return clean_outputs.join(flags, ["txid", "n"], "left").select(
         *clean_outputs.columns, F.coalesce(F.col("spent"), F.lit(False)).alias("spent")
     )
 
 
 def unspent_outputs(clean_outputs: DataFrame, clean_inputs: DataFrame) -> DataFrame:
     """Clean outputs no clean input resolves to."""
-    spends = spent_outpoints(clean_inputs).select(F.col("prev_txid").alias("txid"), F.col("prev_n"))
-    keyed = clean_outputs.withColumn("prev_n", F.col("n").cast("bigint"))
-    return keyed.join(spends, ["txid", "prev_n"], "left_anti").select(*clean_outputs.columns)
+    return clean_outputs.join(spent_outpoints(clean_inputs), ["txid", "n"], "left_anti").select(
+        *clean_outputs.columns
+    )
 
 
 def resolved_inputs(clean_inputs: DataFrame, clean_outputs: DataFrame) -> DataFrame:
     """Clean inputs joined to the clean output each spends: (txid, prev_txid, prev_n, address, amount_sat)."""
-    return spendable(clean_inputs).join(
-        outpoint_side(clean_outputs, "address", "amount_sat"), ["prev_txid", "prev_n"]
+    return (
+        spendable(clean_inputs)
+        .join(outpoint_side(clean_outputs, "address", "amount_sat"), OUTPOINT)
+        .drop("prev_idx")
     )
 
 
@@ -91,10 +91,10 @@ def outputs_per_tx(clean_outputs: DataFrame) -> DataFrame:
 
 def inputs_per_tx(clean_inputs: DataFrame, clean_outputs: DataFrame) -> DataFrame:
     """(txid, inputs, resolved, input_sat, input_nulls, coinbase) per spending transaction."""
-    resolved = spendable(clean_inputs).join(
-        outpoint_side(clean_outputs, "amount_sat").withColumn("hit", F.lit(True)),
-        ["prev_txid", "prev_n"],
-        "left",
+    resolved = (
+        spendable(clean_inputs)
+        .join(outpoint_side(clean_outputs, "amount_sat").withColumn("hit", F.lit(True)), OUTPOINT, "left")
+        .drop("prev_idx")
     )
     everything = resolved.unionByName(
         clean_inputs.where(~F.col("prev_n").between(-(2**31), 2**31 - 1)).select(

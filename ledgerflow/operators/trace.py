@@ -22,38 +22,43 @@ def payments_to(outputs: DataFrame, address: str | None) -> DataFrame:
     return outputs.where(F.col("address") == F.lit(address).cast("string"))
 
 
+# Join keys of an outpoint on the input side: the spent transaction and the
+# spent index as a 32-bit int, the type of an output's own index.  Keeping
+# both sides' key types equal lets a join reuse the (txid, n) hash
+# partitioning the clean outputs already have.
+OUTPOINT = ["prev_txid", "prev_idx"]
+
+
 def spendable(inputs: DataFrame) -> DataFrame:
-    """Inputs whose spent index can name an output (output indexes are 32-bit).
+    """Inputs whose spent index can name an output, with that index as int `prev_idx`.
 
-    Coinbase inputs (index 4294967295) can never resolve, so dropping them
-    before a join loses nothing and removes their single hot join key.
+    Output indexes are 32-bit, so coinbase inputs (index 4294967295) can never
+    resolve; dropping them before a join loses nothing and removes their
+    single hot join key.
     """
-    return inputs.where(F.col("prev_n").between(INT_MIN, INT_MAX))
+    return inputs.where(F.col("prev_n").between(INT_MIN, INT_MAX)).withColumn(
+        "prev_idx", F.col("prev_n").cast("int")
+    )
 
 
 def outpoint_side(outputs: DataFrame, *cols: str) -> DataFrame:
-    """Outputs keyed for resolving inputs: (prev_txid, prev_n) plus the chosen columns."""
-    return outputs.select(
-        F.col("txid").alias("prev_txid"),
-        F.col("n").cast("bigint").alias("prev_n"),
-        *cols,
-    )
+    """Outputs keyed for resolving inputs: (prev_txid, prev_idx) plus the chosen columns."""
+    return outputs.select(F.col("txid").alias("prev_txid"), F.col("n").alias("prev_idx"), *cols)
 
 
 def resolve_inputs(inputs: DataFrame, outputs: DataFrame, *cols: str, how: str = "inner") -> DataFrame:
     """Each input joined to the output it spends, adding the output's `cols`."""
-    return spendable(inputs).join(outpoint_side(outputs, *cols), ["prev_txid", "prev_n"], how)
+    return spendable(inputs).join(outpoint_side(outputs, *cols), OUTPOINT, how).drop("prev_idx")
 
 
 def spending_inputs(spent: DataFrame, inputs: DataFrame) -> DataFrame:
     """Outputs (txid, n, ...) joined to the inputs that spend them; adds `spent_by`."""
     spends = spendable(inputs).select(
         F.col("prev_txid").alias("txid"),
-        F.col("prev_n"),
+        F.col("prev_idx").alias("n"),
         F.col("txid").alias("spent_by"),
     )
-    keyed = spent.withColumn("prev_n", F.col("n").cast("bigint"))
-    return keyed.join(spends, ["txid", "prev_n"]).drop("prev_n")
+    return spent.join(spends, ["txid", "n"])
 
 
 def weighted_sum(amount: Column | str, weight: Column | str) -> Column:
@@ -75,10 +80,10 @@ def sender_credits(outputs: DataFrame, inputs: DataFrame, address: str | None, c
         F.count(F.lit(1)).alias("pay_rows"), F.sum("amount_sat").alias("pay_sat")
     )
     funding = spendable(inputs).join(pays, "txid")
-    per_outpoint = funding.groupBy("prev_txid", "prev_n").agg(
+    per_outpoint = funding.groupBy(*OUTPOINT).agg(
         F.sum("pay_rows").alias("w"), F.sum("pay_sat").alias("pay_credit")
     )
-    resolved = per_outpoint.join(outpoint_side(outputs, "address", "amount_sat"), ["prev_txid", "prev_n"])
+    resolved = per_outpoint.join(outpoint_side(outputs, "address", "amount_sat"), OUTPOINT)
     if credit == "input":
         total = weighted_sum("amount_sat", "w")
     elif credit == "payment":
@@ -114,9 +119,9 @@ def payment_sender_lists(
         linked = funding.join(source, "prev_txid")
     elif match == "outpoint":
         funding = spendable(inputs).join(pays.select("txid", "pay_rows"), "txid").groupBy(
-            "txid", "prev_txid", "prev_n"
+            "txid", *OUTPOINT
         ).agg(F.sum("pay_rows").alias("w"))
-        linked = funding.join(outpoint_side(outputs, "address"), ["prev_txid", "prev_n"])
+        linked = funding.join(outpoint_side(outputs, "address"), OUTPOINT)
     else:
         raise ValueError(f"match must be 'transaction' or 'outpoint', not {match!r}")
     per_sender = linked.groupBy("txid", "address").agg(F.sum("w").alias("m"))

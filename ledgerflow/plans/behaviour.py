@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.graph import connected_components
+from ledgerflow.operators.trace import OUTPOINT, spendable
 
 FEATURES = [
     "log_outputs",
@@ -99,7 +100,8 @@ def predict_categories(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def _filled(features: DataFrame) -> DataFrame:
-    return features.na.fill(0.0, FEATURES)
+    """Features with gaps as 0, checkpointed once: model fitting passes over them many times."""
+    return features.na.fill(0.0, FEATURES).checkpoint()
 
 
 def address_category_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -181,8 +183,8 @@ def peel_chains(
     """
     steps = peel_steps(clean_outputs, clean_inputs, max_payment_share).checkpoint()
     links = (
-        steps.select(F.col("txid").alias("prev_txid"), F.col("remainder_n").cast("bigint").alias("prev_n"))
-        .join(clean_inputs, ["prev_txid", "prev_n"])
+        steps.select(F.col("txid").alias("prev_txid"), F.col("remainder_n").alias("prev_idx"))
+        .join(spendable(clean_inputs), OUTPOINT)
         .join(steps.select(F.col("txid").alias("next_txid")), F.col("txid") == F.col("next_txid"))
         .select(F.col("prev_txid").alias("a"), F.col("next_txid").alias("b"))
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import is_coinbase_input, join_fields, strip_trailing_cr
 from ledgerflow.ledger import Ledger
-from ledgerflow.operators.trace import outpoint_side
+from ledgerflow.functions import INT_MAX, INT_MIN
+from ledgerflow.operators.trace import OUTPOINT, outpoint_side, spendable
 from ledgerflow.plans.sql_prelude import TABLES
 
 
@@ -44,8 +45,11 @@ def orphan_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Clean inputs (not coinbase) whose spent output is absent from the export."""
     lg = Ledger(spark, root)
     ins = lg.clean_inputs.where(~is_coinbase_input())
-    return ins.join(outpoint_side(lg.clean_outputs), ["prev_txid", "prev_n"], "left_anti").select(
-        "txid", "prev_txid", "prev_n"
+    unresolved = spendable(ins).join(outpoint_side(lg.clean_outputs), OUTPOINT, "left_anti")
+    # An index outside the 32-bit range names no output at all.
+    impossible = ins.where(~F.col("prev_n").between(INT_MIN, INT_MAX))
+    return unresolved.select("txid", "prev_txid", "prev_n").unionByName(
+        impossible.select("txid", "prev_txid", "prev_n")
     )
 
 

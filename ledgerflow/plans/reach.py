@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.graph import frontier_search
-from ledgerflow.operators.trace import outpoint_side, payments_to, spendable
+from ledgerflow.operators.trace import OUTPOINT, outpoint_side, payments_to, spendable
 from ledgerflow.plans.sql_prelude import TABLES
 
 _OUTPUT_COLS = ["txid", "n", "address", "amount_sat"]
@@ -26,8 +26,7 @@ def next_hop(clean_outputs: DataFrame, clean_inputs: DataFrame, frontier: DataFr
     """Clean outputs of the transactions that spend any output of `frontier`."""
     spenders = (
         spendable(clean_inputs)
-        .join(frontier.select(F.col("txid").alias("prev_txid"), F.col("n").cast("bigint").alias("prev_n")),
-              ["prev_txid", "prev_n"])
+        .join(frontier.select(F.col("txid").alias("prev_txid"), F.col("n").alias("prev_idx")), OUTPOINT)
         .select("txid")
         .distinct()
     )
@@ -37,8 +36,8 @@ def next_hop(clean_outputs: DataFrame, clean_inputs: DataFrame, frontier: DataFr
 def previous_hop(clean_outputs: DataFrame, clean_inputs: DataFrame, frontier: DataFrame) -> DataFrame:
     """Clean outputs spent by the transactions that created any output of `frontier`."""
     creators = frontier.select("txid").distinct()
-    spent = spendable(clean_inputs).join(creators, "txid").select("prev_txid", "prev_n").distinct()
-    return spent.join(outpoint_side(clean_outputs, "txid", "n", "address", "amount_sat"), ["prev_txid", "prev_n"]).select(
+    spent = spendable(clean_inputs).join(creators, "txid").select(*OUTPOINT).distinct()
+    return spent.join(outpoint_side(clean_outputs, "txid", "n", "address", "amount_sat"), OUTPOINT).select(
         *_OUTPUT_COLS
     )
 

@@ -14,7 +14,7 @@ from ledgerflow.functions import utc_month
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.rank import by_amount, top_k_per_group
-from ledgerflow.operators.trace import outpoint_side, spending_inputs, spendable
+from ledgerflow.operators.trace import OUTPOINT, outpoint_side, spending_inputs, spendable
 from ledgerflow.plans.sql_prelude import TABLES
 
 # Largest watchlist joined by broadcast; a longer list is joined by shuffle.
@@ -59,11 +59,11 @@ def watchlist_top_senders(spark: SparkSession, root: str, k: int = 10) -> DataFr
     )
     per_outpoint = (
         spendable(lg.inputs).join(pays, "txid")
-        .groupBy("watched", "prev_txid", "prev_n")
+        .groupBy("watched", *OUTPOINT)
         .agg(F.sum("pay_rows").alias("w"))
     )
     credits = (
-        per_outpoint.join(outpoint_side(lg.outputs, "address", "amount_sat"), ["prev_txid", "prev_n"])
+        per_outpoint.join(outpoint_side(lg.outputs, "address", "amount_sat"), OUTPOINT)
         .groupBy("watched", F.col("address").alias("sender"))
         .agg(F.sum(F.col("amount_sat") * F.col("w")).alias("total_sat"))
     )

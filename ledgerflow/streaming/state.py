@@ -8,26 +8,43 @@ older than the current micro-batch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
+# These functions run in Python workers; ship them by value so executors need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _rows(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    data = pd.concat(list(frames), ignore_index=True)
-    return data.sort_values(["batch_id", "line_id"], kind="stable")
+
+def _edge_row(frames: Iterator[pd.DataFrame], last: bool) -> pd.DataFrame | None:
+    """The earliest (or latest) delivery among a key's rows, as a one-row frame."""
+    best, best_pos = None, None
+    for f in frames:
+        if not len(f):
+            continue
+        order = np.lexsort((f["line_id"].to_numpy(), f["batch_id"].to_numpy()))
+        i = int(order[-1] if last else order[0])
+        pos = (int(f["batch_id"].iat[i]), int(f["line_id"].iat[i]))
+        if best is None or (pos > best_pos if last else pos < best_pos):
+            best, best_pos = f.iloc[[i]], pos
+    return best
 
 
 def first_delivery(columns: list[str]):
     """State function keeping only a key's first delivery ever; later deliveries emit nothing."""
 
     def apply(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _rows(frames)
-        if state.exists or rows.empty:
+        if state.exists:
             return
-        first = rows.iloc[:1]
-        state.update((int(first["batch_id"].iloc[0]), int(first["line_id"].iloc[0])))
+        first = _edge_row(frames, last=False)
+        if first is None:
+            return
+        state.update((int(first["batch_id"].iat[0]), int(first["line_id"].iat[0])))
         yield first[columns]
 
     return apply
@@ -42,10 +59,10 @@ def latest_delivery_deltas(value_columns: list[str], group_column: str, amount_c
     """
 
     def apply(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _rows(frames)
-        if rows.empty:
+        latest = _edge_row(frames, last=True)
+        if latest is None:
             return
-        last = rows.iloc[-1]
+        last = latest.iloc[0]
         newest = (int(last["batch_id"]), int(last["line_id"]))
         out = []
         if state.exists:
