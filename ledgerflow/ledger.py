@@ -30,6 +30,22 @@ class Ledger:
         self.root = root.rstrip("/")
         self.clean_root = clean_root.rstrip("/") if clean_root else None
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, **raw: DataFrame) -> "Ledger":
+        """A Ledger over DataFrames already in the landed all-text form.
+
+        Accepts raw_transactions, raw_outputs, raw_inputs, export_lines and
+        watchlist, for example read from text files with
+        `sources.read_export_text`.
+        """
+        allowed = {"raw_transactions", "raw_outputs", "raw_inputs", "export_lines", "watchlist"}
+        unknown = set(raw) - allowed
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        ledger = cls(spark, root="")
+        ledger.__dict__.update(raw)
+        return ledger
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
