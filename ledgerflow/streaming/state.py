@@ -86,33 +86,49 @@ def sessions(gap_us: int):
 
     State holds the open session (start, end, outputs, total, version).  Every
     session touched in a micro-batch is emitted with a growing version; the
-    latest version of each (address, session_start) is the session.
+    latest version of each (address, session_start) is the session.  The rows
+    of a key are handled with vectorised numpy, so a hot address costs no
+    Python loop per delivery.
     """
 
     def apply(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(["arrived_us", "batch_id", "line_id"])
-        if rows.empty:
+        parts = [f for f in frames if len(f)]
+        if not parts:
             return
+        rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+        order = np.argsort(rows["arrived_us"].to_numpy(dtype="int64"), kind="stable")
+        arrived = rows["arrived_us"].to_numpy(dtype="int64")[order]
+        amount = rows["amount_sat"].astype("Int64")
+        known = amount.notna().to_numpy()[order]
+        values = amount.fillna(0).to_numpy(dtype="int64")[order]
+        version = 0
+        current = None
         if state.exists:
             start, end, count, total, version = state.get
-        else:
-            start = end = None
-            count, total, version = 0, None, 0
+            current = (start, end, count, total)
+        # A new session starts where the gap to the previous delivery exceeds gap_us.
+        before = np.concatenate(([current[1] if current else arrived[0]], arrived[:-1]))
+        fresh = (arrived - before) > gap_us
+        if current is None:
+            fresh[0] = True
+        session = np.cumsum(fresh)
+        cuts = np.flatnonzero(np.diff(session)) + 1
         out = []
-        for arrived, amount in zip(rows["arrived_us"].tolist(), rows["amount_sat"].tolist()):
-            if end is not None and arrived - end > gap_us:
-                version += 1
-                out.append((start, end, count, total, version))
-                start, count, total = None, 0, None
-            if start is None:
-                start = arrived
-            end = arrived
-            count += 1
-            if not pd.isna(amount):
-                total = int(amount) + (total or 0)
+        for lo, hi in zip(np.concatenate(([0], cuts)), np.concatenate((cuts, [len(arrived)]))):
+            part_known = known[lo:hi]
+            part_total = int(values[lo:hi][part_known].sum()) if part_known.any() else None
+            if session[lo] == 0:
+                start, _, count, total = current
+                merged = total if part_total is None else (total or 0) + part_total
+                current = (start, int(arrived[hi - 1]), count + int(hi - lo), merged)
+            else:
+                if current is not None:
+                    version += 1
+                    out.append((*current, version))
+                current = (int(arrived[lo]), int(arrived[hi - 1]), int(hi - lo), part_total)
         version += 1
-        out.append((start, end, count, total, version))
-        state.update((start, end, count, total, version))
+        out.append((*current, version))
+        state.update((*current, version))
         frame = pd.DataFrame(out, columns=["start_us", "end_us", "outputs", "total_sat", "version"])
         frame.insert(0, "address", key[0])
         yield frame.astype({"total_sat": "Int64"})
