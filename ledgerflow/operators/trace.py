@@ -61,6 +61,33 @@ def spending_inputs(spent: DataFrame, inputs: DataFrame) -> DataFrame:
     return spent.join(spends, ["txid", "n"])
 
 
+def payment_inputs(payments: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Every payment paired with every input of its transaction (the plain many-to-many join).
+
+    Jobs use the pre-aggregated forms in this module instead; this form is for
+    inspection and for checking them.
+    """
+    return payments.join(inputs.select("txid", "prev_txid", "prev_n"), "txid")
+
+
+def previous_tx_outputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Every input paired with every output of the transaction it spends from, whatever the index."""
+    return inputs.join(
+        outputs.select(F.col("txid").alias("prev_txid"), F.col("n").alias("source_n"),
+                       F.col("address").alias("source_address"), F.col("amount_sat").alias("source_sat")),
+        "prev_txid",
+    )
+
+
+def spend_outputs(spends: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Spends (with `spent_by`) paired with every output of the spending transaction."""
+    return spends.join(
+        outputs.select(F.col("txid").alias("spent_by"), F.col("n").alias("dest_n"),
+                       F.col("address").alias("dest_address"), F.col("amount_sat").alias("dest_sat")),
+        "spent_by",
+    )
+
+
 def weighted_sum(amount: Column | str, weight: Column | str) -> Column:
     """Sum of amount x weight, NULL amounts skipped (NULL when all are NULL)."""
     a = F.col(amount) if isinstance(amount, str) else amount

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import is_coinbase_input, month_label, utc_day, utc_month
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
+from ledgerflow.operators.aggregate import count_by_key
 from ledgerflow.operators.rank import by_amount, top_k_per_group
 from ledgerflow.plans.saved import save_and_reload
 from ledgerflow.plans.sql_prelude import TABLES
@@ -20,9 +21,7 @@ def monthly_counts(transactions: DataFrame, tz: str = "UTC", style: str = "iso")
     The month comes from the wall clock in `tz`, never from the session zone.
     Empty months are absent.
     """
-    return transactions.groupBy(month_label("time_s", tz, style).alias("month")).agg(
-        F.count(F.lit(1)).alias("tx_count")
-    )
+    return count_by_key(transactions, month_label("time_s", tz, style).alias("month"), "tx_count")
 
 
 def monthly_tx_counts(spark: SparkSession, root: str, tz: str = "UTC", path: str | None = None) -> DataFrame:

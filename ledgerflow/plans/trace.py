@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.ledger import Ledger
+from ledgerflow.operators.aggregate import count_addresses, count_rows, sum_amounts
 from ledgerflow.operators.rank import by_amount, top_k
 from ledgerflow.operators.trace import (
     onward_credits,
@@ -77,13 +78,11 @@ def receipt_count(spark: SparkSession, root: str, address: str | None = None) ->
     Default address: the watchlist's 'File-locker ransom collector' entry.
     """
     lg = Ledger(spark, root)
-    return payments_to(lg.outputs, _ransom(lg, address)).agg(F.count(F.lit(1)).alias("receipts"))
+    return count_rows(payments_to(lg.outputs, _ransom(lg, address)), "receipts")
 
 
 def _total_received(outputs: DataFrame, address: str | None) -> DataFrame:
-    return payments_to(outputs, address).agg(
-        F.coalesce(F.sum("amount_sat"), F.lit(0).cast("bigint")).alias("total_sat")
-    )
+    return sum_amounts(payments_to(outputs, address))
 
 
 def total_received(spark: SparkSession, root: str, address: str | None = None, path: str | None = None) -> DataFrame:
@@ -105,8 +104,7 @@ def onward_destinations(spark: SparkSession, root: str, address: str | None = No
 def destination_count(spark: SparkSession, root: str, address: str | None = None) -> DataFrame:
     """Distinct addresses receiving from transactions that spent `address`'s outputs."""
     lg = Ledger(spark, root)
-    credits = onward_credits(lg.outputs, lg.inputs, _ransom(lg, address))
-    return credits.agg(F.count(F.lit(1)).alias("destinations"))
+    return count_addresses(onward_credits(lg.outputs, lg.inputs, _ransom(lg, address)), "destinations")
 
 
 def forward_trace_report(

@@ -7,7 +7,11 @@ from ledgerflow.sources.exports import (
     parse_export_lines,
     read_export_text,
     read_table,
+    rejected_lines,
     rejected_rows,
+    valid_input_rows,
+    valid_output_rows,
+    valid_transaction_rows,
 )
 from ledgerflow.sources.sinks import (
     output_dir,
@@ -24,8 +28,12 @@ __all__ = [
     "parse_export_lines",
     "read_export_text",
     "read_table",
+    "rejected_lines",
     "rejected_rows",
     "shared_dir",
+    "valid_input_rows",
+    "valid_output_rows",
+    "valid_transaction_rows",
     "write_key_counts",
     "write_result",
 ]

@@ -85,13 +85,28 @@ def _fields_kept(*cols: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def valid_transaction_rows(raw: DataFrame) -> DataFrame:
+    """Landed transactions rows whose time is an integer in years 1-9999 (no field-count check)."""
+    return raw.where(_transaction_kept(F.col("time")))
+
+
+def valid_output_rows(raw: DataFrame) -> DataFrame:
+    """Landed outputs rows that were exactly four-field lines; contents are not checked."""
+    return raw.where(_fields_kept(*[F.col(c) for c in ("hash", "value", "n", "public_key")]))
+
+
+def valid_input_rows(raw: DataFrame) -> DataFrame:
+    """Landed inputs rows that were exactly three-field lines."""
+    return raw.where(_fields_kept(*[F.col(c) for c in ("txid", "tx_hash", "vout")]))
+
+
 def load_transactions(raw: DataFrame) -> DataFrame:
     """Typed transactions: rows whose time is an integer in years 1-9999.
 
     Repeated rows are kept; other fields may be null or anything.
     """
     c = F.col
-    return raw.where(_transaction_kept(c("time"))).select(
+    return valid_transaction_rows(raw).select(
         *_named(_transaction_columns(c("tx_hash"), c("blockhash"), c("time"), c("tx_in_count"), c("tx_out_count")))
     )
 
@@ -99,7 +114,7 @@ def load_transactions(raw: DataFrame) -> DataFrame:
 def load_outputs(raw: DataFrame) -> DataFrame:
     """Typed outputs: rows that were four-field lines, amounts in exact satoshis."""
     c = F.col
-    return raw.where(_fields_kept(c("hash"), c("value"), c("n"), c("public_key"))).select(
+    return valid_output_rows(raw).select(
         *_named(_output_columns(c("hash"), c("value"), c("n"), c("public_key")))
     )
 
@@ -107,7 +122,7 @@ def load_outputs(raw: DataFrame) -> DataFrame:
 def load_inputs(raw: DataFrame) -> DataFrame:
     """Typed inputs: rows that were three-field lines, with the spent outpoint typed."""
     c = F.col
-    return raw.where(_fields_kept(c("txid"), c("tx_hash"), c("vout"))).select(
+    return valid_input_rows(raw).select(
         *_named(_input_columns(c("txid"), c("tx_hash"), c("vout")))
     )
 
@@ -163,6 +178,16 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Delivered lines the line parser drops: (origin, line_id, content, reason)."""
+    return _split_lines(lines).where(~_line_kept()).select(
+        F.lit("export_lines").alias("origin"),
+        F.col("line_id"),
+        F.col("text").alias("content"),
+        F.when(F.col("source") == "transactions", "bad_time").otherwise("field_count").alias("reason"),
+    )
+
+
 def rejected_rows(
     raw_transactions: DataFrame,
     raw_outputs: DataFrame,
@@ -190,10 +215,4 @@ def rejected_rows(
         join_fields("txid", "tx_hash", "vout").alias("content"),
         F.lit("field_count").alias("reason"),
     )
-    lined = _split_lines(lines).where(~_line_kept()).select(
-        F.lit("export_lines").alias("origin"),
-        c("line_id"),
-        c("text").alias("content"),
-        F.when(c("source") == "transactions", "bad_time").otherwise("field_count").alias("reason"),
-    )
-    return tx.unionByName(vout).unionByName(vin).unionByName(lined)
+    return tx.unionByName(vout).unionByName(vin).unionByName(rejected_lines(lines))

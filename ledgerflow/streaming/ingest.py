@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.ledger import Ledger
 from ledgerflow.plans import upserts
-from ledgerflow.sources.exports import parse_export_lines, rejected_rows
+from ledgerflow.sources.exports import parse_export_lines, rejected_lines
 from ledgerflow.streaming.lines import line_stream, run_available
 
 
@@ -42,15 +42,7 @@ def ingest_batches(
         batch = batch.persist()
         parsed = parse_export_lines(batch)
         _by_epoch(parsed, f"{work}/delivered", epoch)
-        empty_raw = batch.sparkSession.createDataFrame([], "a string").limit(0)
-        dropped = rejected_rows(
-            empty_raw.select(*[F.lit(None).cast("string").alias(c) for c in
-                               ["tx_hash", "blockhash", "time", "tx_in_count", "tx_out_count"]]),
-            empty_raw.select(*[F.lit(None).cast("string").alias(c) for c in ["hash", "value", "n", "public_key"]]),
-            empty_raw.select(*[F.lit(None).cast("string").alias(c) for c in ["txid", "tx_hash", "vout"]]),
-            batch,
-        )
-        _by_epoch(dropped, f"{work}/quarantine", epoch)
+        _by_epoch(rejected_lines(batch), f"{work}/quarantine", epoch)
         kept = parsed.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("kept"),
             F.count(F.when(F.col("source") == "transactions", 1)).alias("tx_rows"),

@@ -153,3 +153,21 @@ def test_result_round_trip_keeps_arrays(spark, ledger, scratch):
         write_result(lists, target, fmt)
         back = spark.read.format(fmt).schema(lists.schema).load(target)
         assert sorted(back.collect()) == sorted(lists.collect())
+
+
+def test_outpoint_matches_are_a_subset_of_transaction_matches(ledger):
+    from ledgerflow.operators.trace import payment_inputs, previous_tx_outputs
+
+    pays = payments_to(ledger.outputs, "{W}")
+    loose = previous_tx_outputs(payment_inputs(pays, ledger.inputs).drop("address", "amount_sat", "n"), ledger.outputs)
+    exact = loose.where(F.col("source_n") == F.col("prev_n"))
+    assert exact.count() == 5 and loose.count() == 12
+    assert exact.exceptAll(loose).count() == 0
+
+
+def test_line_filters_partition_the_raw_rows(ledger):
+    from ledgerflow.sources import valid_input_rows, valid_output_rows, valid_transaction_rows
+
+    assert valid_transaction_rows(ledger.raw_transactions).count() == 6
+    assert valid_output_rows(ledger.raw_outputs).count() == 19
+    assert valid_input_rows(ledger.raw_inputs).count() == 9
