@@ -164,6 +164,59 @@ def approx_top_receivers(spark: SparkSession, root: str, support: float = 0.01,
     return hits.select(F.col("value").alias("address"), F.col("approx_count").alias("approx_outputs"))
 
 
+def _latest_time(lg: Ledger) -> int | None:
+    """The latest transaction time of the export (one scalar)."""
+    return lg.clean_transactions.agg(F.max("time_s")).first()[0]
+
+
+SECONDS_PER_YEAR = 365 * 86400
+
+
+def utxo_age_histogram(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+    """Unspent outputs and their value by whole years of age at `as_of` (default: the export's last time).
+
+    Sizes dormant supply: how much of the unspent set has not moved for 0, 1, 2... years.
+    Outputs without a transaction time, or created after `as_of`, are left out.
+    """
+    lg = Ledger(spark, root)
+    at = as_of if as_of is not None else _latest_time(lg)
+    dated = ops.unspent_outputs(lg.clean_outputs, lg.clean_inputs).join(ops.tx_times(lg.clean_transactions), "txid")
+    aged = dated.where(F.col("time_s") <= F.lit(at)).withColumn(
+        "age_years", F.floor((F.lit(at) - F.col("time_s")) / SECONDS_PER_YEAR).cast("int")
+    )
+    return aged.groupBy("age_years").agg(
+        F.count(F.lit(1)).alias("outputs"),
+        F.coalesce(F.sum("amount_sat"), F.lit(0).cast("bigint")).alias("total_sat"),
+    )
+
+
+def address_balance_as_of(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+    """Received, spent and remaining value of every address at time `as_of` (default: the export's last time).
+
+    An output counts as received when its transaction's time is at most
+    `as_of`, and as spent when some transaction at most `as_of` spends it.
+    NULL amounts are skipped; events without a time are left out.
+    """
+    lg = Ledger(spark, root)
+    at = as_of if as_of is not None else _latest_time(lg)
+    times = ops.tx_times(lg.clean_transactions)
+    received = lg.clean_outputs.join(times, "txid").where(F.col("time_s") <= F.lit(at))
+    spends = (
+        ops.spend_edges(received.drop("time_s"), lg.clean_inputs)
+        .join(times.select(F.col("txid").alias("spent_by"), F.col("time_s").alias("spent_s")), "spent_by")
+        .where(F.col("spent_s") <= F.lit(at))
+        .select("txid", "n")
+        .distinct()
+        .withColumn("spent", F.lit(True))
+    )
+    flagged = received.join(spends, ["txid", "n"], "left")
+    zero = F.lit(0).cast("bigint")
+    return flagged.groupBy("address").agg(
+        F.coalesce(F.sum("amount_sat"), zero).alias("received_sat"),
+        F.coalesce(F.sum(F.when(F.col("spent"), F.col("amount_sat"))), zero).alias("spent_sat"),
+    ).withColumn("balance_sat", F.col("received_sat") - F.col("spent_sat"))
+
+
 # DuckDB statements of what the jobs above return, used by the tests.
 _RECEIVED = """
 SELECT address, count(*) AS outputs, CAST(coalesce(sum(amount_sat), 0) AS BIGINT) AS total_sat
@@ -236,3 +289,22 @@ SELECT address, month, received_sat, spent_sat, received_sat - spent_sat AS net_
        CAST(sum(received_sat - spent_sat) OVER (PARTITION BY address ORDER BY month) AS BIGINT) AS balance_sat
 FROM m
 """
+UTXO_AGE_HISTOGRAM_SQL = TABLES + """
+, cutoff AS (SELECT max(time_s) AS t FROM clean_tx),
+u AS (SELECT o.*, t.time_s FROM clean_outputs o JOIN clean_tx t ON t.txid = o.txid
+      WHERE NOT EXISTS (SELECT 1 FROM clean_inputs i WHERE i.prev_txid = o.txid AND i.prev_n = o.n))
+SELECT CAST(floor(((SELECT t FROM cutoff) - time_s) / (365 * 86400)) AS INTEGER) AS age_years, count(*) AS outputs,
+       CAST(coalesce(sum(amount_sat), 0) AS BIGINT) AS total_sat
+FROM u WHERE time_s <= (SELECT t FROM cutoff) GROUP BY 1
+"""
+ADDRESS_BALANCE_AS_OF_SQL = TABLES + """
+, cutoff AS (SELECT max(time_s) AS t FROM clean_tx),
+r AS (SELECT o.* FROM clean_outputs o JOIN clean_tx t ON t.txid = o.txid WHERE t.time_s <= (SELECT t FROM cutoff)),
+f AS (SELECT r.*, EXISTS (SELECT 1 FROM clean_inputs i JOIN clean_tx s ON s.txid = i.txid
+                          WHERE i.prev_txid = r.txid AND i.prev_n = r.n AND s.time_s <= (SELECT t FROM cutoff)) AS spent
+      FROM r)
+SELECT address, CAST(coalesce(sum(amount_sat), 0) AS BIGINT) AS received_sat,
+       CAST(coalesce(sum(amount_sat) FILTER (WHERE spent), 0) AS BIGINT) AS spent_sat,
+       CAST(coalesce(sum(amount_sat), 0) - coalesce(sum(amount_sat) FILTER (WHERE spent), 0) AS BIGINT) AS balance_sat
+FROM f GROUP BY address
+"""

@@ -54,6 +54,32 @@ def cluster_balances(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cluster_pair_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Value flowing between common-input clusters, counted once per transaction: the entity-level flow graph.
+
+    For each transaction, its sender clusters are the clusters of the
+    addresses its clean inputs resolve to; each recipient cluster receives the
+    sum of the transaction's clean outputs to its addresses (NULL skipped).
+    Rows are (from_cluster, to_cluster, tx_count, total_sat).
+    """
+    lg = Ledger(spark, root)
+    members = clusters(lg.clean_outputs, lg.clean_inputs).select("address", "cluster_id").checkpoint()
+    senders = (
+        ops.tx_senders(lg.clean_inputs, lg.clean_outputs)
+        .join(members.withColumnRenamed("address", "sender"), "sender")
+        .select("txid", F.col("cluster_id").alias("sender"))
+        .distinct()
+    )
+    recipients = (
+        lg.clean_outputs.join(members, "address")
+        .groupBy("txid", F.col("cluster_id").alias("recipient"))
+        .agg(F.sum("amount_sat").alias("amount_sat"))
+    )
+    return ops.pair_flows(senders, recipients).select(
+        F.col("sender").alias("from_cluster"), F.col("recipient").alias("to_cluster"), "tx_count", "total_sat"
+    )
+
+
 def address_pagerank(spark: SparkSession, root: str, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Importance of each address in the value-flow graph (PageRank over flows weighted by value)."""
     lg = Ledger(spark, root)

@@ -88,6 +88,8 @@ CASES = {
     "stream_hourly_tx_counts": (streams.stream_hourly_tx_counts, streams.STREAM_HOURLY_TX_COUNTS_SQL),
     "stream_address_sessions": (streams.stream_address_sessions, streams.STREAM_ADDRESS_SESSIONS_SQL),
     "restartable_batch_ingest": (streams.restartable_batch_ingest, streams.RESTARTABLE_BATCH_INGEST_SQL),
+    "utxo_age_histogram": (addresses.utxo_age_histogram, addresses.UTXO_AGE_HISTOGRAM_SQL),
+    "address_balance_as_of": (addresses.address_balance_as_of, addresses.ADDRESS_BALANCE_AS_OF_SQL),
 }
 
 
