@@ -60,11 +60,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         .distinct()
         .checkpoint()
     )
+    mark = _fingerprint(e)
     for _ in range(max_rounds):
-        e_large = _large_star(e).checkpoint()
-        e_next = _small_star(e_large).checkpoint()
-        changed = not e_next.exceptAll(e).isEmpty() or not e.exceptAll(e_next).isEmpty()
-        e = e_next
+        e_next = _small_star(_large_star(e).checkpoint()).checkpoint()
+        next_mark = _fingerprint(e_next)
+        # Different fingerprints prove a change; equal ones are confirmed exactly.
+        changed = next_mark != mark or not e_next.exceptAll(e).isEmpty() or not e.exceptAll(e_next).isEmpty()
+        e, mark = e_next, next_mark
         if not changed:
             break
     # After convergence every edge points from a node to its component's minimum.
@@ -74,6 +76,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     )
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    """Order-free summary of an edge set: its size and the sum of 64-bit edge hashes."""
+    row = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    return (row[0], row[1])
+
+
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
         e.select(F.col("v").alias("x"), F.col("u").alias("y"))
