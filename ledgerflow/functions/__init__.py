@@ -12,6 +12,7 @@ from ledgerflow.functions.columns import (
     local_wall_clock,
     month_label,
     normalise_address,
+    split_fields,
     strict_integer,
     strip_trailing_cr,
     utc_day,
@@ -32,6 +33,7 @@ __all__ = [
     "local_wall_clock",
     "month_label",
     "normalise_address",
+    "split_fields",
     "strict_integer",
     "strip_trailing_cr",
     "utc_day",

@@ -38,6 +38,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def split_fields(c: Column | str) -> Column:
+    """A comma-separated line as its fields: split at every comma, no quoting or trimming."""
+    return F.split(_col(c), ",", -1)
+
+
 def strict_integer(c: Column | str, type_name: str = "bigint") -> Column:
     """Text to an integer: an optional sign and base-10 digits, spaces around ignored.
 

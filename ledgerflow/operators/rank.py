@@ -11,6 +11,11 @@ def by_amount(amount: str = "total_sat", key: str = "address") -> list[Column]:
     return [F.col(amount).desc_nulls_last(), F.col(key).asc()]
 
 
+def sort_by_amount(df: DataFrame, amount: str = "total_sat", key: str = "address") -> DataFrame:
+    """The whole result sorted by amount (largest first, NULL last), then key; a range-partitioned sort."""
+    return df.orderBy(*by_amount(amount, key))
+
+
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first k rows in `order` (planned as a take-ordered, no full sort)."""
     return df.orderBy(*order).limit(k)

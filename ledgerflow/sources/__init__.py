@@ -6,7 +6,10 @@ from ledgerflow.sources.exports import (
     load_transactions,
     parse_export_lines,
     read_export_text,
+    read_inputs,
+    read_outputs,
     read_table,
+    read_transactions,
     rejected_lines,
     rejected_rows,
     valid_input_rows,
@@ -27,7 +30,10 @@ __all__ = [
     "output_dir",
     "parse_export_lines",
     "read_export_text",
+    "read_inputs",
+    "read_outputs",
     "read_table",
+    "read_transactions",
     "rejected_lines",
     "rejected_rows",
     "shared_dir",

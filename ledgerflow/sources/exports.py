@@ -15,6 +15,7 @@ from ledgerflow import schema
 from ledgerflow.functions import (
     btc_to_satoshi,
     join_fields,
+    split_fields,
     strict_integer,
     strip_trailing_cr,
     valid_epoch,
@@ -39,12 +40,27 @@ def read_export_text(spark: SparkSession, path: str, table: str) -> DataFrame:
     lines = spark.read.text(path).select(strip_trailing_cr("value").alias("line"))
     names = schema.TABLE_FILES[table].fieldNames()
     if table == "btc_tx":
-        parts = F.split("line", ",", -1)
+        parts = split_fields("line")
     else:
         parts = F.split("line", ",", len(names))
     return lines.select(*[F.get(parts, i).alias(name) for i, name in enumerate(names)])
 
 
+def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Typed transactions from a raw comma-separated export file or folder."""
+    return load_transactions(read_export_text(spark, path, "btc_tx"))
+
+
+def read_outputs(spark: SparkSession, path: str) -> DataFrame:
+    """Typed outputs from a raw comma-separated export file or folder."""
+    return load_outputs(read_export_text(spark, path, "btc_vout"))
+
+
+def read_inputs(spark: SparkSession, path: str) -> DataFrame:
+    """Typed inputs from a raw comma-separated export file or folder."""
+    return load_inputs(read_export_text(spark, path, "btc_vin"))
+
+
 # Typed columns from the text fields, by name; shared by the table loads and the line parser.
 def _transaction_columns(txid: Column, block: Column, time: Column, ins: Column, outs: Column) -> dict:
     return {
@@ -131,7 +147,7 @@ def _split_lines(lines: DataFrame) -> DataFrame:
     text = strip_trailing_cr("line")
     return lines.select(
         "line_id", "batch_id", "arrived_at", "source",
-        text.alias("text"), F.split(text, ",", -1).alias("f"),
+        text.alias("text"), split_fields(text).alias("f"),
     )
 
 

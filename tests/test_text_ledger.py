@@ -171,3 +171,19 @@ def test_line_filters_partition_the_raw_rows(ledger):
     assert valid_transaction_rows(ledger.raw_transactions).count() == 6
     assert valid_output_rows(ledger.raw_outputs).count() == 19
     assert valid_input_rows(ledger.raw_inputs).count() == 9
+
+
+def test_typed_readers_and_sorted_results(spark, scratch):
+    from ledgerflow.operators.rank import sort_by_amount
+    from ledgerflow.sources import read_inputs, read_outputs, read_transactions
+
+    paths = {}
+    for name, text in (("tx", TRANSACTIONS), ("vout", OUTPUTS), ("vin", INPUTS)):
+        paths[name] = os.path.join(scratch, f"{name}.csv")
+        with open(paths[name], "w") as fh:
+            fh.write(text)
+    assert read_transactions(spark, paths["tx"]).count() == 6
+    outputs = read_outputs(spark, paths["vout"])
+    inputs = read_inputs(spark, paths["vin"])
+    ranked = [r["address"] for r in sort_by_amount(onward_credits(outputs, inputs, "{R}")).collect()]
+    assert ranked == ["{X}", "{Y}"]
