@@ -9,7 +9,6 @@ from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.graph import connected_components, pagerank
 from ledgerflow.plans.addresses import balances
-from ledgerflow.plans.sql_prelude import TABLES
 
 
 def clusters(clean_outputs: DataFrame, clean_inputs: DataFrame) -> DataFrame:

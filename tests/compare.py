@@ -10,7 +10,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
+from pyspark.sql.types import TimestampType
 
 TABLES = ["btc_tx", "btc_vout", "btc_vin", "export_lines", "watchlist"]
 
