@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import normalise_address
 
 
+# Largest watchlist joined by broadcast; a longer list is joined by shuffle.
+BROADCAST_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """`df` marked for broadcast only when it holds at most `limit` rows (counted first)."""
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
 def watchlist_entries(watchlist: DataFrame) -> DataFrame:
     """One row per normalised address: category, label, first listing and entries merged.
 

@@ -19,6 +19,7 @@ from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.operators.trace import OUTPOINT, spendable
+from ledgerflow.operators.watch import bounded_broadcast
 
 FEATURES = [
     "log_outputs",
@@ -112,9 +113,9 @@ def address_category_classifier(spark: SparkSession, root: str) -> DataFrame:
     lg = Ledger(spark, root)
     features = _filled(address_features(lg.clean_transactions, lg.clean_outputs, lg.clean_inputs))
     watched = lg.watched.where(F.col("category").isNotNull()).select("address", "category")
-    labelled = features.join(F.broadcast(watched), "address")
+    labelled = features.join(bounded_broadcast(watched), "address")
     model = fit_category_model(labelled)
-    unlabelled = features.join(F.broadcast(lg.watched.select("address")), "address", "left_anti")
+    unlabelled = features.join(bounded_broadcast(lg.watched.select("address")), "address", "left_anti")
     return predict_categories(model, unlabelled)
 
 

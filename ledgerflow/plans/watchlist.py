@@ -15,17 +15,9 @@ from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.rank import by_amount, top_k_per_group
 from ledgerflow.operators.trace import OUTPOINT, outpoint_side, spending_inputs, spendable
+from ledgerflow.operators.watch import bounded_broadcast
 from ledgerflow.plans.sql_prelude import TABLES
 
-# Largest watchlist joined by broadcast; a longer list is joined by shuffle.
-BROADCAST_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """`df` marked for broadcast when it holds at most `limit` rows (counted first)."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def _watched(lg: Ledger, *cols: str) -> DataFrame:
     return bounded_broadcast(lg.watched.select("address", *cols))
 

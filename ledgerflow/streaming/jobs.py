@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerflow.functions import strip_trailing_cr, utc_month
-from ledgerflow.operators.watch import watchlist_entries
+from ledgerflow.operators.watch import bounded_broadcast, watchlist_entries
 from ledgerflow.sources.exports import read_table
 from ledgerflow.streaming import state as fns
 from ledgerflow.streaming.lines import line_stream, parsed_stream, run_available, tx_rows, vout_rows
@@ -56,9 +56,11 @@ def watchlist_alerts(
 ) -> DataFrame:
     """One alert per output paid to a watched address, from its first delivery; replays raise nothing.
 
-    The watchlist is small and static; it is broadcast to the stream.
+    The watchlist is small and static; it is broadcast to the stream once its size is checked.
     """
-    watched = F.broadcast(watchlist_entries(read_table(spark, watchlist_path, "watchlist")).select("address", "category"))
+    watched = bounded_broadcast(
+        watchlist_entries(read_table(spark, watchlist_path, "watchlist")).select("address", "category")
+    )
     hits = vout_rows(parsed_stream(spark, landing, max_files_per_trigger)).join(watched, "address")
     columns = ["txid", "n", "address", "category", "amount_sat", "batch_id", "arrived_at"]
     alerts = hits.select(*columns, "line_id").groupBy("txid", "n").applyInPandasWithState(
