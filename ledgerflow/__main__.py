@@ -1,7 +1,8 @@
-"""Command-line runner: `python -m ledgerflow JOB EXPORT_FOLDER [--out FOLDER] [--address A] [--tz ZONE]`.
+"""Command-line runner: `python -m ledgerflow JOB EXPORT_FOLDER [--text] [--out FOLDER] [--address A] [--tz ZONE]`.
 
-Runs one job over a folder of landed export tables and saves its result as
-Parquet in --out (which must not exist yet).  Submit it with spark-submit to
+Runs one job over a folder of landed export tables (or, with --text, of raw
+comma-separated exports transactions.csv, vout.csv and vin.csv) and saves its
+result as Parquet in --out (which must not exist yet).  Submit it with spark-submit to
 run on a cluster; the session's spark.checkpoint.dir must name shared storage.
 """
 
@@ -13,6 +14,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from ledgerflow.jobs import JOBS
+from ledgerflow.ledger import Ledger
 from ledgerflow.sources.sinks import write_result
 
 
@@ -23,13 +25,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="folder for the result; refused if it exists")
     parser.add_argument("--address", help="address to trace, braces included")
     parser.add_argument("--tz", help="time zone of month labels")
+    parser.add_argument("--text", action="store_true",
+                        help="the folder holds raw transactions.csv, vout.csv and vin.csv")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()
     job = JOBS[args.job]
     params = inspect.signature(job).parameters
     kwargs = {k: v for k, v in (("address", args.address), ("tz", args.tz)) if v is not None and k in params}
-    result = job(spark, args.root, **kwargs)
+    source = Ledger.from_text(spark, args.root) if args.text else args.root
+    result = job(spark, source, **kwargs)
     if args.out:
         write_result(result, args.out)
     else:

@@ -30,6 +30,36 @@ class Ledger:
         self.root = root.rstrip("/")
         self.clean_root = clean_root.rstrip("/") if clean_root else None
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | Ledger") -> "Ledger":
+        """`source` itself when it is a Ledger, else a Ledger over the export folder it names."""
+        return source if isinstance(source, Ledger) else cls(spark, source)
+
+    @classmethod
+    def from_text(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        transactions: str = "transactions.csv",
+        outputs: str = "vout.csv",
+        inputs: str = "vin.csv",
+        watchlist: str | None = None,
+    ) -> "Ledger":
+        """A Ledger over raw comma-separated exports in `folder` (file names relative to it).
+
+        `watchlist`, if given, names a landed watchlist table; without it, jobs
+        need their address passed explicitly.
+        """
+        base = folder.rstrip("/")
+        raw = {
+            "raw_transactions": exports.read_export_text(spark, f"{base}/{transactions}", "btc_tx"),
+            "raw_outputs": exports.read_export_text(spark, f"{base}/{outputs}", "btc_vout"),
+            "raw_inputs": exports.read_export_text(spark, f"{base}/{inputs}", "btc_vin"),
+        }
+        if watchlist:
+            raw["watchlist"] = exports.read_table(spark, watchlist, "watchlist")
+        return cls.from_frames(spark, **raw)
+
     @classmethod
     def from_frames(cls, spark: SparkSession, **raw: DataFrame) -> "Ledger":
         """A Ledger over DataFrames already in the landed all-text form.

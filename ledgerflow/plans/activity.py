@@ -24,21 +24,21 @@ def monthly_counts(transactions: DataFrame, tz: str = "UTC", style: str = "iso")
     return count_by_key(transactions, month_label("time_s", tz, style).alias("month"), "tx_count")
 
 
-def monthly_tx_counts(spark: SparkSession, root: str, tz: str = "UTC", path: str | None = None) -> DataFrame:
+def monthly_tx_counts(spark: SparkSession, root: str | Ledger, tz: str = "UTC", path: str | None = None) -> DataFrame:
     """Transactions per month labelled like 2009-01, from the raw export to a saved result."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return save_and_reload(spark, monthly_counts(lg.transactions, tz, "iso"), "monthly_tx_counts", path)
 
 
-def monthly_tx_counts_named(spark: SparkSession, root: str, tz: str = "UTC", path: str | None = None) -> DataFrame:
+def monthly_tx_counts_named(spark: SparkSession, root: str | Ledger, tz: str = "UTC", path: str | None = None) -> DataFrame:
     """Transactions per month labelled like 2009 Jan (English month names)."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return save_and_reload(spark, monthly_counts(lg.transactions, tz, "named"), "monthly_tx_counts_named", path)
 
 
-def write_monthly_counts_text(spark: SparkSession, root: str, tz: str = "UTC", path: str | None = None) -> DataFrame:
+def write_monthly_counts_text(spark: SparkSession, root: str | Ledger, tz: str = "UTC", path: str | None = None) -> DataFrame:
     """Monthly counts saved as '"2009-01"<TAB>2575' lines in month order; refuses an existing folder."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     target = path or output_dir(spark, "monthly_counts_text")
     write_key_counts(monthly_counts(lg.transactions, tz, "iso"), "month", "tx_count", target, quote_keys=True)
     return spark.read.text(target).select(F.col("value").alias("line"))
@@ -87,15 +87,15 @@ def output_volume(clean_transactions: DataFrame, clean_outputs: DataFrame) -> Da
     )
 
 
-def monthly_output_volume(spark: SparkSession, root: str) -> DataFrame:
+def monthly_output_volume(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Per UTC month: distinct transactions, outputs they created and value moved."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return output_volume(lg.clean_transactions, lg.clean_outputs)
 
 
-def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+def monthly_growth(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Month-over-month change in distinct transactions; NULL when the month before is absent."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     vol = output_volume(lg.clean_transactions, lg.clean_outputs).select("month", "txs")
     before = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), -1), "yyyy-MM")
     prev = vol.select(F.col("month").alias("prev_month"), F.col("txs").alias("prev_txs"))
@@ -106,9 +106,9 @@ def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def coinbase_rewards_monthly(spark: SparkSession, root: str) -> DataFrame:
+def coinbase_rewards_monthly(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Per UTC month: newly minted (coinbase) transactions and the value of their outputs."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     minted = lg.clean_inputs.where(is_coinbase_input()).select("txid").distinct()
     per_tx = ops.outputs_per_tx(lg.clean_outputs)
     zero = F.lit(0).cast("bigint")
@@ -127,18 +127,18 @@ def daily_counts(clean_transactions: DataFrame) -> DataFrame:
     return clean_transactions.groupBy(utc_day("time_s").alias("day")).agg(F.count(F.lit(1)).alias("txs"))
 
 
-def daily_tx_counts(spark: SparkSession, root: str) -> DataFrame:
+def daily_tx_counts(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Distinct transactions per UTC day."""
-    return daily_counts(Ledger(spark, root).clean_transactions)
+    return daily_counts(Ledger.of(spark, root).clean_transactions)
 
 
-def rolling_30d_tx_counts(spark: SparkSession, root: str) -> DataFrame:
+def rolling_30d_tx_counts(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """For each active day, distinct transactions in the thirty calendar days ending that day.
 
     Each day's count is sent to the 30 days it contributes to and summed there,
     an ordinary distributed aggregation with no single-partition window.
     """
-    days = daily_counts(Ledger(spark, root).clean_transactions)
+    days = daily_counts(Ledger.of(spark, root).clean_transactions)
     spread = days.select(
         F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), 29))).alias("day"), F.col("txs").alias("c")
     )
@@ -146,9 +146,9 @@ def rolling_30d_tx_counts(spark: SparkSession, root: str) -> DataFrame:
     return days.join(windowed, "day").select("day", "txs", "txs_30d")
 
 
-def block_tx_counts(spark: SparkSession, root: str) -> DataFrame:
+def block_tx_counts(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Transactions per block, with the block's smallest and largest time."""
-    tx = Ledger(spark, root).clean_transactions
+    tx = Ledger.of(spark, root).clean_transactions
     return (
         tx.where(F.col("block_hash").isNotNull() & (F.col("block_hash") != ""))
         .groupBy("block_hash")
@@ -160,9 +160,9 @@ def block_tx_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def output_value_buckets(spark: SparkSession, root: str) -> DataFrame:
+def output_value_buckets(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Clean outputs by order of magnitude: bucket = decimal digits of the amount in satoshis."""
-    out = Ledger(spark, root).clean_outputs.where(F.col("amount_sat").isNotNull())
+    out = Ledger.of(spark, root).clean_outputs.where(F.col("amount_sat").isNotNull())
     amount = F.col("amount_sat")
     bucket = F.when(amount == 0, 0).otherwise(F.length(F.abs(amount).cast("string"))).cast("int")
     return out.groupBy(bucket.alias("bucket")).agg(
@@ -180,9 +180,9 @@ def _timed_edges(lg: Ledger) -> DataFrame:
     )
 
 
-def coin_days_destroyed_monthly(spark: SparkSession, root: str) -> DataFrame:
+def coin_days_destroyed_monthly(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Per UTC month of spending: spends and value spent weighted by days held (BTC x days)."""
-    edges = _timed_edges(Ledger(spark, root)).where(F.col("amount_sat").isNotNull())
+    edges = _timed_edges(Ledger.of(spark, root)).where(F.col("amount_sat").isNotNull())
     age_days = (F.col("spent_s") - F.col("created_s")) / 86400.0
     return edges.groupBy(utc_month("spent_s").alias("month")).agg(
         F.count(F.lit(1)).alias("spends"),
@@ -190,45 +190,45 @@ def coin_days_destroyed_monthly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def dormant_spends(spark: SparkSession, root: str, min_days: int = 365) -> DataFrame:
+def dormant_spends(spark: SparkSession, root: str | Ledger, min_days: int = 365) -> DataFrame:
     """Outputs spent after being held at least `min_days` days."""
-    edges = _timed_edges(Ledger(spark, root))
+    edges = _timed_edges(Ledger.of(spark, root))
     held = F.col("spent_s") - F.col("created_s")
     return edges.where(held >= min_days * 86400).select(
         "txid", "n", "spent_by", "address", "amount_sat", (held / 86400.0).alias("age_days")
     )
 
 
-def distinct_addresses_monthly(spark: SparkSession, root: str) -> DataFrame:
+def distinct_addresses_monthly(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Exact number of distinct addresses paid in each UTC month."""
-    return _dated_outputs(Ledger(spark, root)).groupBy("month").agg(
+    return _dated_outputs(Ledger.of(spark, root)).groupBy("month").agg(
         F.countDistinct("address").alias("addresses")
     )
 
 
-def approx_distinct_addresses_monthly(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_addresses_monthly(spark: SparkSession, root: str | Ledger, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct addresses per month from mergeable HyperLogLog++ sketches.
 
     With a 1% relative standard deviation every month's estimate lies well
     within 5% of the exact count; each month's sketch sees only its own rows.
     """
-    return _dated_outputs(Ledger(spark, root)).groupBy("month").agg(
+    return _dated_outputs(Ledger.of(spark, root)).groupBy("month").agg(
         F.approx_count_distinct("address", rsd).cast("double").alias("approx_addresses")
     )
 
 
-def approx_value_quantiles_monthly(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def approx_value_quantiles_monthly(spark: SparkSession, root: str | Ledger, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile output value per month (rank error 1/accuracy)."""
-    dated = _dated_outputs(Ledger(spark, root)).where(F.col("amount_sat").isNotNull())
+    dated = _dated_outputs(Ledger.of(spark, root)).where(F.col("amount_sat").isNotNull())
     q = F.percentile_approx("amount_sat", [0.5, 0.9, 0.99], accuracy)
     return dated.groupBy("month").agg(q.alias("q")).select(
         "month", *[F.col("q")[i].cast("double").alias(name) for i, name in enumerate(["p50", "p90", "p99"])]
     )
 
 
-def monthly_top_receivers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def monthly_top_receivers(spark: SparkSession, root: str | Ledger, k: int = 10) -> DataFrame:
     """The k addresses receiving the most value in each UTC month (NULL amounts skipped)."""
-    dated = _dated_outputs(Ledger(spark, root)).where(F.col("amount_sat").isNotNull())
+    dated = _dated_outputs(Ledger.of(spark, root)).where(F.col("amount_sat").isNotNull())
     totals = dated.groupBy("month", "address").agg(
         F.sum("amount_sat").alias("total_sat"), F.count(F.lit(1)).alias("outputs")
     )
@@ -237,9 +237,9 @@ def monthly_top_receivers(spark: SparkSession, root: str, k: int = 10) -> DataFr
     )
 
 
-def monthly_volume_anomalies(spark: SparkSession, root: str, history: int = 6, threshold: float = 3.0) -> DataFrame:
+def monthly_volume_anomalies(spark: SparkSession, root: str | Ledger, history: int = 6, threshold: float = 3.0) -> DataFrame:
     """Months whose output value is more than `threshold` standard deviations from the previous `history` months present."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     vol = output_volume(lg.clean_transactions, lg.clean_outputs).select("month", "total_sat")
     # One row per month: the window holds a bounded calendar, not ledger rows.
     prior = Window.orderBy("month").rowsBetween(-history, -1)

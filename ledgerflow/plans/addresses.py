@@ -21,26 +21,26 @@ def received_totals(clean_outputs: DataFrame) -> DataFrame:
     )
 
 
-def address_received_totals(spark: SparkSession, root: str) -> DataFrame:
+def address_received_totals(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Outputs and total value received by every address (exact text; the empty address counts)."""
-    return received_totals(Ledger(spark, root).clean_outputs)
+    return received_totals(Ledger.of(spark, root).clean_outputs)
 
 
-def top_receivers(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+def top_receivers(spark: SparkSession, root: str | Ledger, k: int = 100) -> DataFrame:
     """The k addresses that received the most value, ranked 1..k (ties by address)."""
-    totals = received_totals(Ledger(spark, root).clean_outputs)
+    totals = received_totals(Ledger.of(spark, root).clean_outputs)
     return ranked_top_k(totals, k, by_amount()).select("rank", "address", "outputs", "total_sat")
 
 
-def spend_edges(spark: SparkSession, root: str) -> DataFrame:
+def spend_edges(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Every spent output with the transaction that spends it: the ledger's edge list."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return ops.spend_edges(lg.clean_outputs, lg.clean_inputs)
 
 
-def utxo_set(spark: SparkSession, root: str) -> DataFrame:
+def utxo_set(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Clean outputs that no clean input spends: the unspent set at the end of the export."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return ops.unspent_outputs(lg.clean_outputs, lg.clean_inputs)
 
 
@@ -63,15 +63,15 @@ def balances(clean_outputs: DataFrame, clean_inputs: DataFrame) -> DataFrame:
     )
 
 
-def address_balances(spark: SparkSession, root: str) -> DataFrame:
+def address_balances(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Received, spent and remaining value of every address at the end of the export."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return balances(lg.clean_outputs, lg.clean_inputs)
 
 
-def address_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
+def address_first_last_seen(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """When each address was first and last paid (UTC), and in how many transactions."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     paid = lg.clean_outputs.join(ops.tx_times(lg.clean_transactions), "txid")
     return paid.groupBy("address").agg(
         utc_timestamp(F.min("time_s")).alias("first_seen"),
@@ -80,23 +80,23 @@ def address_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def address_reuse_histogram(spark: SparkSession, root: str) -> DataFrame:
+def address_reuse_histogram(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """How many addresses were paid exactly once, twice and so on."""
-    totals = received_totals(Ledger(spark, root).clean_outputs)
+    totals = received_totals(Ledger.of(spark, root).clean_outputs)
     return totals.groupBy("outputs").agg(F.count(F.lit(1)).alias("addresses"))
 
 
-def address_pair_flows(spark: SparkSession, root: str) -> DataFrame:
+def address_pair_flows(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Flows from each funding address to each recipient, counted once per transaction."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return ops.pair_flows(
         ops.tx_senders(lg.clean_inputs, lg.clean_outputs), ops.tx_recipients(lg.clean_outputs)
     )
 
 
-def address_counterparties(spark: SparkSession, root: str) -> DataFrame:
+def address_counterparties(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Per address: distinct addresses that funded transactions paying it, and that it paid onward."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     pairs = (
         ops.tx_senders(lg.clean_inputs, lg.clean_outputs)
         .join(ops.tx_recipients(lg.clean_outputs).select("txid", "recipient"), "txid")
@@ -117,14 +117,14 @@ def address_counterparties(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def balance_history_monthly(spark: SparkSession, root: str) -> DataFrame:
+def balance_history_monthly(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Per address and month: received, spent, net and running balance.
 
     An output is received in the month of its transaction and spent in the
     month of the earliest transaction spending it; events without a time, and
     NULL amounts, are left out.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     times = ops.tx_times(lg.clean_transactions)
     outputs = lg.clean_outputs.where(F.col("amount_sat").isNotNull())
     received = outputs.join(times, "txid").select(
@@ -154,13 +154,13 @@ def balance_history_monthly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_top_receivers(spark: SparkSession, root: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+def approx_top_receivers(spark: SparkSession, root: str | Ledger, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Addresses receiving at least `support` of all clean outputs, found in one pass with bounded memory.
 
     Counts come from mergeable Misra-Gries summaries and undercount by at most
     `error` of the clean output count.
     """
-    hits = heavy_hitters(Ledger(spark, root).clean_outputs, "address", support, error)
+    hits = heavy_hitters(Ledger.of(spark, root).clean_outputs, "address", support, error)
     return hits.select(F.col("value").alias("address"), F.col("approx_count").alias("approx_outputs"))
 
 
@@ -172,13 +172,13 @@ def _latest_time(lg: Ledger) -> int | None:
 SECONDS_PER_YEAR = 365 * 86400
 
 
-def utxo_age_histogram(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+def utxo_age_histogram(spark: SparkSession, root: str | Ledger, as_of: int | None = None) -> DataFrame:
     """Unspent outputs and their value by whole years of age at `as_of` (default: the export's last time).
 
     Sizes dormant supply: how much of the unspent set has not moved for 0, 1, 2... years.
     Outputs without a transaction time, or created after `as_of`, are left out.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     at = as_of if as_of is not None else _latest_time(lg)
     dated = ops.unspent_outputs(lg.clean_outputs, lg.clean_inputs).join(ops.tx_times(lg.clean_transactions), "txid")
     aged = dated.where(F.col("time_s") <= F.lit(at)).withColumn(
@@ -190,14 +190,14 @@ def utxo_age_histogram(spark: SparkSession, root: str, as_of: int | None = None)
     )
 
 
-def address_balance_as_of(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+def address_balance_as_of(spark: SparkSession, root: str | Ledger, as_of: int | None = None) -> DataFrame:
     """Received, spent and remaining value of every address at time `as_of` (default: the export's last time).
 
     An output counts as received when its transaction's time is at most
     `as_of`, and as spent when some transaction at most `as_of` spends it.
     NULL amounts are skipped; events without a time are left out.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     at = as_of if as_of is not None else _latest_time(lg)
     times = ops.tx_times(lg.clean_transactions)
     received = lg.clean_outputs.join(times, "txid").where(F.col("time_s") <= F.lit(at))

@@ -105,12 +105,12 @@ def _filled(features: DataFrame) -> DataFrame:
     return features.na.fill(0.0, FEATURES).checkpoint()
 
 
-def address_category_classifier(spark: SparkSession, root: str) -> DataFrame:
+def address_category_classifier(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Predict a watchlist category for every unlisted address from its activity.
 
     The model learns from the watched addresses that have a category.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     features = _filled(address_features(lg.clean_transactions, lg.clean_outputs, lg.clean_inputs))
     watched = lg.watched.where(F.col("category").isNotNull()).select("address", "category")
     labelled = features.join(bounded_broadcast(watched), "address")
@@ -130,9 +130,9 @@ def segment_addresses(features: DataFrame, k: int = 6, seed: int = 7) -> DataFra
     return model.transform(features).select("address", F.col("segment").cast("int").alias("segment"), *FEATURES)
 
 
-def address_behaviour_segments(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+def address_behaviour_segments(spark: SparkSession, root: str | Ledger, k: int = 6) -> DataFrame:
     """Behaviour segments of all addresses from volume, reuse, holding time and counterparties."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return segment_addresses(_filled(address_features(lg.clean_transactions, lg.clean_outputs, lg.clean_inputs)), k)
 
 
@@ -206,9 +206,9 @@ def peel_chains(
     )
 
 
-def peel_chain_detection(spark: SparkSession, root: str, min_steps: int = 3) -> DataFrame:
+def peel_chain_detection(spark: SparkSession, root: str | Ledger, min_steps: int = 3) -> DataFrame:
     """Chains where coins repeatedly split off a small payment and pass the remainder to a fresh address."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return peel_chains(lg.clean_transactions, lg.clean_outputs, lg.clean_inputs, min_steps)
 
 
@@ -253,7 +253,7 @@ def change_outputs(clean_transactions: DataFrame, clean_outputs: DataFrame, clea
     )
 
 
-def change_output_detection(spark: SparkSession, root: str) -> DataFrame:
+def change_output_detection(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Which output of each transaction returns change to its sender, and by which rule."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return change_outputs(lg.clean_transactions, lg.clean_outputs, lg.clean_inputs)

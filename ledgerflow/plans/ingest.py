@@ -16,51 +16,51 @@ from ledgerflow.plans.sql_prelude import TABLES
 from ledgerflow.sources import exports
 
 
-def load_transactions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def load_transactions(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
     """Typed transactions table: rows whose time is an integer in years 1-9999, repeats kept."""
-    return save_and_reload(spark, Ledger(spark, root).transactions, "transactions", path)
+    return save_and_reload(spark, Ledger.of(spark, root).transactions, "transactions", path)
 
 
-def load_outputs(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def load_outputs(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
     """Typed outputs table: four-field rows, BTC text converted to exact satoshis."""
-    return save_and_reload(spark, Ledger(spark, root).outputs, "outputs", path)
+    return save_and_reload(spark, Ledger.of(spark, root).outputs, "outputs", path)
 
 
-def load_inputs(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def load_inputs(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
     """Typed inputs table: three-field rows with the spent outpoint typed."""
-    return save_and_reload(spark, Ledger(spark, root).inputs, "inputs", path)
+    return save_and_reload(spark, Ledger.of(spark, root).inputs, "inputs", path)
 
 
-def parse_export_lines(spark: SparkSession, root: str) -> DataFrame:
+def parse_export_lines(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Delivered raw lines split into typed transaction, output and input rows."""
-    return Ledger(spark, root).parsed_lines
+    return Ledger.of(spark, root).parsed_lines
 
 
-def rejected_rows(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def rejected_rows(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
     """Quarantine table of every export row or delivered line the loads drop, with the reason."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     dropped = exports.rejected_rows(lg.raw_transactions, lg.raw_outputs, lg.raw_inputs, lg.export_lines)
     return save_and_reload(spark, dropped, "rejected_rows", path)
 
 
-def dedup_transactions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def dedup_transactions(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
     """Clean transactions table: one row per txid, repeated export rows resolved deterministically."""
-    return save_and_reload(spark, Ledger(spark, root).clean_transactions, "clean_transactions", path)
+    return save_and_reload(spark, Ledger.of(spark, root).clean_transactions, "clean_transactions", path)
 
 
-def dedup_outputs(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def dedup_outputs(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
     """Clean outputs table: one row per outpoint."""
-    return save_and_reload(spark, Ledger(spark, root).clean_outputs, "clean_outputs", path)
+    return save_and_reload(spark, Ledger.of(spark, root).clean_outputs, "clean_outputs", path)
 
 
-def dedup_inputs(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def dedup_inputs(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
     """Clean inputs table: distinct spends."""
-    return save_and_reload(spark, Ledger(spark, root).clean_inputs, "clean_inputs", path)
+    return save_and_reload(spark, Ledger.of(spark, root).clean_inputs, "clean_inputs", path)
 
 
-def write_clean_tables(spark: SparkSession, root: str, clean_root: str) -> Ledger:
+def write_clean_tables(spark: SparkSession, root: str | Ledger, clean_root: str) -> Ledger:
     """Write the three clean tables under `clean_root` and return a Ledger reading them."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     for name, df in (
         ("clean_transactions", lg.clean_transactions),
         ("clean_outputs", lg.clean_outputs),

@@ -30,15 +30,15 @@ def clusters(clean_outputs: DataFrame, clean_inputs: DataFrame) -> DataFrame:
     )
 
 
-def address_clusters(spark: SparkSession, root: str) -> DataFrame:
+def address_clusters(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Common-input clustering: addresses co-spent in a transaction, transitively."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return clusters(lg.clean_outputs, lg.clean_inputs)
 
 
-def cluster_balances(spark: SparkSession, root: str) -> DataFrame:
+def cluster_balances(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Received value and remaining balance of each address cluster."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     c = clusters(lg.clean_outputs, lg.clean_inputs)
     b = balances(lg.clean_outputs, lg.clean_inputs)
     return (
@@ -53,7 +53,7 @@ def cluster_balances(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cluster_pair_flows(spark: SparkSession, root: str) -> DataFrame:
+def cluster_pair_flows(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Value flowing between common-input clusters, counted once per transaction: the entity-level flow graph.
 
     For each transaction, its sender clusters are the clusters of the
@@ -61,7 +61,7 @@ def cluster_pair_flows(spark: SparkSession, root: str) -> DataFrame:
     sum of the transaction's clean outputs to its addresses (NULL skipped).
     Rows are (from_cluster, to_cluster, tx_count, total_sat).
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     members = clusters(lg.clean_outputs, lg.clean_inputs).select("address", "cluster_id").checkpoint()
     senders = (
         ops.tx_senders(lg.clean_inputs, lg.clean_outputs)
@@ -79,9 +79,9 @@ def cluster_pair_flows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def address_pagerank(spark: SparkSession, root: str, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
+def address_pagerank(spark: SparkSession, root: str | Ledger, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Importance of each address in the value-flow graph (PageRank over flows weighted by value)."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     flows = ops.pair_flows(ops.tx_senders(lg.clean_inputs, lg.clean_outputs), ops.tx_recipients(lg.clean_outputs))
     nodes = flows.select(F.col("sender").alias("node")).unionByName(flows.select(F.col("recipient").alias("node"))).distinct()
     edges = flows.where((F.col("sender") != F.col("recipient")) & (F.col("total_sat") > 0)).select(

@@ -20,19 +20,19 @@ def _null_counts(rows: DataFrame, origin: str) -> DataFrame:
     ).select(F.lit(origin).alias("origin"), "rows", "null_amounts", "null_index")
 
 
-def null_amount_report(spark: SparkSession, root: str) -> DataFrame:
+def null_amount_report(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Loaded outputs whose amount or index could not be read, from the export and from delivered lines."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     delivered = lg.parsed_lines.where(F.col("source") == "vout")
     return _null_counts(lg.outputs, "btc_vout").unionByName(_null_counts(delivered, "export_lines"))
 
 
-def double_spends(spark: SparkSession, root: str) -> DataFrame:
+def double_spends(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Outpoints that more than one transaction claims to spend, with the spenders sorted.
 
     Spenders are counted first and listed only for outpoints with two or more.
     """
-    ins = Ledger(spark, root).clean_inputs.where(~is_coinbase_input())
+    ins = Ledger.of(spark, root).clean_inputs.where(~is_coinbase_input())
     counted = ins.groupBy("prev_txid", "prev_n").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= 2)
     return (
         ins.join(counted.select("prev_txid", "prev_n"), ["prev_txid", "prev_n"])
@@ -41,9 +41,9 @@ def double_spends(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def orphan_inputs(spark: SparkSession, root: str) -> DataFrame:
+def orphan_inputs(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Clean inputs (not coinbase) whose spent output is absent from the export."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     ins = lg.clean_inputs.where(~is_coinbase_input())
     unresolved = spendable(ins).join(outpoint_side(lg.clean_outputs), OUTPOINT, "left_anti")
     # An index outside the 32-bit range names no output at all.
@@ -53,9 +53,9 @@ def orphan_inputs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_rows(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Export rows stored more than once (all fields equal, NULL equal to NULL), with their copy counts."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     parts = []
     for origin, df in (("btc_tx", lg.raw_transactions), ("btc_vout", lg.raw_outputs), ("btc_vin", lg.raw_inputs)):
         cols = df.columns
@@ -68,9 +68,9 @@ def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def nonstandard_outputs(spark: SparkSession, root: str) -> DataFrame:
+def nonstandard_outputs(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Exported outputs whose recipient is empty, holds several keys, or is long raw script text."""
-    raw = Ledger(spark, root).raw_outputs
+    raw = Ledger.of(spark, root).raw_outputs
     key = F.col("public_key")
     kind = (
         F.when(key == "", "empty")
@@ -81,9 +81,9 @@ def nonstandard_outputs(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("kind").agg(F.count(F.lit(1)).alias("outputs"), F.min("hash").alias("examples_hash"))
 
 
-def late_lines_report(spark: SparkSession, root: str, late_after_hours: float = 2.0) -> DataFrame:
+def late_lines_report(spark: SparkSession, root: str | Ledger, late_after_hours: float = 2.0) -> DataFrame:
     """Per delivery batch: transaction lines, how many arrived late relative to their time, and the worst delay."""
-    tx = Ledger(spark, root).parsed_lines.where(F.col("source") == "transactions")
+    tx = Ledger.of(spark, root).parsed_lines.where(F.col("source") == "transactions")
     delay_us = F.unix_micros("arrived_at") - F.col("time_s") * 1_000_000
     return tx.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("tx_lines"),
@@ -92,9 +92,9 @@ def late_lines_report(spark: SparkSession, root: str, late_after_hours: float =
     )
 
 
-def replayed_lines(spark: SparkSession, root: str) -> DataFrame:
+def replayed_lines(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Lines delivered more than once, with their first and last delivery batches."""
-    lines = Ledger(spark, root).export_lines.select(
+    lines = Ledger.of(spark, root).export_lines.select(
         "source", strip_trailing_cr("line").alias("line"), "batch_id"
     ).where(~F.col("line").rlike(r"^\s*$"))
     return (

@@ -42,9 +42,9 @@ def previous_hop(clean_outputs: DataFrame, clean_inputs: DataFrame, frontier: Da
     )
 
 
-def self_funded_payments(spark: SparkSession, root: str, address: str | None = None) -> DataFrame:
+def self_funded_payments(spark: SparkSession, root: str | Ledger, address: str | None = None) -> DataFrame:
     """Transactions paying `address` while spending `address`'s own coins."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     addr = _donation(lg, address)
     paid = payments_to(lg.clean_outputs, addr).groupBy("txid").agg(F.sum("amount_sat").alias("paid_sat"))
     own = payments_to(ops.resolved_inputs(lg.clean_inputs, lg.clean_outputs), addr).groupBy("txid").agg(
@@ -53,9 +53,9 @@ def self_funded_payments(spark: SparkSession, root: str, address: str | None = N
     return paid.join(own, "txid").select("txid", "paid_sat", "self_sat")
 
 
-def two_hop_destinations(spark: SparkSession, root: str, address: str | None = None) -> DataFrame:
+def two_hop_destinations(spark: SparkSession, root: str | Ledger, address: str | None = None) -> DataFrame:
     """Addresses owning outputs two spends after `address`'s outputs, with those outputs' count and value."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     hop0 = payments_to(lg.clean_outputs, _ransom(lg, address)).select(*_OUTPUT_COLS)
     hop1 = next_hop(lg.clean_outputs, lg.clean_inputs, hop0)
     hop2 = next_hop(lg.clean_outputs, lg.clean_inputs, hop1)
@@ -65,18 +65,18 @@ def two_hop_destinations(spark: SparkSession, root: str, address: str | None = N
     )
 
 
-def forward_reach(spark: SparkSession, root: str, address: str | None = None, max_hops: int = 10) -> DataFrame:
+def forward_reach(spark: SparkSession, root: str | Ledger, address: str | None = None, max_hops: int = 10) -> DataFrame:
     """Every output reached by following `address`'s coins forward, with the first hop reaching it."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     seed = payments_to(lg.clean_outputs, _ransom(lg, address)).select(*_OUTPUT_COLS)
     return frontier_search(
         seed, lambda f: next_hop(lg.clean_outputs, lg.clean_inputs, f), ["txid", "n"], max_hops
     )
 
 
-def backward_sources(spark: SparkSession, root: str, address: str | None = None, max_hops: int = 10) -> DataFrame:
+def backward_sources(spark: SparkSession, root: str | Ledger, address: str | None = None, max_hops: int = 10) -> DataFrame:
     """Every output reached by following the funding of `address`'s receipts backward, hop by hop."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     seed = payments_to(lg.clean_outputs, _donation(lg, address)).select(*_OUTPUT_COLS)
     return frontier_search(
         seed, lambda f: previous_hop(lg.clean_outputs, lg.clean_inputs, f), ["txid", "n"], max_hops

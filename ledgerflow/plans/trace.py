@@ -34,32 +34,32 @@ def _ransom(lg: Ledger, address: str | None) -> str | None:
     return address if address is not None else lg.ransom_address()
 
 
-def top_senders_by_input(spark: SparkSession, root: str, address: str | None = None, k: int = 10) -> DataFrame:
+def top_senders_by_input(spark: SparkSession, root: str | Ledger, address: str | None = None, k: int = 10) -> DataFrame:
     """The k senders whose spent outputs funding payments to `address` were worth most.
 
     Each spent output counts in full (change included) once per payment of its
     transaction; the address may rank as its own sender.
     Default address: the watchlist's braced 'Leak site donations' entry.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     credits = sender_credits(lg.outputs, lg.inputs, _donation(lg, address), credit="input")
     return top_k(credits, k, by_amount())
 
 
-def top_senders_by_payment(spark: SparkSession, root: str, address: str | None = None, k: int = 10) -> DataFrame:
+def top_senders_by_payment(spark: SparkSession, root: str | Ledger, address: str | None = None, k: int = 10) -> DataFrame:
     """The k senders ranked by payments to `address`, each funding input credited with the whole payment."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     credits = sender_credits(lg.outputs, lg.inputs, _donation(lg, address), credit="payment")
     return top_k(credits, k, by_amount())
 
 
 def _payment_senders(spark, root, address, match, name, path):
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     lists = payment_sender_lists(lg.outputs, lg.inputs, _donation(lg, address), match=match)
     return save_and_reload(spark, lists, name, path, by_amount("amount_sat", "txid"))
 
 
-def payment_senders(spark: SparkSession, root: str, address: str | None = None, path: str | None = None) -> DataFrame:
+def payment_senders(spark: SparkSession, root: str | Ledger, address: str | None = None, path: str | None = None) -> DataFrame:
     """Each transaction paying `address` with every address of the transactions it spends from.
 
     Saved as a folder sorted by amount (largest first), then txid.
@@ -67,17 +67,17 @@ def payment_senders(spark: SparkSession, root: str, address: str | None = None,
     return _payment_senders(spark, root, address, "transaction", "payment_senders", path)
 
 
-def payment_senders_outpoint(spark: SparkSession, root: str, address: str | None = None, path: str | None = None) -> DataFrame:
+def payment_senders_outpoint(spark: SparkSession, root: str | Ledger, address: str | None = None, path: str | None = None) -> DataFrame:
     """As payment_senders, listing only the outputs the transaction actually spent."""
     return _payment_senders(spark, root, address, "outpoint", "payment_senders_outpoint", path)
 
 
-def receipt_count(spark: SparkSession, root: str, address: str | None = None) -> DataFrame:
+def receipt_count(spark: SparkSession, root: str | Ledger, address: str | None = None) -> DataFrame:
     """Number of outputs paid to `address` (outputs, not transactions).
 
     Default address: the watchlist's 'File-locker ransom collector' entry.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return count_rows(payments_to(lg.outputs, _ransom(lg, address)), "receipts")
 
 
@@ -85,25 +85,25 @@ def _total_received(outputs: DataFrame, address: str | None) -> DataFrame:
     return sum_amounts(payments_to(outputs, address))
 
 
-def total_received(spark: SparkSession, root: str, address: str | None = None, path: str | None = None) -> DataFrame:
+def total_received(spark: SparkSession, root: str | Ledger, address: str | None = None, path: str | None = None) -> DataFrame:
     """Total paid to `address`, spent or not; 0 when nothing was paid.  Saved as a folder."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return save_and_reload(spark, _total_received(lg.outputs, _ransom(lg, address)), "total_received", path)
 
 
-def onward_destinations(spark: SparkSession, root: str, address: str | None = None, path: str | None = None) -> DataFrame:
+def onward_destinations(spark: SparkSession, root: str | Ledger, address: str | None = None, path: str | None = None) -> DataFrame:
     """Recipients of the transactions that spent `address`'s outputs, credited with the spent amount.
 
     Saved as a folder sorted by total (largest first, NULL last), then address.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     credits = onward_credits(lg.outputs, lg.inputs, _ransom(lg, address))
     return save_and_reload(spark, credits, "onward_destinations", path, by_amount())
 
 
-def destination_count(spark: SparkSession, root: str, address: str | None = None) -> DataFrame:
+def destination_count(spark: SparkSession, root: str | Ledger, address: str | None = None) -> DataFrame:
     """Distinct addresses receiving from transactions that spent `address`'s outputs."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return count_addresses(onward_credits(lg.outputs, lg.inputs, _ransom(lg, address)), "destinations")
 
 
@@ -116,7 +116,7 @@ def forward_trace_report(
     `folder`, then reports receipts, total received, the number of
     destinations and the top destination as one row.
     """
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     addr = _ransom(lg, address)
     base = folder or output_dir(spark, "forward_trace")
     pays = payments_to(lg.outputs, addr)

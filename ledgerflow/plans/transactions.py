@@ -32,15 +32,15 @@ def fees(clean_transactions: DataFrame, clean_outputs: DataFrame, clean_inputs:
     )
 
 
-def tx_fees(spark: SparkSession, root: str) -> DataFrame:
+def tx_fees(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Fee of every non-coinbase transaction: value spent minus value created (NULL unless complete)."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     return fees(lg.clean_transactions, lg.clean_outputs, lg.clean_inputs)
 
 
-def value_conservation_violations(spark: SparkSession, root: str) -> DataFrame:
+def value_conservation_violations(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Complete non-coinbase transactions that create more value than they spend."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     f = fees(lg.clean_transactions, lg.clean_outputs, lg.clean_inputs)
     return f.where(F.col("complete") & (F.col("fee_sat") < 0)).select("txid", "input_sat", "output_sat", "fee_sat")
 
@@ -57,9 +57,9 @@ def _shapes(lg: Ledger) -> DataFrame:
     )
 
 
-def count_mismatches(spark: SparkSession, root: str) -> DataFrame:
+def count_mismatches(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Transactions whose exported input or output counts are missing or disagree with the rows present."""
-    shapes = _shapes(Ledger(spark, root))
+    shapes = _shapes(Ledger.of(spark, root))
     differs = (
         F.col("in_count").isNull()
         | F.col("out_count").isNull()
@@ -69,17 +69,17 @@ def count_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return shapes.where(differs).select("txid", "in_count", "actual_in", "out_count", "actual_out")
 
 
-def tx_shape_histogram(spark: SparkSession, root: str) -> DataFrame:
+def tx_shape_histogram(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """How many transactions have each (inputs, outputs) combination present in the clean rows."""
-    shapes = _shapes(Ledger(spark, root))
+    shapes = _shapes(Ledger.of(spark, root))
     return shapes.groupBy(F.col("actual_in").alias("inputs"), F.col("actual_out").alias("outputs")).agg(
         F.count(F.lit(1)).alias("txs")
     )
 
 
-def sample_transactions(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def sample_transactions(spark: SparkSession, root: str | Ledger, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A reproducible sample of exactly ceil(fraction x t) transactions from each UTC month of t."""
-    tx = Ledger(spark, root).clean_transactions.select("txid", utc_month("time_s").alias("month"))
+    tx = Ledger.of(spark, root).clean_transactions.select("txid", utc_month("time_s").alias("month"))
     return stratified_sample(tx, "month", "txid", fraction, seed).select("txid", "month")
 
 

@@ -59,30 +59,30 @@ def _save_merge(spark: SparkSession, merged: DataFrame, parsed: DataFrame, name:
     return spark.read.parquet(f"{target}/table")
 
 
-def upsert_transactions_from_batches(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def upsert_transactions_from_batches(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
     """Clean transactions merged with every delivered transaction line, the latest delivery winning."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     merged = merge_transactions(_start(lg.clean_transactions, "last_batch_id"), lg.parsed_lines)
     return _save_merge(spark, merged, lg.parsed_lines, "transactions_merged", path)
 
 
-def upsert_outputs_from_batches(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def upsert_outputs_from_batches(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
     """Clean outputs merged with every delivered output line by outpoint, the latest delivery winning."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     merged = merge_outputs(_start(lg.clean_outputs, "last_batch_id"), lg.parsed_lines)
     return _save_merge(spark, merged, lg.parsed_lines, "outputs_merged", path)
 
 
-def upsert_inputs_from_batches(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def upsert_inputs_from_batches(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
     """Clean inputs with every delivered spend not yet present inserted, tagged with its first batch."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     merged = merge_inputs(_start(lg.clean_inputs, "first_batch_id"), lg.parsed_lines)
     return _save_merge(spark, merged, lg.parsed_lines, "inputs_merged", path)
 
 
-def block_conflicts(spark: SparkSession, root: str) -> DataFrame:
+def block_conflicts(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Transactions seen with more than one block, and the block the merged table keeps."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     seen = lg.transactions.select("txid", "block_hash").unionByName(
         delivered_transactions(lg.parsed_lines).select("txid", "block_hash")
     ).where(F.col("block_hash").isNotNull() & (F.col("block_hash") != ""))

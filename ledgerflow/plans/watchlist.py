@@ -22,14 +22,14 @@ def _watched(lg: Ledger, *cols: str) -> DataFrame:
     return bounded_broadcast(lg.watched.select("address", *cols))
 
 
-def watchlist_addresses(spark: SparkSession, root: str) -> DataFrame:
+def watchlist_addresses(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """One row per watched address (trimmed, braced) with its category, label and first listing."""
-    return Ledger(spark, root).watched.select("address", "category", "label", "listed_at", "entries")
+    return Ledger.of(spark, root).watched.select("address", "category", "label", "listed_at", "entries")
 
 
-def watchlist_receipts(spark: SparkSession, root: str) -> DataFrame:
+def watchlist_receipts(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Per watched address: outputs paid to it and total received (loaded rows, repeats included)."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     watched = _watched(lg, "category")
     paid = lg.outputs.join(watched.select("address"), "address").groupBy("address").agg(
         F.count(F.lit(1)).alias("receipts"), F.sum("amount_sat").alias("total_sat")
@@ -42,9 +42,9 @@ def watchlist_receipts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def watchlist_top_senders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def watchlist_top_senders(spark: SparkSession, root: str | Ledger, k: int = 10) -> DataFrame:
     """The top k senders by spent input value for every watched address, ranked 1..k."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     watched = _watched(lg).withColumnRenamed("address", "watched")
     pays = lg.outputs.join(watched, F.col("address") == F.col("watched")).groupBy("txid", "watched").agg(
         F.count(F.lit(1)).alias("pay_rows")
@@ -64,9 +64,9 @@ def watchlist_top_senders(spark: SparkSession, root: str, k: int = 10) -> DataFr
     )
 
 
-def watchlist_onward_destinations(spark: SparkSession, root: str) -> DataFrame:
+def watchlist_onward_destinations(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Onward destinations of every watched address, credited as in the single-address forward trace."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     watched = _watched(lg).withColumnRenamed("address", "watched")
     pays = lg.outputs.join(watched, F.col("address") == F.col("watched")).groupBy("watched", "txid", "n").agg(
         F.sum("amount_sat").alias("pay_sat")
@@ -76,9 +76,9 @@ def watchlist_onward_destinations(spark: SparkSession, root: str) -> DataFrame:
     return dest.groupBy("watched", "destination").agg(F.sum("credit").alias("total_sat"))
 
 
-def watchlist_flows(spark: SparkSession, root: str) -> DataFrame:
+def watchlist_flows(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Value moving in one hop between watched addresses, counted once per transaction."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     watched = _watched(lg)
     senders = ops.tx_senders(lg.clean_inputs, lg.clean_outputs).join(
         watched.withColumnRenamed("address", "sender"), "sender"
@@ -98,14 +98,14 @@ def _monthly_receipts(lg: Ledger) -> DataFrame:
     )
 
 
-def watchlist_monthly_receipts(spark: SparkSession, root: str) -> DataFrame:
+def watchlist_monthly_receipts(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Monthly outputs and value received by each watched address (UTC months)."""
-    return _monthly_receipts(Ledger(spark, root))
+    return _monthly_receipts(Ledger.of(spark, root))
 
 
-def category_monthly_inflow(spark: SparkSession, root: str) -> DataFrame:
+def category_monthly_inflow(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Monthly value received by watched addresses, totalled per watchlist category."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     monthly = _monthly_receipts(lg).join(lg.watched.select("address", "category"), "address")
     return (
         monthly.where(F.col("category").isNotNull())
@@ -118,9 +118,9 @@ def category_monthly_inflow(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def watchlist_first_funders(spark: SparkSession, root: str) -> DataFrame:
+def watchlist_first_funders(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Each watched address's earliest paying transaction and the addresses whose outputs funded it."""
-    lg = Ledger(spark, root)
+    lg = Ledger.of(spark, root)
     watched = _watched(lg)
     pays = (
         lg.clean_outputs.join(watched, "address")

@@ -187,3 +187,27 @@ def test_typed_readers_and_sorted_results(spark, scratch):
     inputs = read_inputs(spark, paths["vin"])
     ranked = [r["address"] for r in sort_by_amount(onward_credits(outputs, inputs, "{R}")).collect()]
     assert ranked == ["{X}", "{Y}"]
+
+
+def test_jobs_run_on_a_text_ledger(spark, scratch):
+    for name, text in (("transactions.csv", TRANSACTIONS), ("vout.csv", OUTPUTS), ("vin.csv", INPUTS)):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(text)
+    from ledgerflow.plans import trace
+
+    ledger = Ledger.from_text(spark, scratch)
+    top = [(r["address"], r["total_sat"]) for r in trace.top_senders_by_input(spark, ledger, address="{W}").collect()]
+    assert top == [("{A}", 14 * BTC), ("{B}", 12 * BTC)]
+    assert trace.receipt_count(spark, ledger, address="{R}").first()["receipts"] == 4
+
+
+def test_command_line_on_text_exports(spark, scratch):
+    from ledgerflow.__main__ import main
+
+    for name, text in (("transactions.csv", TRANSACTIONS), ("vout.csv", OUTPUTS), ("vin.csv", INPUTS)):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(text)
+    out = os.path.join(scratch, "result")
+    main(["monthly_tx_counts", scratch, "--text", "--out", out])
+    got = {r["month"]: r["tx_count"] for r in spark.read.parquet(out).collect()}
+    assert got == {"1970-01": 1, "2009-01": 2, "2009-02": 1, "2010-01": 2}
