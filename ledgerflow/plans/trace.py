@@ -2,9 +2,9 @@
 
 The backward trace ranks the senders whose spent outputs funded payments to the
 address; the forward trace counts what the address received and ranks the
-recipients of the transactions that spent it.  These follow the original
-analyses' counting exactly: totals keep every repeated row and may count the
-same coins more than once (they are rankings, not money moved).
+recipients of the transactions that spent it.  Totals keep every repeated row
+and may count the same coins more than once: they rank who is involved and
+are not amounts of money moved.
 """
 
 from __future__ import annotations

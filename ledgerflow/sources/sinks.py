@@ -1,8 +1,8 @@
 """Writing results to shared storage.
 
 Results go to folders under the cluster's shared checkpoint folder unless the
-caller names a path.  Writes refuse an existing path, as the original jobs'
-saves did.
+caller names a path.  Writes refuse an existing path, so a result is never
+overwritten by accident.
 """
 
 from __future__ import annotations

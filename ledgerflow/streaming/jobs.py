@@ -182,11 +182,11 @@ def hourly_tx_counts(
         if carried is not None:
             seen = F.greatest(seen, F.lit(carried))
         marks_now = per_batch.select("batch_id", (seen - delay_s).alias("wm"))
-        judged = batch.join(F.broadcast(marks_now), "batch_id").withColumn(
+        classified = batch.join(F.broadcast(marks_now), "batch_id").withColumn(
             "kept", F.col("wm").isNull() | (F.col("time_s") >= F.col("wm"))
         )
         window = F.timestamp_seconds(F.floor(F.col("time_s") / 3600) * 3600).alias("window_start")
-        out = judged.groupBy(window, "txid").agg(
+        out = classified.groupBy(window, "txid").agg(
             F.max(F.col("kept").cast("int")).alias("kept"),
             F.sum((~F.col("kept")).cast("int")).alias("dropped"),
         )

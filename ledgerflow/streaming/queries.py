@@ -96,12 +96,12 @@ STREAM_HOURLY_TX_COUNTS_SQL = TABLES + """
 marks AS (
   SELECT batch_id, max(m) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 21600 AS wm
   FROM (SELECT batch_id, max(time_s) AS m FROM tx GROUP BY batch_id)),
-judged AS (
+classified AS (
   SELECT tx.*, (marks.wm IS NULL OR tx.time_s >= marks.wm) AS kept
   FROM tx JOIN marks USING (batch_id))
 SELECT to_timestamp(floor(time_s / 3600) * 3600) AS window_start,
        count(DISTINCT txid) FILTER (WHERE kept) AS txs, count(*) FILTER (WHERE NOT kept) AS dropped
-FROM judged GROUP BY 1
+FROM classified GROUP BY 1
 """
 STREAM_ADDRESS_SESSIONS_SQL = TABLES + """
 , firsts AS (
