@@ -28,11 +28,43 @@ def _sink_parquet(stream: DataFrame, folder: str, max_files: int | None = None)
     return stream.sparkSession.read.parquet(f"{folder}/data")
 
 
+def first_deliveries(rows: DataFrame, keys: list[str], payload: list[str], work: str) -> DataFrame:
+    """The first delivery (smallest batch_id, then line_id) of every key across the stream.
+
+    A built-in streaming aggregation keeps, per key, the earliest delivery
+    and the time of the last micro-batch that touched the key.  Inside a
+    micro-batch `current_timestamp()` is that micro-batch's own timestamp
+    (recorded in the offset log and reused if the micro-batch is redone), so a
+    key is new exactly when its earliest delivery carries the current
+    micro-batch's time.  Those rows are written per epoch, replacing a redone
+    epoch's output.  All of it runs in the JVM with state in Spark's state
+    store; `rows` needs batch_id, line_id, the keys and the payload columns.
+    """
+    spark = rows.sparkSession
+    fields = ["batch_id", "line_id", "_seen_at"] + [c for c in payload if c not in ("batch_id", "line_id")]
+    tagged = rows.withColumn("_seen_at", F.current_timestamp())
+    earliest = tagged.groupBy(*keys).agg(
+        F.min(F.struct(*fields)).alias("_first"), F.max("_seen_at").alias("_last")
+    )
+    out = f"{work}/data"
+
+    def emit(batch: DataFrame, epoch: int) -> None:
+        new = batch.where(F.col("_first._seen_at") == F.col("_last"))
+        columns = [F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in payload]
+        _write_epoch(new.select(*columns), out, epoch)
+
+    run_available(earliest.writeStream.outputMode("update").foreachBatch(emit), f"{work}/checkpoint")
+    try:
+        return spark.read.parquet(out).drop("epoch")
+    except Exception:
+        return spark.createDataFrame([], rows.select(*payload).schema)
+
+
 def dedup_lines(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """First delivery of every distinct (source, line) across the stream; blank lines dropped.
 
-    The seen-line state (keyed by source and a SHA-256 of the line) lives in
-    the checkpointed state store, so it survives restarts.
+    Lines are keyed by source and a SHA-256 of the text; the seen-line state
+    lives in the checkpointed state store, so it survives restarts.
     """
     text = strip_trailing_cr("line")
     lines = (
@@ -41,14 +73,7 @@ def dedup_lines(spark: SparkSession, landing: str, work: str, max_files_per_trig
         .where(~F.col("text").rlike(r"^\s*$"))
         .select("line_id", "batch_id", "source", F.sha2(F.col("text"), 256).alias("digest"))
     )
-    firsts = lines.groupBy("source", "digest").applyInPandasWithState(
-        fns.first_delivery(["line_id", "batch_id", "source"]),
-        "line_id long, batch_id long, source string",
-        "batch_id long, line_id long",
-        "append",
-        _NO_TIMEOUT,
-    )
-    return _sink_parquet(firsts, work)
+    return first_deliveries(lines, ["source", "digest"], ["line_id", "batch_id", "source"], work)
 
 
 def watchlist_alerts(
@@ -63,14 +88,32 @@ def watchlist_alerts(
     )
     hits = vout_rows(parsed_stream(spark, landing, max_files_per_trigger)).join(watched, "address")
     columns = ["txid", "n", "address", "category", "amount_sat", "batch_id", "arrived_at"]
-    alerts = hits.select(*columns, "line_id").groupBy("txid", "n").applyInPandasWithState(
-        fns.first_delivery(columns),
-        "txid string, n int, address string, category string, amount_sat long, batch_id long, arrived_at timestamp",
-        "batch_id long, line_id long",
-        "append",
-        _NO_TIMEOUT,
-    )
-    return _sink_parquet(alerts, work)
+    return first_deliveries(hits.select(*columns, "line_id"), ["txid", "n"], columns, work)
+
+
+def latest_deliveries(rows: DataFrame, keys: list[str], payload: list[str], work: str) -> DataFrame:
+    """The latest delivery (greatest batch_id, then line_id) of every key across the stream.
+
+    A built-in streaming aggregation keeps each key's latest delivery in the
+    state store; every micro-batch appends the new latest rows of the keys it
+    touched, written per epoch so a redone epoch replaces its own output.  The
+    latest row per key over that log is the current state.
+    """
+    spark = rows.sparkSession
+    fields = ["batch_id", "line_id"] + [c for c in payload if c not in ("batch_id", "line_id")]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_latest"))
+    log = f"{work}/latest"
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        _write_epoch(batch, log, epoch)
+
+    run_available(latest.writeStream.outputMode("update").foreachBatch(append), f"{work}/checkpoint")
+    try:
+        touched = spark.read.parquet(log).drop("epoch")
+    except Exception:
+        return spark.createDataFrame([], rows.select(*keys, *payload).schema)
+    current = touched.groupBy(*keys).agg(F.max("_latest").alias("_latest"))
+    return current.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload])
 
 
 def running_address_totals(
@@ -78,25 +121,17 @@ def running_address_totals(
 ) -> DataFrame:
     """Received totals per address over the latest delivery of every outpoint.
 
-    Per-outpoint state keeps the latest delivery; each change is appended as
-    count and amount deltas, and the totals are the sums of the deltas.
+    Per-outpoint state keeps the latest delivery, so replays count once and a
+    re-sent outpoint moves to its new address.
     """
     rows = vout_rows(parsed_stream(spark, landing, max_files_per_trigger)).select(
         "txid", "n", "address", "amount_sat", "batch_id", "line_id"
     )
-    deltas = rows.groupBy("txid", "n").applyInPandasWithState(
-        fns.latest_delivery_deltas(["address", "amount_sat"], "address", "amount_sat"),
-        "address string, d_count long, d_amount long",
-        "batch_id long, line_id long, address string, amount long",
-        "append",
-        _NO_TIMEOUT,
-    )
-    log = _sink_parquet(deltas, work)
-    totals = log.groupBy("address").agg(
-        F.sum("d_count").alias("outputs"),
-        F.coalesce(F.sum("d_amount"), F.lit(0).cast("bigint")).alias("total_sat"),
+    current = latest_deliveries(rows, ["txid", "n"], ["address", "amount_sat"], work)
+    return current.groupBy("address").agg(
+        F.count(F.lit(1)).alias("outputs"),
+        F.coalesce(F.sum("amount_sat"), F.lit(0).cast("bigint")).alias("total_sat"),
     )
-    return totals.where(F.col("outputs") > 0)
 
 
 def _latest_epoch(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
@@ -220,16 +255,10 @@ def address_sessions(
         "txid", "n", "address", "amount_sat", F.unix_micros("arrived_at").alias("arrived_us"), "batch_id", "line_id"
     )
     columns = ["address", "amount_sat", "arrived_us", "batch_id", "line_id"]
-    firsts = rows.groupBy("txid", "n").applyInPandasWithState(
-        fns.first_delivery(columns),
-        "address string, amount_sat long, arrived_us long, batch_id long, line_id long",
-        "batch_id long, line_id long",
-        "append",
-        _NO_TIMEOUT,
-    )
-    _sink_parquet(firsts, f"{work}/first_deliveries")
+    first_deliveries(rows, ["txid", "n"], columns, f"{work}/first_deliveries")
     delivered = (
         spark.readStream.schema("address string, amount_sat long, arrived_us long, batch_id long, line_id long")
+        .option("recursiveFileLookup", "true")
         .parquet(f"{work}/first_deliveries/data")
     )
     gap_us = int(gap_hours * 3_600_000_000)

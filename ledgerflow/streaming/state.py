@@ -1,4 +1,6 @@
-"""Per-key state functions for applyInPandasWithState.
+"""Per-key state functions for applyInPandasWithState, for stateful logic that
+Spark's built-in streaming operators cannot express (retracting a replaced
+delivery, session gaps).
 
 Each receives the rows of one key in one micro-batch and the key's state from
 earlier micro-batches.  Rows are ordered by (batch_id, line_id) within the
@@ -35,21 +37,6 @@ def _edge_row(frames: Iterator[pd.DataFrame], last: bool) -> pd.DataFrame | None
     return best
 
 
-def first_delivery(columns: list[str]):
-    """State function keeping only a key's first delivery ever; later deliveries emit nothing."""
-
-    def apply(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        first = _edge_row(frames, last=False)
-        if first is None:
-            return
-        state.update((int(first["batch_id"].iat[0]), int(first["line_id"].iat[0])))
-        yield first[columns]
-
-    return apply
-
-
 def latest_delivery_deltas(value_columns: list[str], group_column: str, amount_column: str | None):
     """State function keeping a key's latest delivery and emitting the change it makes.
 
