@@ -82,7 +82,10 @@ def cluster_pair_flows(spark: SparkSession, root: str | Ledger) -> DataFrame:
 def address_pagerank(spark: SparkSession, root: str | Ledger, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Importance of each address in the value-flow graph (PageRank over flows weighted by value)."""
     lg = Ledger.of(spark, root)
-    flows = ops.pair_flows(ops.tx_senders(lg.clean_inputs, lg.clean_outputs), ops.tx_recipients(lg.clean_outputs))
+    # The flows feed both the node set and the edges; compute them once.
+    flows = ops.pair_flows(
+        ops.tx_senders(lg.clean_inputs, lg.clean_outputs), ops.tx_recipients(lg.clean_outputs)
+    ).checkpoint()
     nodes = flows.select(F.col("sender").alias("node")).unionByName(flows.select(F.col("recipient").alias("node"))).distinct()
     edges = flows.where((F.col("sender") != F.col("recipient")) & (F.col("total_sat") > 0)).select(
         F.col("sender").alias("src"), F.col("recipient").alias("dst"), F.col("total_sat").cast("double").alias("weight")
