@@ -27,13 +27,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tz", help="time zone of month labels")
     parser.add_argument("--text", action="store_true",
                         help="the folder holds raw transactions.csv, vout.csv and vin.csv")
+    parser.add_argument("--clean", help="folder of clean tables written by write_clean_tables, read instead of "
+                                        "de-duplicating the exports again")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()
     job = JOBS[args.job]
     params = inspect.signature(job).parameters
     kwargs = {k: v for k, v in (("address", args.address), ("tz", args.tz)) if v is not None and k in params}
-    source = Ledger.from_text(spark, args.root) if args.text else args.root
+    if args.text:
+        source = Ledger.from_text(spark, args.root)
+    elif args.clean:
+        source = Ledger(spark, args.root, clean_root=args.clean)
+    else:
+        source = args.root
     result = job(spark, source, **kwargs)
     if args.out:
         write_result(result, args.out)

@@ -211,3 +211,14 @@ def test_command_line_on_text_exports(spark, scratch):
     main(["monthly_tx_counts", scratch, "--text", "--out", out])
     got = {r["month"]: r["tx_count"] for r in spark.read.parquet(out).collect()}
     assert got == {"1970-01": 1, "2009-01": 2, "2009-02": 1, "2010-01": 2}
+
+
+def test_clean_tables_written_once_are_reused(spark, scratch):
+    from ledgerflow.plans import addresses, ingest
+    from tests.conftest import table_dir
+
+    root = table_dir("sf0.001")
+    reused = ingest.write_clean_tables(spark, root, os.path.join(scratch, "clean"))
+    direct = addresses.address_balances(spark, root)
+    again = addresses.address_balances(spark, reused)
+    assert sorted(again.collect()) == sorted(direct.collect())
