@@ -16,10 +16,10 @@ class Ledger:
 
     `root` holds one Parquet table per export: btc_tx, btc_vout, btc_vin,
     export_lines and watchlist (file or folder named `<table>.parquet`).
-    If `clean_root` names a folder holding clean tables already written by the
-    dedup jobs (clean_transactions, clean_outputs, clean_inputs), those are
-    read instead of being derived again, which is how a large ledger should be
-    analysed repeatedly.
+    If `clean_root` names a folder written by `plans.ingest.write_clean_tables`
+    (typed transactions, outputs and inputs, and their clean forms), those
+    tables are read instead of being parsed and de-duplicated again, which is
+    how a large ledger should be analysed repeatedly.
 
     Each property is built once per Ledger, so queries that use a table twice
     share one plan fragment and Spark can reuse its exchanges.
@@ -103,15 +103,15 @@ class Ledger:
     # Typed rows, repeats kept.
     @cached_property
     def transactions(self) -> DataFrame:
-        return exports.load_transactions(self.raw_transactions)
+        return self._clean("transactions", lambda: exports.load_transactions(self.raw_transactions))
 
     @cached_property
     def outputs(self) -> DataFrame:
-        return exports.load_outputs(self.raw_outputs)
+        return self._clean("outputs", lambda: exports.load_outputs(self.raw_outputs))
 
     @cached_property
     def inputs(self) -> DataFrame:
-        return exports.load_inputs(self.raw_inputs)
+        return self._clean("inputs", lambda: exports.load_inputs(self.raw_inputs))
 
     @cached_property
     def parsed_lines(self) -> DataFrame:

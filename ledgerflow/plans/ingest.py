@@ -58,16 +58,43 @@ def dedup_inputs(spark: SparkSession, root: str | Ledger, path: str | None = Non
     return save_and_reload(spark, Ledger.of(spark, root).clean_inputs, "clean_inputs", path)
 
 
+# Sort order within each written file.  Files sorted by address keep narrow
+# address ranges per Parquet row group, so a filter on one address (every
+# single-address trace) skips almost all row groups.  The sort is local to each
+# task: no shuffle, and a hot address cannot pile up in one task.
+_FILE_ORDER = {
+    "transactions": ["txid"],
+    "outputs": ["address", "txid", "n"],
+    "inputs": ["txid", "prev_txid", "prev_n"],
+    "clean_transactions": ["txid"],
+    "clean_outputs": ["address", "txid", "n"],
+    "clean_inputs": ["txid", "prev_txid", "prev_n"],
+}
+
+
 def write_clean_tables(spark: SparkSession, root: str | Ledger, clean_root: str) -> Ledger:
-    """Write the three clean tables under `clean_root` and return a Ledger reading them."""
+    """Write the typed and clean tables under `clean_root` and return a Ledger reading them."""
     lg = Ledger.of(spark, root)
-    for name, df in (
-        ("clean_transactions", lg.clean_transactions),
-        ("clean_outputs", lg.clean_outputs),
-        ("clean_inputs", lg.clean_inputs),
-    ):
-        df.write.mode("errorifexists").parquet(f"{clean_root.rstrip('/')}/{name}")
-    return Ledger(spark, root, clean_root=clean_root)
+    tables = {
+        "transactions": lg.transactions,
+        "outputs": lg.outputs,
+        "inputs": lg.inputs,
+        "clean_transactions": lg.clean_transactions,
+        "clean_outputs": lg.clean_outputs,
+        "clean_inputs": lg.clean_inputs,
+    }
+    for name, df in tables.items():
+        (
+            df.sortWithinPartitions(*_FILE_ORDER[name])
+            .write.mode("errorifexists")
+            .parquet(f"{clean_root.rstrip('/')}/{name}")
+        )
+    written = Ledger(spark, lg.root, clean_root=clean_root)
+    # A Ledger built from frames keeps its watchlist and delivered lines.
+    for name in ("export_lines", "watchlist"):
+        if name in vars(lg):
+            vars(written)[name] = vars(lg)[name]
+    return written
 
 
 # DuckDB statements of what the jobs above return, used by the tests.

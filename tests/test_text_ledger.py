@@ -222,3 +222,15 @@ def test_clean_tables_written_once_are_reused(spark, scratch):
     direct = addresses.address_balances(spark, root)
     again = addresses.address_balances(spark, reused)
     assert sorted(again.collect()) == sorted(direct.collect())
+
+
+def test_written_tables_serve_the_traces_with_pushdown(spark, scratch):
+    from ledgerflow.plans import ingest, trace
+    from tests.conftest import table_dir
+
+    root = table_dir("sf0.01")
+    reused = ingest.write_clean_tables(spark, root, os.path.join(scratch, "tables"))
+    for job in (trace.top_senders_by_input, trace.onward_destinations, trace.receipt_count):
+        assert sorted(job(spark, reused).collect()) == sorted(job(spark, root).collect())
+    plan = trace.receipt_count(spark, reused)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(address), EqualTo(address," in plan
