@@ -10,11 +10,14 @@ empty, how much did the ranks move).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.sinks import shared_dir as _shared_dir
+
 
 def frontier_search(
     seed: DataFrame,
@@ -110,6 +113,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
 
+def _bucketed(df: DataFrame, key: str, buckets: int, folder: str, tables: list[str]) -> DataFrame:
+    """`df` written as an external table bucketed by `key`, read back.
+
+    A bucketed scan reports its hash partitioning, so joins on `key` with
+    another side partitioned the same way need no shuffle.  Unlike a
+    checkpoint, the layout survives being read back.
+    """
+    name = f"ledgerflow_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).option("path", f"{folder}/{name}").saveAsTable(name)
+    tables.append(name)
+    return df.sparkSession.table(name)
+
+
 def pagerank(
     edges: DataFrame,
     nodes: DataFrame | None = None,
@@ -128,51 +144,59 @@ def pagerank(
 
     With uniform teleport and uniform redistribution of dangling rank, r is
     the normalised solution of x = (1-d)/N + d P^T x, so the iteration needs
-    no global scalar: `block` iterations run as one lazy plan, then the
-    ranks are checkpointed and the L1 change over the block decides whether
-    to go on.  Links are hash-partitioned by source and ranks by node
-    with one partition count, so an iteration shuffles only the rank
-    contributions, never the links.  Returns (node, rank).
+    no global scalar: `block` iterations run as one lazy plan, then the ranks
+    are written and the L1 change over the block decides whether to go on.
+    Links are stored bucketed by source and the node set and ranks bucketed
+    by node, with as many buckets as shuffle partitions; every join of an
+    iteration is then between sides already partitioned alike, and the only
+    shuffle is the (map-side combined) rank contributions.  The links are
+    never shuffled after the first write.  Tables are kept under the shared
+    checkpoint folder and dropped from the catalog at the end.  Returns
+    (node, rank).
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
-    links = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
-        .repartition(parts, "src")
-        .checkpoint()
-    )
-    every = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-    if nodes is not None:
-        every = every.unionByName(nodes.select("node"))
-    node_set = every.distinct().repartition(parts, "node").checkpoint()
-    n = node_set.count()
-    if n == 0:
-        return node_set.select("node", F.lit(None).cast("double").alias("rank"))
-    teleport = (1.0 - damping) / n
-    x = node_set.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    done = 0
-    while done < max_iter:
-        start = x
-        for _ in range(block):
-            # Each step reads the previous ranks once, so a block stays one linear plan.
-            flow = (
-                links.join(x.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-            )
-            x = node_set.join(flow, "node", "left").select(
-                "node", (F.lit(teleport) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")
-            )
-        x = x.checkpoint()
-        done += block
-        moved = (
-            x.join(start.withColumnRenamed("rank", "before"), "node")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("before"))))
-            .first()[0]
+    folder = f"{_shared_dir(spark)}/ledgerflow/pagerank-{uuid.uuid4().hex}"
+    tables: list[str] = []
+    try:
+        out_weight = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
+        links = _bucketed(
+            edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")),
+            "src", parts, folder, tables,
         )
-        if moved < tol:
-            break
-    total = x.agg(F.sum("rank")).first()[0]
-    return x.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
+        every = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
+        if nodes is not None:
+            every = every.unionByName(nodes.select("node"))
+        node_set = _bucketed(every.distinct(), "node", parts, folder, tables)
+        n = node_set.count()
+        if n == 0:
+            return spark.createDataFrame([], "node string, rank double")
+        teleport = (1.0 - damping) / n
+        x = _bucketed(node_set.select("node", F.lit(1.0 / n).alias("rank")), "node", parts, folder, tables)
+        done = 0
+        while done < max_iter:
+            start = x
+            for _ in range(block):
+                # Each step reads the previous ranks once, so a block stays one linear plan.
+                flow = (
+                    links.join(x.select(F.col("node").alias("src"), "rank"), "src")
+                    .groupBy(F.col("dst").alias("node"))
+                    .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+                )
+                x = node_set.join(flow, "node", "left").select(
+                    "node", (F.lit(teleport) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")
+                )
+            x = _bucketed(x, "node", parts, folder, tables)
+            done += block
+            moved = (
+                x.join(start.withColumnRenamed("rank", "before"), "node")
+                .agg(F.sum(F.abs(F.col("rank") - F.col("before"))))
+                .first()[0]
+            )
+            if moved < tol:
+                break
+        total = x.agg(F.sum("rank")).first()[0]
+        return x.select("node", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
+    finally:
+        for name in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")

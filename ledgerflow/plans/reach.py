@@ -66,21 +66,41 @@ def two_hop_destinations(spark: SparkSession, root: str | Ledger, address: str |
 
 
 def forward_reach(spark: SparkSession, root: str | Ledger, address: str | None = None, max_hops: int = 10) -> DataFrame:
-    """Every output reached by following `address`'s coins forward, with the first hop reaching it."""
+    """Every output reached by following `address`'s coins forward, with the first hop reaching it.
+
+    The spends and the outputs a hop needs are checkpointed once, so hops
+    never re-derive the clean tables; a small frontier is broadcast at
+    runtime by adaptive execution, and a large one is shuffled with them.
+    """
     lg = Ledger.of(spark, root)
-    seed = payments_to(lg.clean_outputs, _ransom(lg, address)).select(*_OUTPUT_COLS)
-    return frontier_search(
-        seed, lambda f: next_hop(lg.clean_outputs, lg.clean_inputs, f), ["txid", "n"], max_hops
-    )
+    spends = spendable(lg.clean_inputs).select("txid", *OUTPOINT).checkpoint()
+    outputs = lg.clean_outputs.select(*_OUTPUT_COLS).checkpoint()
+
+    def step(frontier: DataFrame) -> DataFrame:
+        keyed = frontier.select(F.col("txid").alias("prev_txid"), F.col("n").alias("prev_idx"))
+        spenders = spends.join(keyed, OUTPOINT).select("txid").distinct()
+        return outputs.join(spenders, "txid").select(*_OUTPUT_COLS)
+
+    seed = payments_to(outputs, _ransom(lg, address))
+    return frontier_search(seed, step, ["txid", "n"], max_hops)
 
 
 def backward_sources(spark: SparkSession, root: str | Ledger, address: str | None = None, max_hops: int = 10) -> DataFrame:
-    """Every output reached by following the funding of `address`'s receipts backward, hop by hop."""
+    """Every output reached by following the funding of `address`'s receipts backward, hop by hop.
+
+    As in forward_reach, the inputs and outputs a hop needs are checkpointed once.
+    """
     lg = Ledger.of(spark, root)
+    funding = spendable(lg.clean_inputs).select("txid", *OUTPOINT).checkpoint()
+    outputs = outpoint_side(lg.clean_outputs, "txid", "n", "address", "amount_sat").checkpoint()
+
+    def step(frontier: DataFrame) -> DataFrame:
+        creators = frontier.select("txid").distinct()
+        spent = funding.join(creators, "txid").select(*OUTPOINT).distinct()
+        return outputs.join(spent, OUTPOINT).select(*_OUTPUT_COLS)
+
     seed = payments_to(lg.clean_outputs, _donation(lg, address)).select(*_OUTPUT_COLS)
-    return frontier_search(
-        seed, lambda f: previous_hop(lg.clean_outputs, lg.clean_inputs, f), ["txid", "n"], max_hops
-    )
+    return frontier_search(seed, step, ["txid", "n"], max_hops)
 
 
 # DuckDB statements of what the jobs above return, used by the tests.
