@@ -30,14 +30,17 @@ def null_amount_report(spark: SparkSession, root: str | Ledger) -> DataFrame:
 def double_spends(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Outpoints that more than one transaction claims to spend, with the spenders sorted.
 
-    Spenders are counted first and listed only for outpoints with two or more.
+    One aggregation per outpoint counts and lists the spenders (clean inputs
+    are distinct, so each spender appears once); a list is a single txid for
+    almost every outpoint.  Coinbase inputs, which share one outpoint, are
+    left out before the shuffle.
     """
     ins = Ledger.of(spark, root).clean_inputs.where(~is_coinbase_input())
-    counted = ins.groupBy("prev_txid", "prev_n").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= 2)
     return (
-        ins.join(counted.select("prev_txid", "prev_n"), ["prev_txid", "prev_n"])
-        .groupBy("prev_txid", "prev_n")
-        .agg(F.sort_array(F.collect_list("txid")).alias("spenders"))
+        ins.groupBy("prev_txid", "prev_n")
+        .agg(F.count(F.lit(1)).alias("c"), F.sort_array(F.collect_list("txid")).alias("spenders"))
+        .where(F.col("c") >= 2)
+        .select("prev_txid", "prev_n", "spenders")
     )
 
 
