@@ -65,7 +65,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     )
     mark = _fingerprint(e)
     for _ in range(max_rounds):
-        e_next = _small_star(_large_star(e).checkpoint()).checkpoint()
+        # The large-star result feeds only the small-star step; one checkpoint per round suffices.
+        e_next = _small_star(_large_star(e)).checkpoint()
         next_mark = _fingerprint(e_next)
         # Different fingerprints prove a change; equal ones are confirmed exactly.
         changed = next_mark != mark or not e_next.exceptAll(e).isEmpty() or not e.exceptAll(e_next).isEmpty()
