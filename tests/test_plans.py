@@ -62,3 +62,16 @@ def test_outpoint_join_reuses_output_partitioning(spark, no_auto_broadcast):
 def test_coinbase_inputs_never_reach_resolving_joins(spark):
     plan = _plan(addresses.spend_edges(spark, table_dir(ROOT)))
     assert "-2147483648" in plan and "2147483647" in plan
+
+
+@pytest.mark.parametrize("job", [addresses.address_received_totals, addresses.address_balances],
+                         ids=lambda j: j.__name__)
+def test_hot_address_aggregations_combine_before_the_shuffle(spark, job):
+    """A hot address (or a large group of copies) must be reduced map-side before any exchange."""
+    plan = _plan(job(spark, table_dir(ROOT)))
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(address" in line]
+    assert exchanges
+    for i in exchanges:
+        below = "\n".join(lines[i + 1:i + 4])
+        assert "partial_" in below or "keys=[address" in below
