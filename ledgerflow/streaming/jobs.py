@@ -21,7 +21,7 @@ from ledgerflow.streaming.lines import line_stream, parsed_stream, run_available
 _NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
 
-def _sink_parquet(stream: DataFrame, folder: str, max_files: int | None = None) -> DataFrame:
+def _sink_parquet(stream: DataFrame, folder: str) -> DataFrame:
     """Append a stream to a Parquet folder (exactly once via the sink's own log) and read the folder."""
     run_available(stream.writeStream.format("parquet").option("path", f"{folder}/data").outputMode("append"),
                   f"{folder}/checkpoint")
@@ -164,7 +164,7 @@ def monthly_counts_stream(
         "txid", utc_month("time_s").alias("month"), "batch_id", "line_id"
     )
     deltas = rows.groupBy("txid").applyInPandasWithState(
-        fns.latest_delivery_deltas(["month"], "month", None),
+        fns.latest_delivery_deltas("month", None),
         "month string, d_count long, d_amount long",
         "batch_id long, line_id long, month string, amount long",
         "append",

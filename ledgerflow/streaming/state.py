@@ -37,7 +37,7 @@ def _edge_row(frames: Iterator[pd.DataFrame], last: bool) -> pd.DataFrame | None
     return best
 
 
-def latest_delivery_deltas(value_columns: list[str], group_column: str, amount_column: str | None):
+def latest_delivery_deltas(group_column: str, amount_column: str | None):
     """State function keeping a key's latest delivery and emitting the change it makes.
 
     Output rows are (group, d_count, d_amount): -1 and the old amount for the
