@@ -39,6 +39,8 @@ def first_deliveries(rows: DataFrame, keys: list[str], payload: list[str], work:
     micro-batch's time.  Those rows are written per epoch, replacing a redone
     epoch's output.  All of it runs in the JVM with state in Spark's state
     store; `rows` needs batch_id, line_id, the keys and the payload columns.
+    Micro-batch times must not run backwards, which holds for Spark's
+    recorded batch timestamps on a clock that is not set back.
     """
     spark = rows.sparkSession
     fields = ["batch_id", "line_id", "_seen_at"] + [c for c in payload if c not in ("batch_id", "line_id")]
