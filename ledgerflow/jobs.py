@@ -1,7 +1,13 @@
-"""Every job by name, each a function of (spark, export folder) returning a DataFrame."""
+"""Every job by name, each a function of (spark, export folder) returning a DataFrame.
+
+Only jobs whose other parameters all have defaults are listed, so each can be
+run from the command line with just a folder.
+"""
 
 from __future__ import annotations
 
+import inspect
+
 from ledgerflow.plans import (
     activity,
     addresses,
@@ -27,8 +33,12 @@ def _public_jobs() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", None) != module.__name__:
                 continue
-            params = list(getattr(fn, "__code__", None).co_varnames[:2]) if hasattr(fn, "__code__") else []
-            if params == ["spark", "root"]:
+            if not hasattr(fn, "__code__"):
+                continue
+            params = list(inspect.signature(fn).parameters.values())
+            head = [p.name for p in params[:2]]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if head == ["spark", "root"] and rest_optional:
                 jobs[name] = fn
     return jobs
 
