@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions import utc_month
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.graph import connected_components, pagerank
@@ -53,15 +54,8 @@ def cluster_balances(spark: SparkSession, root: str | Ledger) -> DataFrame:
     )
 
 
-def cluster_pair_flows(spark: SparkSession, root: str | Ledger) -> DataFrame:
-    """Value flowing between common-input clusters, counted once per transaction: the entity-level flow graph.
-
-    For each transaction, its sender clusters are the clusters of the
-    addresses its clean inputs resolve to; each recipient cluster receives the
-    sum of the transaction's clean outputs to its addresses (NULL skipped).
-    Rows are (from_cluster, to_cluster, tx_count, total_sat).
-    """
-    lg = Ledger.of(spark, root)
+def _cluster_flow_parts(lg: Ledger) -> tuple[DataFrame, DataFrame]:
+    """(txid, sender cluster) and (txid, recipient cluster, amount_sat) of every transaction."""
     members = clusters(lg.clean_outputs, lg.clean_inputs).select("address", "cluster_id").checkpoint()
     senders = (
         ops.tx_senders(lg.clean_inputs, lg.clean_outputs)
@@ -74,11 +68,39 @@ def cluster_pair_flows(spark: SparkSession, root: str | Ledger) -> DataFrame:
         .groupBy("txid", F.col("cluster_id").alias("recipient"))
         .agg(F.sum("amount_sat").alias("amount_sat"))
     )
+    return senders, recipients
+
+
+def cluster_pair_flows(spark: SparkSession, root: str | Ledger) -> DataFrame:
+    """Value flowing between common-input clusters, counted once per transaction: the entity-level flow graph.
+
+    For each transaction, its sender clusters are the clusters of the
+    addresses its clean inputs resolve to; each recipient cluster receives the
+    sum of the transaction's clean outputs to its addresses (NULL skipped).
+    Rows are (from_cluster, to_cluster, tx_count, total_sat).
+    """
+    senders, recipients = _cluster_flow_parts(Ledger.of(spark, root))
     return ops.pair_flows(senders, recipients).select(
         F.col("sender").alias("from_cluster"), F.col("recipient").alias("to_cluster"), "tx_count", "total_sat"
     )
 
 
+def cluster_pair_flows_monthly(spark: SparkSession, root: str | Ledger) -> DataFrame:
+    """cluster_pair_flows per UTC month of the transaction (transactions without a time left out).
+
+    Rows are (month, from_cluster, to_cluster, tx_count, total_sat).
+    """
+    lg = Ledger.of(spark, root)
+    senders, recipients = _cluster_flow_parts(lg)
+    months = ops.tx_times(lg.clean_transactions).select("txid", utc_month("time_s").alias("month"))
+    return (
+        senders.join(recipients, "txid")
+        .join(months, "txid")
+        .groupBy("month", F.col("sender").alias("from_cluster"), F.col("recipient").alias("to_cluster"))
+        .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount_sat").alias("total_sat"))
+    )
+
+
 def address_pagerank(spark: SparkSession, root: str | Ledger, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Importance of each address in the value-flow graph (PageRank over flows weighted by value)."""
     lg = Ledger.of(spark, root)

@@ -143,3 +143,36 @@ def test_cluster_flows_match_brute_force(spark, folder):
     got = {(r["from_cluster"], r["to_cluster"]): [r["tx_count"], r["total_sat"]]
            for r in network.cluster_pair_flows(spark, root).collect()}
     assert got == {k: v for k, v in expected.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001"])
+def test_monthly_cluster_flows_match_brute_force(spark, folder):
+    root = table_dir(folder)
+    cluster = {a: c for a, (c, _) in _union_find_clusters(root).items()}
+    _, months = duck_rows(root, TABLES + "SELECT txid, strftime(make_timestamp(time_s * 1000000), '%Y-%m') FROM clean_tx")
+    month_of = dict(months)
+    _, senders = duck_rows(root, TABLES + """
+        SELECT DISTINCT i.txid, o.address FROM clean_inputs i
+        JOIN clean_outputs o ON o.txid = i.prev_txid AND o.n = i.prev_n WHERE o.address <> ''""")
+    _, outs = duck_rows(root, TABLES + "SELECT txid, address, amount_sat FROM clean_outputs WHERE address <> ''")
+    from_by_tx: dict[str, set[str]] = {}
+    for tx, a in senders:
+        from_by_tx.setdefault(tx, set()).add(cluster[a])
+    to_by_tx: dict[str, dict[str, list]] = {}
+    for tx, a, amount in outs:
+        to_by_tx.setdefault(tx, {}).setdefault(cluster[a], []).append(amount)
+    expected: dict[tuple, list] = {}
+    for tx, froms in from_by_tx.items():
+        if tx not in month_of:
+            continue
+        for c_to, amounts in to_by_tx.get(tx, {}).items():
+            known = [x for x in amounts if x is not None]
+            part = sum(known) if known else None
+            for c_from in froms:
+                e = expected.setdefault((month_of[tx], c_from, c_to), [0, None])
+                e[0] += 1
+                if part is not None:
+                    e[1] = part + (e[1] or 0)
+    got = {(r["month"], r["from_cluster"], r["to_cluster"]): [r["tx_count"], r["total_sat"]]
+           for r in network.cluster_pair_flows_monthly(spark, root).collect()}
+    assert got == expected
