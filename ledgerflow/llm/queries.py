@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, quality_classifier, quality_rules, toxicity, url_filter, warc
+from ledgerflow.llm import (
+    bpe,
+    decontaminate,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    toxicity,
+    url_filter,
+    warc,
+)
 from ledgerflow.llm.labelled import held_out
 from ledgerflow.sources.sinks import output_dir
 
@@ -25,6 +35,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.filter_urls(_table(spark, folder, "pages"))
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and verdict for every document."""
     return quality_rules.judge_quality(_table(spark, folder, "documents"))
@@ -73,3 +88,26 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(documents, labels.where(~held_out()))
     scored = documents.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document as repeated passages, and a digest of those kept."""
+    kept = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.regexp_replace(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), "^ | $", "")
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    found = decontaminate.find_contamination(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), output_dir(spark, "postings")
+    )
+    listed = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed.cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
