@@ -48,14 +48,15 @@ def frontier_search(
     return result.withColumn("hop", F.col("hop").cast("int"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     `edges` has columns (a, b) of comparable node ids; `nodes` has column
     `node` and lists every node, linked or not.  Uses alternating large-star
-    and small-star rounds (Kiveris et al., 2014), which converge in a
-    logarithmic number of rounds; a node of very high degree is handled by
-    partial aggregation rather than gathered in one task.  Returns (node, component).
+    and small-star rounds (Kiveris et al., 2014), repeated until nothing changes,
+    which takes a logarithmic number of rounds.  The neighbours of a node of very
+    high degree are aggregated partially and joined by a join that Spark can
+    split.  Returns (node, component).
     """
     e = (
         edges.where(F.col("a") != F.col("b"))
@@ -64,15 +65,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         .checkpoint()
     )
     mark = _fingerprint(e)
-    for _ in range(max_rounds):
-        # The large-star result feeds only the small-star step; one checkpoint per round suffices.
+    changed = True
+    while changed:
         e_next = _small_star(_large_star(e)).checkpoint()
         next_mark = _fingerprint(e_next)
         # Different fingerprints prove a change; equal ones are confirmed exactly.
         changed = next_mark != mark or not e_next.exceptAll(e).isEmpty() or not e.exceptAll(e_next).isEmpty()
         e, mark = e_next, next_mark
-        if not changed:
-            break
     # After convergence every edge points from a node to its component's minimum.
     labels = e.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("component"))
     return nodes.join(labels, "node", "left").select(
@@ -95,7 +94,9 @@ def _both_ways(e: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of x to the smallest node of x's closed neighbourhood."""
     adj = _both_ways(e)
-    m = adj.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m"))
+    # Written out, m no longer has the aggregation's partitioning.  Both sides of the join then get shuffles
+    # of their own, which is what lets adaptive execution split a hub's neighbours over several tasks.
+    m = adj.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m")).checkpoint()
     return (
         adj.where(F.col("y") > F.col("x"))
         .join(m, "x")
