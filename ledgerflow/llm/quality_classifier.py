@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from ledgerflow.llm.labelled import labelled_features
 from ledgerflow.llm.text import byte_grams, utf8
@@ -66,7 +67,7 @@ class QualityModel:
         return np.clip((weight * self.labels[nearest]).sum(1) / weight.sum(1), 0.0, 1.0)
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def _features(texts: pa.Array) -> pa.Array:
     return pa.array([features(t.as_py()).astype(np.float16).tobytes() for t in texts], pa.binary())
 

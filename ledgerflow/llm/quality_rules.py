@@ -18,6 +18,7 @@ import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerflow.llm.text import code_points, utf8
 
@@ -42,10 +43,7 @@ FIELDS = {
     "ratio": pa.float64(),
     "odd_chunks": pa.float64(),
 }
-SCHEMA = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "ratio double, odd_chunks double"
-)
+SCHEMA = from_arrow_schema(pa.schema(FIELDS))
 
 
 def repeated_words(words: list[bytes], size: int = REPEAT_WINDOW) -> int:

@@ -24,6 +24,7 @@ import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.llm.text import blocks, utf8
 
@@ -277,7 +278,7 @@ def cut(text: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[bytes, int,
     return (parts[1] if lead and len(parts) > 1 else b"") + b"".join(kept), len(words), int(covered.sum())
 
 
-@F.arrow_udf("text string, n_words long, n_removed long")
+@F.arrow_udf(StructType().add("text", "string").add("n_words", "long").add("n_removed", "long"))
 def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
     rows = []
     for text, start, stop in zip(texts, starts, stops, strict=True):

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from ledgerflow.llm.labelled import labelled_features
 from ledgerflow.llm.text import byte_grams, utf8
@@ -47,7 +48,7 @@ def _grams(text: bytes) -> np.ndarray:
     return np.concatenate([byte_grams(padded, n, BITS) for n in SIZES])
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def _distinct_grams(texts: pa.Array) -> pa.Array:
     return pa.array([np.unique(_grams(t.as_py())).astype(np.int32).tobytes() for t in texts], pa.binary())
 
@@ -63,11 +64,11 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     rows: int = SAMPLE_ROWS,
-    smoothing: float = 0.3,
+    smoothing: float = 1.0,
     min_documents: int = 4,
-    min_ratio: float = 0.7,
-    steps: int = 150,
-    rate: float = 0.05,
+    min_ratio: float = 1.0,
+    steps: int = 200,
+    rate: float = 0.1,
 ) -> ToxicityModel:
     """Fit on at most `rows` labelled documents.
 
