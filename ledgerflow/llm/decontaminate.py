@@ -19,6 +19,8 @@ WINDOW_WORDS = 10
 NO_ID = 2**63 - 1
 # The end of each document is posted under this term, which is no word; its place is the number of words.
 END = ""
+# Most distinct test words that are looked up within the documents' rows.
+TERMS_LIMIT = 100_000
 
 
 def word_list(text: str = "text") -> Column:
@@ -39,23 +41,44 @@ def test_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     return found.withColumn("window", F.xxhash64(F.array_join("words", " ")))
 
 
-def write_postings(documents: DataFrame, windows: DataFrame, path: str) -> None:
+def _posted_runs(terms: list[str], shortest: int) -> Column:
+    """The document's runs of at least `shortest` test words, each as the place before it and its words.
+
+    Other words break the text into pieces that start with the breaking word's place.  The last
+    piece posts END behind the last word.
+    """
+    words = word_list()
+    marked = F.transform(words, lambda word, i: F.when(word.isin(terms), word).otherwise(F.concat(F.lit("\n"), i.cast("string"))))
+    pieces = F.split(F.concat(F.lit("-1 "), F.array_join(marked, " ")), "\n")
+    enough = rf"^[^ ]+( [^ ]+){{{shortest}}}"
+    runs = F.filter(pieces, lambda piece: (F.length(piece) > 2 * shortest) & piece.rlike(enough))
+    end = F.concat((F.size(words) - 1).cast("string"), F.lit(" "), F.lit(END))
+    return F.array_append(F.transform(runs, lambda run: F.rtrim(run)), end)
+
+
+def write_postings(documents: DataFrame, windows: DataFrame, path: str, phrases_only: bool = True) -> None:
     """Index `documents` (doc_id, text) for the words of `windows`: term, doc_id and place.
 
-    Each task indexes its own documents and sorts them by term, so nothing is
-    shuffled and a frequent word is nowhere gathered.
+    Each task indexes its own documents, so nothing is shuffled and a frequent
+    word is nowhere gathered.  A phrase lies in an unbroken run of test words;
+    with `phrases_only`, shorter runs than the shortest window are not
+    posted.  Searches for nearby words need all postings, which are also
+    written when there are more than TERMS_LIMIT test words.
     """
+    doc_id = F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id")
     terms = windows.select(F.explode("words").alias("term")).distinct()
-    end = documents.sparkSession.range(1).select(F.lit(END).alias("term"))
-    places = documents.select(
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.posexplode(F.array_append(word_list(), END)).alias("place", "term")
-    )
-    (
-        places.join(bounded_broadcast(terms.unionByName(end)), "term")
-        .select("term", "doc_id", "place")
-        .sortWithinPartitions("term")
-        .write.parquet(path)
-    )
+    listed = [row[0] for row in terms.limit(TERMS_LIMIT + 1).collect()] if phrases_only else []
+    if phrases_only and len(listed) <= TERMS_LIMIT:
+        shortest = windows.select(F.min(F.size("words"))).first()[0] or 1
+        runs = documents.select(doc_id, F.explode(_posted_runs(listed, shortest)).alias("run"))
+        parts = runs.select("doc_id", F.split("run", " ").alias("parts"))
+        places = parts.select("doc_id", F.col("parts")[0].cast("int").alias("before"), F.posexplode("parts").alias("i", "term"))
+        postings = places.where("i > 0").select("term", "doc_id", (F.col("before") + F.col("i")).alias("place"))
+    else:
+        end = documents.sparkSession.range(1).select(F.lit(END).alias("term"))
+        places = documents.select(doc_id, F.posexplode(F.array_append(word_list(), END)).alias("place", "term"))
+        postings = places.join(bounded_broadcast(terms.unionByName(end)), "term").select("term", "doc_id", "place")
+    postings.sortWithinPartitions("term").write.parquet(path)
 
 
 def _ranked_terms(postings: DataFrame, windows: DataFrame) -> DataFrame:
