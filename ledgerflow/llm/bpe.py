@@ -30,8 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The published split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words remembered by a task, and characters of text split at a time.
-REMEMBERED_WORDS = 400_000
-BLOCK_CHARS = 32_000_000
+REMEMBERED_WORDS = 200_000
+BLOCK_CHARS = 3_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
