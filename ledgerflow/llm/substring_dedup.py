@@ -31,6 +31,8 @@ from ledgerflow.llm.text import blocks, utf8
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW_WORDS = 20
+# Stands for a missing doc_id where documents are ordered and joined.
+NO_ID = 2**63 - 1
 RUN_WORDS = 8
 # Sketch cells for each byte of text (each row of the sketch has that many), and their greatest number.
 # Beyond it the sketch lets more unique windows pass to the exact grouping; none is lost.
@@ -38,10 +40,9 @@ CELLS_PER_BYTE = 0.08
 MAX_CELLS = 1 << 29
 ROWS = 2
 SHARDS = 64
-# Bytes of text handled at a time, words remembered by a task, and removed windows sorted by document at a time.
+# Bytes of text handled at a time, and words remembered by a task.
 BLOCK_BYTES = 6_000_000
 REMEMBERED_WORDS = 400_000
-SORTED_ROWS = 1_000_000
 
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 HALF = np.uint64(32)
@@ -117,7 +118,7 @@ def _cells(shared: np.ndarray, width: int) -> list[np.ndarray]:
 
 
 def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long").alias("doc_id"), utf8().alias("text"))
+    return documents.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_id"), utf8().alias("text"))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
@@ -195,10 +196,7 @@ def _merged_runs(document: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, n
 
 
 def repeated_stretches(documents: DataFrame) -> DataFrame:
-    """doc_id and arrays `starts`, `stops` of word positions that a repeated window covers.
-
-    A document can have several rows, and its stretches can overlap.
-    """
+    """doc_id, start and stop of stretches of words that repeated windows cover; they can overlap."""
     size = documents.select(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     width = int(min(MAX_CELLS, max(1 << 12, size * CELLS_PER_BYTE)))
     bitmap = documents.sparkSession.sparkContext.broadcast(repeated_cells(documents, width))
@@ -230,30 +228,21 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by key, document and start: all but a key's first place are repeats."""
-        held, rows, before = [], 0, None
-        for batch in chain(batches, [None]):
-            if batch is not None and batch.num_rows:
-                k1, k2, doc, start, stop = (c.to_numpy() for c in batch.columns)
-                new = np.ones(len(k1), bool)
-                new[1:] = (k1[1:] != k1[:-1]) | (k2[1:] != k2[:-1])
-                head = np.flatnonzero(new)[np.cumsum(new) - 1]
-                first_doc, first_start = doc[head], start[head]
-                if before and before[:2] == (k1[0], k2[0]):
-                    carried = head == 0
-                    first_doc, first_start = np.where(carried, before[2], first_doc), np.where(carried, before[3], first_start)
-                gone = (k2 < 0) | (doc != first_doc) | (start != first_start)
-                before = (k1[-1], k2[-1], first_doc[-1], first_start[-1])
-                held.append((doc[gone], start[gone], stop[gone]))
-                rows += int(gone.sum())
-            if held and (batch is None or rows >= SORTED_ROWS):
-                doc, start, stop = (np.concatenate(c) for c in zip(*held, strict=True))
-                order = np.lexsort((start, doc))
-                doc, start, stop = doc[order], start[order], stop[order]
-                cut = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])[: len(doc)])
-                offsets = pa.array(np.append(cut, len(doc)).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in (start, stop)]
-                yield pa.RecordBatch.from_arrays([pa.array(doc[cut]), *lists], names=["doc_id", "starts", "stops"])
-                held, rows = [], 0
+        before = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            k1, k2, doc, start, _ = (c.to_numpy() for c in batch.columns)
+            new = np.ones(len(k1), bool)
+            new[1:] = (k1[1:] != k1[:-1]) | (k2[1:] != k2[:-1])
+            head = np.flatnonzero(new)[np.cumsum(new) - 1]
+            first_doc, first_start = doc[head], start[head]
+            if before and before[:2] == (k1[0], k2[0]):
+                first_doc = np.where(head == 0, before[2], first_doc)
+                first_start = np.where(head == 0, before[3], first_start)
+            before = (k1[-1], k2[-1], first_doc[-1], first_start[-1])
+            gone = (k2 < 0) | (doc != first_doc) | (start != first_start)
+            yield batch.select(["doc_id", "start", "stop"]).filter(pa.array(gone))
 
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
@@ -261,7 +250,7 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
         .mapInArrow(occurrences, OCCURRENCE)
         .repartition(parts, "k1")
         .sortWithinPartitions("k1", "k2", "doc_id", "start")
-        .mapInArrow(removed, "doc_id long, starts array<int>, stops array<int>")
+        .mapInArrow(removed, "doc_id long, start int, stop int")
     )
 
 
@@ -305,12 +294,13 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     stretches = (
         repeated_stretches(documents)
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.flatten(F.collect_list("starts")).alias("_starts"), F.flatten(F.collect_list("stops")).alias("_stops"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     )
-    key = F.coalesce(documents["doc_id"], F.lit(2**63 - 1)) == stretches["_id"]
-    columns = [c for c in documents.columns if c not in ("n_words", "n_removed")]
-    joined = documents.join(stretches, key, "left").withColumn("_cut", _cut(utf8(), F.col("_starts"), F.col("_stops")))
+    # The given columns travel in a struct, where their names can't clash with these.
+    rows = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.struct("*").alias("row"))
+    joined = rows.join(stretches, "doc_id", "left").select("row", _cut(utf8("row.text"), F.col("starts"), F.col("stops")).alias("cut"))
+    kept = [c for c in documents.columns if c not in ("n_words", "n_removed")]
     return joined.select(
-        *[F.col("_cut.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in columns], "_cut.n_words", "_cut.n_removed"
+        *[F.col("cut.text") if c == "text" else F.col("row")[c].alias(c) for c in kept], "cut.n_words", "cut.n_removed"
     )
