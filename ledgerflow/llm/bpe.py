@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import blocks
+from ledgerflow.llm.text import blocks, release_memory
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -163,6 +163,8 @@ def encode(ranks: dict[bytes, int], text: Column, pattern: str = PATTERN) -> Col
             offsets = np.cumsum(np.concatenate([[0], *(sizes for sizes, _ in parts)])).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.int32), *(flat for _, flat in parts)])
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+            del parts, flat
+            release_memory()
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -174,6 +176,8 @@ def decode(ranks: dict[bytes, int], ids: Column) -> Column:
     def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: token for token, rank in ranks.items()}.__getitem__
         for batch in batches:
-            yield pa.array([b"".join(map(token, row.values.to_numpy().tolist() if row.is_valid else ())) for row in batch], pa.binary())
+            rows = (row.values.to_numpy().tolist() if row.is_valid else () for row in batch)
+            yield pa.array([b"".join(map(token, row)) for row in rows], pa.binary())
+            release_memory()
 
     return data(ids)

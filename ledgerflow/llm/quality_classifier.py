@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from ledgerflow.llm.labelled import labelled_features
-from ledgerflow.llm.text import byte_grams, utf8
+from ledgerflow.llm.text import byte_grams, release_memory, utf8
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,7 +31,7 @@ WIDTH = (1 << BITS) + REPEAT_STEPS
 SAMPLE_ROWS = 4_000
 DIMENSIONS = 64
 NEIGHBOURS = 15
-BLOCK = 512
+BLOCK = 256
 
 
 def features(text: bytes) -> np.ndarray:
@@ -105,6 +105,7 @@ def quality(model: QualityModel, text: str = "text") -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = [model.score([t.as_py() for t in texts[i : i + BLOCK]]) for i in range(0, len(texts), BLOCK)]
+        release_memory()
         return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return score(utf8(text))

@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import utf8
+from ledgerflow.llm.text import release_memory, utf8
 from ledgerflow.operators.graph import connected_components
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -55,7 +55,9 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
 def fingerprints(text: str = "text", shingle: int = SHINGLE_WORDS) -> Column:
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
+        prints = np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64)
+        release_memory()
+        return pa.array(prints.view(np.int64))
 
     return of(utf8(text))
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.llm.text import blocks, utf8
+from ledgerflow.llm.text import blocks, release_memory, utf8
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,8 +41,8 @@ MAX_CELLS = 1 << 29
 ROWS = 2
 SHARDS = 64
 # Bytes of text handled at a time, and words remembered by a task.
-BLOCK_BYTES = 6_000_000
-REMEMBERED_WORDS = 400_000
+BLOCK_BYTES = 2_500_000
+REMEMBERED_WORDS = 150_000
 
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 HALF = np.uint64(32)
@@ -128,6 +128,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, lis
         for block in blocks(rows, lambda r: len(r[1].as_buffer()), BLOCK_BYTES):
             block.sort(key=lambda r: r[0])
             yield np.array([r[0] for r in block], np.int64), [r[1].as_py() for r in block]
+            release_memory()
 
 
 def repeated_cells(documents: DataFrame, width: int) -> np.ndarray:

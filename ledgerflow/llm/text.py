@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,3 +58,10 @@ def blocks(items: list, size_of, limit: int) -> Iterator[list]:
             block, total = [], 0
     if block:
         yield block
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: a Python worker outlives its task and serves later stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
