@@ -56,14 +56,38 @@ def strict_integer(c: Column | str, type_name: str = "bigint") -> Column:
 def btc_to_satoshi(c: Column | str) -> Column:
     """BTC as decimal text (plain or exponent form) to exact integer satoshis.
 
-    The text is read as an exact decimal, multiplied by 10^8 and rounded half
-    up, so no floating-point rounding can change an amount.  Text that is not
-    a number, or an amount beyond the bigint range, gives NULL.
+    The amount is rounded once, half up, whatever its number of decimals, and
+    no floating-point rounding can change it.  Text that is not a number, or an
+    amount beyond the bigint range, gives NULL.
     """
     number = F.regexp_extract(_col(c), _DECIMAL_TEXT, 1)
-    exact = F.when(number != "", number.try_cast("decimal(29,18)"))
-    scaled = exact * F.lit(SATOSHI_PER_BTC).cast("decimal(9,0)")
-    return F.round(scaled, 0).try_cast("bigint")
+    # Up to 18 characters without an exponent fit the decimal type exactly; other text is shifted digit by digit.
+    fits = (F.length(number) <= 18) & ~F.lower(number).contains("e")
+    scaled = number.try_cast("decimal(29,18)") * F.lit(SATOSHI_PER_BTC).cast("decimal(9,0)")
+    return F.when(number == "", None).when(fits, F.round(scaled, 0).try_cast("bigint")).otherwise(
+        _shifted_to_satoshi(number)
+    )
+
+
+def _shifted_to_satoshi(number: Column) -> Column:
+    """Decimal text times 10^8 by moving its decimal point; the first digit cut off decides the rounding."""
+    parts = F.split(F.lower(number), "e")
+    mantissa = F.regexp_replace(parts[0], "^[+-]", "")
+    exponent_text = F.coalesce(F.get(parts, F.lit(1)), F.lit("0"))
+    # An exponent beyond the int range makes the amount 0 or too large, as one of this size does.
+    huge = F.when(exponent_text.startswith("-"), -1_000_000_000).otherwise(1_000_000_000)
+    exponent = F.coalesce(exponent_text.try_cast("int"), huge).cast("bigint")
+    whole_digits = F.length(F.substring_index(mantissa, ".", 1))
+    digits = F.regexp_replace(mantissa, r"\.", "")
+    significant = F.ltrim(digits, F.lit("0"))
+    # Significant digits left of the decimal point once the amount is in satoshis.
+    point = whole_digits + exponent + 8 - (F.length(digits) - F.length(significant))
+    kept = F.least(F.greatest(point, F.lit(0)), F.lit(19)).cast("int")
+    units = F.when(kept > 0, F.rpad(significant, kept, "0")).otherwise("0").cast("decimal(20,0)")
+    up = F.when(point >= 0, F.substring(significant, kept + 1, F.lit(1)) >= "5").otherwise(False)
+    magnitude = units + up.cast("int").cast("decimal(1,0)")
+    signed = F.when(number.startswith("-"), -magnitude).otherwise(magnitude)
+    return F.when(significant == "", 0).when(point <= 19, signed.try_cast("bigint"))
 
 
 def valid_epoch(time_s: Column | str) -> Column:
