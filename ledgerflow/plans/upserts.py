@@ -48,36 +48,73 @@ def merge_inputs(current: DataFrame, parsed: DataFrame, applied: DataFrame | Non
     return insert_missing(current, unapplied(delivered_inputs(parsed), applied), INPUT_KEY)
 
 
-def _start(df: DataFrame, column: str) -> DataFrame:
-    return df.withColumn(column, F.lit(None).cast("bigint"))
+# Per table: the merge, the ledger's clean table it starts from, and the column naming a row's batch.
+MERGES = {
+    "transactions": (merge_transactions, "clean_transactions", "last_batch_id"),
+    "outputs": (merge_outputs, "clean_outputs", "last_batch_id"),
+    "inputs": (merge_inputs, "clean_inputs", "first_batch_id"),
+}
+
+
+def _write_merge(
+    spark: SparkSession, lg: Ledger, parsed: DataFrame, name: str, target: str, previous: str | None
+) -> DataFrame:
+    """Write `<target>/table` and `<target>/applied_batches`, continuing from the merge saved in `previous`."""
+    merge, clean, batch_column = MERGES[name]
+    batches = parsed.select("batch_id").distinct()
+    if previous is None:
+        applied = None
+        current = getattr(lg, clean).withColumn(batch_column, F.lit(None).cast("bigint"))
+    else:
+        applied = spark.read.parquet(f"{previous}/applied_batches")
+        current = spark.read.parquet(f"{previous}/table")
+        batches = batches.union(applied).distinct()
+    write_result(merge(current, parsed, applied), f"{target}/table")
+    write_result(batches, f"{target}/applied_batches")
+    return spark.read.parquet(f"{target}/table")
 
 
-def _save_merge(spark: SparkSession, merged: DataFrame, parsed: DataFrame, name: str, path: str | None) -> DataFrame:
-    target = path or output_dir(spark, name)
-    write_result(merged, f"{target}/table")
-    write_result(parsed.select("batch_id").distinct(), f"{target}/applied_batches")
-    return spark.read.parquet(f"{target}/table")
+def write_merges(
+    spark: SparkSession, lg: Ledger, parsed: DataFrame, target: str, previous: str | None = None
+) -> None:
+    """All three merges, each in a folder of `target` named for its table."""
+    for name in MERGES:
+        _write_merge(spark, lg, parsed, name, f"{target}/{name}", f"{previous}/{name}" if previous else None)
 
 
-def upsert_transactions_from_batches(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
-    """Clean transactions merged with every delivered transaction line, the latest delivery winning."""
+def _upsert(spark, root, name, path, previous) -> DataFrame:
     lg = Ledger.of(spark, root)
-    merged = merge_transactions(_start(lg.clean_transactions, "last_batch_id"), lg.parsed_lines)
-    return _save_merge(spark, merged, lg.parsed_lines, "transactions_merged", path)
+    return _write_merge(spark, lg, lg.parsed_lines, name, path or output_dir(spark, f"{name}_merged"), previous)
 
 
-def upsert_outputs_from_batches(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
-    """Clean outputs merged with every delivered output line by outpoint, the latest delivery winning."""
-    lg = Ledger.of(spark, root)
-    merged = merge_outputs(_start(lg.clean_outputs, "last_batch_id"), lg.parsed_lines)
-    return _save_merge(spark, merged, lg.parsed_lines, "outputs_merged", path)
+def upsert_transactions_from_batches(
+    spark: SparkSession, root: str | Ledger, path: str | None = None, previous: str | None = None
+) -> DataFrame:
+    """Clean transactions merged with every delivered transaction line, the latest delivery winning.
 
+    `previous` names the folder of an earlier merge to continue from; batches in its log are skipped.
+    """
+    return _upsert(spark, root, "transactions", path, previous)
 
-def upsert_inputs_from_batches(spark: SparkSession, root: str | Ledger, path: str | None = None) -> DataFrame:
-    """Clean inputs with every delivered spend not yet present inserted, tagged with its first batch."""
-    lg = Ledger.of(spark, root)
-    merged = merge_inputs(_start(lg.clean_inputs, "first_batch_id"), lg.parsed_lines)
-    return _save_merge(spark, merged, lg.parsed_lines, "inputs_merged", path)
+
+def upsert_outputs_from_batches(
+    spark: SparkSession, root: str | Ledger, path: str | None = None, previous: str | None = None
+) -> DataFrame:
+    """Clean outputs merged with every delivered output line by outpoint, the latest delivery winning.
+
+    `previous` names the folder of an earlier merge to continue from; batches in its log are skipped.
+    """
+    return _upsert(spark, root, "outputs", path, previous)
+
+
+def upsert_inputs_from_batches(
+    spark: SparkSession, root: str | Ledger, path: str | None = None, previous: str | None = None
+) -> DataFrame:
+    """Clean inputs with every delivered spend not yet present inserted, tagged with its first batch.
+
+    `previous` names the folder of an earlier merge to continue from; batches in its log are skipped.
+    """
+    return _upsert(spark, root, "inputs", path, previous)
 
 
 def block_conflicts(spark: SparkSession, root: str | Ledger) -> DataFrame:

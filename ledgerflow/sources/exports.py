@@ -194,13 +194,14 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Delivered lines the line parser drops: (origin, line_id, content, reason)."""
+def rejected_lines(lines: DataFrame, *also: str) -> DataFrame:
+    """Delivered lines the line parser drops: (origin, line_id, content, reason) and the columns `also`."""
     return _split_lines(lines).where(~_line_kept()).select(
         F.lit("export_lines").alias("origin"),
         F.col("line_id"),
         F.col("text").alias("content"),
         F.when(F.col("source") == "transactions", "bad_time").otherwise("field_count").alias("reason"),
+        *also,
     )
 
 

@@ -8,9 +8,13 @@ lost or applied twice.  Each job returns its final result as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from ledgerflow.functions import strip_trailing_cr, utc_month
 from ledgerflow.operators.watch import bounded_broadcast, watchlist_entries
@@ -28,38 +32,56 @@ def _sink_parquet(stream: DataFrame, folder: str) -> DataFrame:
     return stream.sparkSession.read.parquet(f"{folder}/data")
 
 
-def first_deliveries(rows: DataFrame, keys: list[str], payload: list[str], work: str) -> DataFrame:
-    """The first delivery (smallest batch_id, then line_id) of every key across the stream.
+def _read_epochs(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
+    """Every epoch written to `folder`, with column `epoch`; no rows when the folder does not exist yet.
+
+    Any other error is raised: an unreadable earlier result must stop the job, not count as empty.
+    """
+    declared = StructType([*columns.fields]).add("epoch", "long")
+    try:
+        return spark.read.schema(declared).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], declared)
+
+
+def first_deliveries(
+    rows: DataFrame,
+    keys: list[str],
+    payload: list[str],
+    work: str,
+    summarise: Callable[[DataFrame], DataFrame] = lambda new: new,
+) -> DataFrame:
+    """The first delivery (smallest batch_id, then line_id) of every key, each key written once.
 
     A built-in streaming aggregation keeps, per key, the earliest delivery
-    and the time of the last micro-batch that touched the key.  Inside a
-    micro-batch `current_timestamp()` is that micro-batch's own timestamp
-    (recorded in the offset log and reused if the micro-batch is redone), so a
-    key is new exactly when its earliest delivery carries the current
-    micro-batch's time.  Those rows are written per epoch, replacing a redone
-    epoch's output.  All of it runs in the JVM with state in Spark's state
-    store; `rows` needs batch_id, line_id, the keys and the payload columns.
-    Micro-batch times must not run backwards, which holds for Spark's
-    recorded batch timestamps on a clock that is not set back.
+    and the times of the first and last micro-batch that touched the key.
+    Inside a micro-batch `current_timestamp()` is that micro-batch's own
+    timestamp (recorded in the offset log and reused if the micro-batch is
+    redone), so a key is new exactly when both times are equal.  A file that
+    arrives late with a smaller batch_id therefore never repeats a key already
+    written.  New rows, passed through `summarise`, are written per epoch,
+    replacing a redone epoch's output.  All of it runs in the JVM with state in
+    Spark's state store; `rows` needs batch_id, line_id, the keys and the
+    payload columns.  Micro-batch times must not run backwards, which holds for
+    Spark's recorded batch timestamps on a clock that is not set back.
     """
     spark = rows.sparkSession
-    fields = ["batch_id", "line_id", "_seen_at"] + [c for c in payload if c not in ("batch_id", "line_id")]
+    fields = ["batch_id", "line_id"] + [c for c in payload if c not in ("batch_id", "line_id")]
     tagged = rows.withColumn("_seen_at", F.current_timestamp())
     earliest = tagged.groupBy(*keys).agg(
-        F.min(F.struct(*fields)).alias("_first"), F.max("_seen_at").alias("_last")
+        F.min(F.struct(*fields)).alias("_first"), F.min("_seen_at").alias("_born"), F.max("_seen_at").alias("_last")
     )
     out = f"{work}/data"
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        new = batch.where(F.col("_first._seen_at") == F.col("_last"))
+        new = batch.where(F.col("_born") == F.col("_last"))
         columns = [F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in payload]
-        _write_epoch(new.select(*columns), out, epoch)
+        _write_epoch(summarise(new.select(*columns)), out, epoch)
 
     run_available(earliest.writeStream.outputMode("update").foreachBatch(emit), f"{work}/checkpoint")
-    try:
-        return spark.read.parquet(out).drop("epoch")
-    except Exception:
-        return spark.createDataFrame([], rows.select(*payload).schema)
+    return _read_epochs(spark, out, summarise(rows.select(*payload)).schema).drop("epoch")
 
 
 def dedup_lines(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -110,10 +132,7 @@ def latest_deliveries(rows: DataFrame, keys: list[str], payload: list[str], work
         _write_epoch(batch, log, epoch)
 
     run_available(latest.writeStream.outputMode("update").foreachBatch(append), f"{work}/checkpoint")
-    try:
-        touched = spark.read.parquet(log).drop("epoch")
-    except Exception:
-        return spark.createDataFrame([], rows.select(*keys, *payload).schema)
+    touched = _read_epochs(spark, log, latest.schema)
     current = touched.groupBy(*keys).agg(F.max("_latest").alias("_latest"))
     return current.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload])
 
@@ -136,16 +155,11 @@ def running_address_totals(
     )
 
 
-def _latest_epoch(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    """Rows of the newest epoch below `before` in an epoch-partitioned folder, or None."""
-    try:
-        table = spark.read.parquet(folder)
-    except Exception:
-        return None
+def _latest_epoch(spark: SparkSession, folder: str, columns: str, before: int = 2**62) -> DataFrame:
+    """Rows of the newest epoch below `before`; none before the first epoch."""
+    table = _read_epochs(spark, folder, StructType.fromDDL(columns))
     newest = table.where(F.col("epoch") < before).agg(F.max("epoch")).first()[0]
-    if newest is None:
-        return None
-    return table.where(F.col("epoch") == newest).drop("epoch")
+    return table.where(F.col("epoch") == F.lit(newest)).drop("epoch")
 
 
 def _write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
@@ -158,35 +172,40 @@ def monthly_counts_stream(
 ) -> DataFrame:
     """Monthly transaction counts kept up to date per micro-batch, each txid counted once.
 
-    A txid counts in the UTC month of its latest delivery.  Per-txid state
-    emits month deltas; after every micro-batch the result table is the
-    previous version plus that batch's deltas, written as a new version.
+    A txid counts in the UTC month of its latest delivery, which a built-in
+    streaming aggregation keeps.  Every micro-batch logs the txids it touched
+    and looks up the month each had before; the result table is the previous
+    version plus these changes, written as a new version.
     """
     rows = tx_rows(parsed_stream(spark, landing, max_files_per_trigger)).select(
         "txid", utc_month("time_s").alias("month"), "batch_id", "line_id"
     )
-    deltas = rows.groupBy("txid").applyInPandasWithState(
-        fns.latest_delivery_deltas("month", None),
-        "month string, d_count long, d_amount long",
-        "batch_id long, line_id long, month string, amount long",
-        "append",
-        _NO_TIMEOUT,
-    )
+    latest = rows.groupBy("txid").agg(F.max(F.struct("batch_id", "line_id", "month")).alias("latest"))
     results = f"{work}/results"
+    log = f"{work}/latest"
+    counts = "month string, tx_count long"
 
     def update(batch: DataFrame, epoch: int) -> None:
-        change = batch.groupBy("month").agg(F.sum("d_count").alias("delta"))
-        previous = _latest_epoch(batch.sparkSession, results, epoch)
-        if previous is not None:
-            change = change.unionByName(previous.select("month", F.col("tx_count").alias("delta")))
-        table = change.groupBy("month").agg(F.sum("delta").alias("tx_count")).where(F.col("tx_count") > 0)
+        _write_epoch(batch, log, epoch)
+        logged = _read_epochs(batch.sparkSession, log, latest.schema)
+        touched = logged.where(F.col("epoch") == epoch)
+        before = (
+            logged.where(F.col("epoch") < epoch)
+            .join(touched.select("txid"), "txid", "left_semi")
+            .groupBy("txid")
+            .agg(F.max("latest").alias("latest"))
+        )
+        month = F.col("latest.month").alias("month")
+        changes = (
+            touched.select(month, F.lit(1).cast("long").alias("tx_count"))
+            .unionByName(before.select(month, F.lit(-1).cast("long").alias("tx_count")))
+            .unionByName(_latest_epoch(batch.sparkSession, results, counts, epoch))
+        )
+        table = changes.groupBy("month").agg(F.sum("tx_count").alias("tx_count")).where(F.col("tx_count") > 0)
         _write_epoch(table, results, epoch)
 
-    run_available(deltas.writeStream.foreachBatch(update).outputMode("append"), f"{work}/checkpoint")
-    final = _latest_epoch(spark, results, 2**62)
-    if final is None:
-        return spark.createDataFrame([], "month string, tx_count long")
-    return final.select("month", "tx_count")
+    run_available(latest.writeStream.foreachBatch(update).outputMode("update"), f"{work}/checkpoint")
+    return _latest_epoch(spark, results, counts)
 
 
 def hourly_tx_counts(
@@ -210,8 +229,8 @@ def hourly_tx_counts(
 
     def update(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        previous = _latest_epoch(session, marks, epoch)
-        carried = previous.first()["max_time_s"] if previous is not None else None
+        previous = _latest_epoch(session, marks, "max_time_s long", epoch).first()
+        carried = previous["max_time_s"] if previous else None
         per_batch = batch.groupBy("batch_id").agg(F.max("time_s").alias("m"))
         # One row per delivery batch in this micro-batch: a bounded window.
         earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -219,7 +238,7 @@ def hourly_tx_counts(
         if carried is not None:
             seen = F.greatest(seen, F.lit(carried))
         marks_now = per_batch.select("batch_id", (seen - delay_s).alias("wm"))
-        classified = batch.join(F.broadcast(marks_now), "batch_id").withColumn(
+        classified = batch.join(marks_now, "batch_id").withColumn(
             "kept", F.col("wm").isNull() | (F.col("time_s") >= F.col("wm"))
         )
         window = F.timestamp_seconds(F.floor(F.col("time_s") / 3600) * 3600).alias("window_start")
@@ -234,10 +253,8 @@ def hourly_tx_counts(
         _write_epoch(session.createDataFrame([(new_max,)], "max_time_s long"), marks, epoch)
 
     run_available(rows.writeStream.foreachBatch(update).outputMode("append"), f"{work}/checkpoint")
-    try:
-        pairs = spark.read.parquet(hours)
-    except Exception:
-        return spark.createDataFrame([], "window_start timestamp, txs long, dropped long")
+    columns = StructType.fromDDL("window_start timestamp, txid string, kept int, dropped long")
+    pairs = _read_epochs(spark, hours, columns)
     return pairs.groupBy("window_start").agg(
         F.countDistinct(F.when(F.col("kept") == 1, F.col("txid"))).alias("txs"),
         F.sum("dropped").cast("bigint").alias("dropped"),
@@ -249,17 +266,24 @@ def address_sessions(
 ) -> DataFrame:
     """Activity sessions of each address's incoming outputs by arrival, split after `gap_hours` quiet.
 
-    Stage one keeps the first delivery of each outpoint; stage two reads that
-    output as a stream and keeps each address's open session in state, so
-    open sessions survive a stop.
+    Stage one keeps the first delivery of each outpoint and adds them up per
+    address and arrival time, so a busy address has one row per delivery batch;
+    stage two reads that output as a stream and keeps each address's open
+    session in state, so open sessions survive a stop.
     """
     rows = vout_rows(parsed_stream(spark, landing, max_files_per_trigger)).select(
         "txid", "n", "address", "amount_sat", F.unix_micros("arrived_at").alias("arrived_us"), "batch_id", "line_id"
     )
     columns = ["address", "amount_sat", "arrived_us", "batch_id", "line_id"]
-    first_deliveries(rows, ["txid", "n"], columns, f"{work}/first_deliveries")
+
+    def per_arrival(new: DataFrame) -> DataFrame:
+        return new.groupBy("address", "arrived_us").agg(
+            F.count(F.lit(1)).alias("outputs"), F.sum("amount_sat").alias("amount_sat")
+        )
+
+    first_deliveries(rows, ["txid", "n"], columns, f"{work}/first_deliveries", per_arrival)
     delivered = (
-        spark.readStream.schema("address string, amount_sat long, arrived_us long, batch_id long, line_id long")
+        spark.readStream.schema("address string, arrived_us long, outputs long, amount_sat long")
         .option("recursiveFileLookup", "true")
         .parquet(f"{work}/first_deliveries/data")
     )

@@ -16,53 +16,62 @@ from ledgerflow.sources.sinks import output_dir
 from ledgerflow.streaming import ingest, jobs
 
 
-def _lines(root: str) -> str:
+def _folder(root: str | Ledger) -> str:
+    """The landed export folder; a stream needs its files, so a Ledger over DataFrames will not do."""
+    folder = root.root if isinstance(root, Ledger) else root.rstrip("/")
+    if not folder:
+        raise ValueError("streaming jobs read a landed export folder; this ledger has none")
+    return folder
+
+
+def _lines(root: str | Ledger) -> str:
     # A glob, so the stream accepts the table landed as one file or as a folder of delivered files.
-    return f"{root.rstrip('/')}/export_lines.parquet*"
+    return f"{_folder(root)}/export_lines.parquet*"
 
 
-def stream_dedup_lines(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_dedup_lines(spark: SparkSession, root: str | Ledger, work: str | None = None) -> DataFrame:
     """First delivery of each distinct line; repeated deliveries dropped."""
     return jobs.dedup_lines(spark, _lines(root), work or output_dir(spark, "stream_dedup_lines")).select(
         "line_id", "batch_id", "source"
     )
 
 
-def stream_watchlist_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_watchlist_alerts(spark: SparkSession, root: str | Ledger, work: str | None = None) -> DataFrame:
     """One alert per output paid to a watched address, as soon as its first delivery arrives."""
     return jobs.watchlist_alerts(
-        spark, _lines(root), f"{root.rstrip('/')}/watchlist.parquet", work or output_dir(spark, "stream_alerts")
+        spark, _lines(root), f"{_folder(root)}/watchlist.parquet", work or output_dir(spark, "stream_alerts")
     )
 
 
-def stream_running_address_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_running_address_totals(spark: SparkSession, root: str | Ledger, work: str | None = None) -> DataFrame:
     """Received totals per address over the latest delivery of each outpoint."""
     return jobs.running_address_totals(spark, _lines(root), work or output_dir(spark, "stream_address_totals"))
 
 
-def stream_monthly_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_monthly_counts(spark: SparkSession, root: str | Ledger, work: str | None = None) -> DataFrame:
     """Monthly transaction counts over the delivered lines, each txid counted once."""
     return jobs.monthly_counts_stream(spark, _lines(root), work or output_dir(spark, "stream_monthly_counts"))
 
 
-def stream_hourly_tx_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_hourly_tx_counts(spark: SparkSession, root: str | Ledger, work: str | None = None) -> DataFrame:
     """Hourly event-time counts with a six-hour watermark; late lines dropped and counted."""
     return jobs.hourly_tx_counts(spark, _lines(root), work or output_dir(spark, "stream_hourly_counts"))
 
 
-def stream_address_sessions(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_address_sessions(spark: SparkSession, root: str | Ledger, work: str | None = None) -> DataFrame:
     """Sessions of each address's incoming outputs by arrival, closed after six quiet hours."""
     return jobs.address_sessions(spark, _lines(root), work or output_dir(spark, "stream_sessions"))
 
 
-def restartable_batch_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def restartable_batch_ingest(spark: SparkSession, root: str | Ledger, work: str | None = None) -> DataFrame:
     """Ingest every delivered batch into the typed tables; per-batch statistics are returned.
 
-    The merged typed tables are written under `<work>/tables`.
+    The merged typed tables are published under `<work>/tables` (read them with `ingest.typed_tables`)
+    and rejected lines under `<work>/quarantine`.
     """
     folder = work or output_dir(spark, "batch_ingest")
     stats = ingest.ingest_batches(spark, _lines(root), folder)
-    ingest.write_typed_tables(spark, Ledger(spark, root), folder, output_dir(spark, "ingested_tables"))
+    ingest.write_typed_tables(spark, Ledger.of(spark, root), folder)
     return stats
 
 

@@ -1,11 +1,9 @@
-"""Per-key state functions for applyInPandasWithState, for stateful logic that
-Spark's built-in streaming operators cannot express (retracting a replaced
-delivery, session gaps).
+"""The per-key state function for applyInPandasWithState that splits sessions at quiet gaps, which Spark's
+built-in streaming operators cannot express across restarts.
 
-Each receives the rows of one key in one micro-batch and the key's state from
-earlier micro-batches.  Rows are ordered by (batch_id, line_id) within the
-micro-batch; files arrive in delivery order, so state always holds deliveries
-older than the current micro-batch.
+It receives one address's summed deliveries of one micro-batch and the
+address's state from earlier micro-batches.  Files arrive in delivery order, so
+state always holds deliveries older than the current micro-batch.
 """
 
 from __future__ import annotations
@@ -23,51 +21,6 @@ from pyspark.sql.streaming.state import GroupState
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _edge_row(frames: Iterator[pd.DataFrame], last: bool) -> pd.DataFrame | None:
-    """The earliest (or latest) delivery among a key's rows, as a one-row frame."""
-    best, best_pos = None, None
-    for f in frames:
-        if not len(f):
-            continue
-        order = np.lexsort((f["line_id"].to_numpy(), f["batch_id"].to_numpy()))
-        i = int(order[-1] if last else order[0])
-        pos = (int(f["batch_id"].iat[i]), int(f["line_id"].iat[i]))
-        if best is None or (pos > best_pos if last else pos < best_pos):
-            best, best_pos = f.iloc[[i]], pos
-    return best
-
-
-def latest_delivery_deltas(group_column: str, amount_column: str | None):
-    """State function keeping a key's latest delivery and emitting the change it makes.
-
-    Output rows are (group, d_count, d_amount): -1 and the old amount for the
-    group of the replaced delivery, +1 and the new amount for the new one.
-    Summing the deltas per group gives totals over the latest deliveries.
-    """
-
-    def apply(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest = _edge_row(frames, last=True)
-        if latest is None:
-            return
-        last = latest.iloc[0]
-        newest = (int(last["batch_id"]), int(last["line_id"]))
-        out = []
-        if state.exists:
-            old = state.get
-            if (old[0], old[1]) >= newest:
-                return
-            out.append({group_column: old[2], "d_count": -1, "d_amount": None if old[3] is None else -old[3]})
-        amount = None
-        if amount_column is not None and not pd.isna(last[amount_column]):
-            amount = int(last[amount_column])
-        state.update((newest[0], newest[1], last[group_column], amount))
-        out.append({group_column: last[group_column], "d_count": 1, "d_amount": amount})
-        frame = pd.DataFrame(out, columns=[group_column, "d_count", "d_amount"])
-        yield frame.astype({"d_count": "int64", "d_amount": "Int64"})
-
-    return apply
-
-
 def sessions(gap_us: int):
     """State function grouping one address's deliveries into sessions split by quiet gaps.
 
@@ -88,6 +41,7 @@ def sessions(gap_us: int):
         amount = rows["amount_sat"].astype("Int64")
         known = amount.notna().to_numpy()[order]
         values = amount.fillna(0).to_numpy(dtype="int64")[order]
+        outputs = rows["outputs"].to_numpy(dtype="int64")[order]
         version = 0
         current = None
         if state.exists:
@@ -107,12 +61,12 @@ def sessions(gap_us: int):
             if session[lo] == 0:
                 start, _, count, total = current
                 merged = total if part_total is None else (total or 0) + part_total
-                current = (start, int(arrived[hi - 1]), count + int(hi - lo), merged)
+                current = (start, int(arrived[hi - 1]), count + int(outputs[lo:hi].sum()), merged)
             else:
                 if current is not None:
                     version += 1
                     out.append((*current, version))
-                current = (int(arrived[lo]), int(arrived[hi - 1]), int(hi - lo), part_total)
+                current = (int(arrived[lo]), int(arrived[hi - 1]), int(outputs[lo:hi].sum()), part_total)
         version += 1
         out.append((*current, version))
         state.update((*current, version))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from ledgerflow import schema
 from ledgerflow.streaming import jobs
 
@@ -54,3 +56,26 @@ def test_hourly_watermark_drops_rows_below_it(spark, scratch):
            for r in jobs.hourly_tx_counts(spark, landing, os.path.join(scratch, "work")).collect()}
     # c, d and e share the 02:00 hour: one kept transaction, two dropped lines.
     assert got == {_hour(base + 30000): (1, 0), _hour(base + 8400): (1, 2)}
+
+
+def test_a_late_file_never_repeats_a_line(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    for line_id, batch_id in [(5, 20), (1, 10)]:  # the earlier batch arrives last
+        row = [(line_id, batch_id, T0, "vout", "t0,0.5,0,{a}")]
+        spark.createDataFrame(row, schema.EXPORT_LINES).write.mode("append").parquet(landing)
+        seen = jobs.dedup_lines(spark, landing, work).collect()
+    assert [(r["line_id"], r["batch_id"]) for r in seen] == [(5, 20)]
+
+
+def test_an_unreadable_earlier_result_fails_the_job(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    for i in range(2):
+        row = [(i, i, T0, "transactions", f"t{i},b,1412121600,1,1")]
+        spark.createDataFrame(row, schema.EXPORT_LINES).write.mode("append").parquet(landing)
+        if i == 0:
+            assert jobs.monthly_counts_stream(spark, landing, work).first()["tx_count"] == 1
+    damaged = os.path.join(work, "results", "epoch=0", "part-damaged.parquet")
+    with open(damaged, "w") as f:
+        f.write("deliberately not a Parquet file, made up for this test")
+    with pytest.raises(Exception, match="(?i)parquet|stream"):
+        jobs.monthly_counts_stream(spark, landing, work)

@@ -9,7 +9,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerflow.streaming import jobs, queries
+from ledgerflow.ledger import Ledger
+from ledgerflow.plans import upserts
+from ledgerflow.sources.commits import commit
+from ledgerflow.streaming import ingest, jobs, queries
 from tests.compare import assert_same_rows
 from tests.conftest import table_dir
 
@@ -34,6 +37,10 @@ def _land(folder: str, first: int, last: int) -> None:
 
 CASES = {
     "dedup": (lambda s, land, work: jobs.dedup_lines(s, land, work, 1), queries.STREAM_DEDUP_LINES_SQL),
+    "alerts": (
+        lambda s, land, work: jobs.watchlist_alerts(s, land, f"{table_dir(SOURCE)}/watchlist.parquet", work, 1),
+        queries.STREAM_WATCHLIST_ALERTS_SQL,
+    ),
     "totals": (lambda s, land, work: jobs.running_address_totals(s, land, work, 1),
                queries.STREAM_RUNNING_ADDRESS_TOTALS_SQL),
     "monthly": (lambda s, land, work: jobs.monthly_counts_stream(s, land, work, 1), queries.STREAM_MONTHLY_COUNTS_SQL),
@@ -57,17 +64,48 @@ def test_resume_gives_one_run_result(spark, scratch, name):
     assert_same_rows(result, table_dir(SOURCE), sql)
 
 
-def test_ingest_resumes_without_repeating_batches(spark, scratch):
-    from ledgerflow.streaming import ingest
+def test_ingest_stopped_inside_a_batch_ends_with_the_one_run_tables(spark, scratch, monkeypatch):
+    root = table_dir(SOURCE)
+    work = os.path.join(scratch, "work")
+    commits = []
+
+    def stop_in_third(session, folder, step):
+        if len(commits) == 2:
+            raise RuntimeError("stopped")
+        commits.append(step)
+        commit(session, folder, step)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "commit", stop_in_third)
+        with pytest.raises(RuntimeError, match="stopped"):
+            queries.restartable_batch_ingest(spark, root, work)
+    assert [int(c.split("-")[0]) for c in commits] == sorted(int(c.split("-")[0]) for c in commits)
+    ingest.write_typed_tables(spark, Ledger(spark, root), work)  # the two committed batches only
+    stats = queries.restartable_batch_ingest(spark, root, work)
+    assert_same_rows(stats, root, queries.RESTARTABLE_BATCH_INGEST_SQL)
+    tables = ingest.typed_tables(spark, work)
+    assert_same_rows(tables["transactions"], root, upserts.UPSERT_TRANSACTIONS_FROM_BATCHES_SQL)
+    assert_same_rows(tables["outputs"], root, upserts.UPSERT_OUTPUTS_FROM_BATCHES_SQL)
+    assert_same_rows(tables["inputs"], root, upserts.UPSERT_INPUTS_FROM_BATCHES_SQL)
+    assert ingest.quarantined_lines(spark, work).count() == stats.agg({"rejected": "sum"}).first()[0]
 
+
+def test_merging_the_same_batches_again_changes_nothing(spark, scratch):
+    root = table_dir(SOURCE)
+    once = upserts.upsert_transactions_from_batches(spark, root, f"{scratch}/first")
+    again = upserts.upsert_transactions_from_batches(spark, root, f"{scratch}/second", previous=f"{scratch}/first")
+    assert sorted(again.collect(), key=str) == sorted(once.collect(), key=str)
+
+
+def test_ingest_resumes_without_repeating_batches(spark, scratch):
     landing = os.path.join(scratch, "landing")
     work = os.path.join(scratch, "work")
     os.makedirs(landing)
     _land(landing, 0, 3)
-    ingest.ingest_batches(spark, landing, work, 1)
+    ingest.ingest_batches(spark, landing, work, 50)
     _land(landing, 3, CHUNKS)
-    stats = ingest.ingest_batches(spark, landing, work, 1)
+    stats = ingest.ingest_batches(spark, landing, work)
     assert_same_rows(stats, table_dir(SOURCE), queries.RESTARTABLE_BATCH_INGEST_SQL)
     # A rerun with nothing new changes nothing.
-    again = ingest.ingest_batches(spark, landing, work, 1)
+    again = ingest.ingest_batches(spark, landing, work)
     assert sorted(again.collect()) == sorted(stats.collect())
