@@ -4,9 +4,9 @@ An input names the outpoint (prev_txid, prev_n) it spends; joining it to the
 output with that (txid, n) gives the spent address and amount.  Where a trace
 keeps multiplicities (repeated rows, payments made twice in one transaction),
 the filtered side is first reduced to one row per join key carrying a weight
-or a summed credit.  Every join then has one side unique per key, so the
-fan-out is never materialised and a hot key on the other side can be split by
-adaptive skew handling.
+or a summed credit, so the fan-out is never materialised.  That side is written
+out and counted after each step: a small one is broadcast, and the full inputs
+and outputs are then only scanned; a larger one is joined by shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import INT_MAX, INT_MIN
+from ledgerflow.operators.watch import bounded_broadcast
 
 
 def payments_to(outputs: DataFrame, address: str | None) -> DataFrame:
@@ -88,6 +89,11 @@ def spend_outputs(spends: DataFrame, outputs: DataFrame) -> DataFrame:
     )
 
 
+def _traced(rows: DataFrame) -> DataFrame:
+    """The rows a trace has reached so far, computed once and broadcast when few."""
+    return bounded_broadcast(rows.checkpoint())
+
+
 def weighted_sum(amount: Column | str, weight: Column | str) -> Column:
     """Sum of amount x weight, NULL amounts skipped (NULL when all are NULL)."""
     a = F.col(amount) if isinstance(amount, str) else amount
@@ -103,13 +109,13 @@ def sender_credits(outputs: DataFrame, inputs: DataFrame, address: str | None, c
     P.amount_sat (credit="payment").  Returns (address, total_sat), NULL
     amounts skipped.
     """
-    pays = payments_to(outputs, address).groupBy("txid").agg(
+    pays = _traced(payments_to(outputs, address).groupBy("txid").agg(
         F.count(F.lit(1)).alias("pay_rows"), F.sum("amount_sat").alias("pay_sat")
-    )
+    ))
     funding = spendable(inputs).join(pays, "txid")
-    per_outpoint = funding.groupBy(*OUTPOINT).agg(
+    per_outpoint = _traced(funding.groupBy(*OUTPOINT).agg(
         F.sum("pay_rows").alias("w"), F.sum("pay_sat").alias("pay_credit")
-    )
+    ))
     resolved = per_outpoint.join(outpoint_side(outputs, "address", "amount_sat"), OUTPOINT)
     if credit == "input":
         total = weighted_sum("amount_sat", "w")
@@ -134,21 +140,21 @@ def payment_sender_lists(
     Repeats are counted per (transaction, address) first and expanded only at
     the end, so the aggregation carries one entry per distinct sender.
     """
-    pays = payments_to(outputs, address).groupBy("txid").agg(
+    pays = _traced(payments_to(outputs, address).groupBy("txid").agg(
         F.count(F.lit(1)).alias("pay_rows"),
         F.max(F.struct(F.col("n"), F.col("amount_sat"))).getField("amount_sat").alias("amount_sat"),
-    )
+    ))
     if match == "transaction":
         funding = inputs.join(pays.select("txid", "pay_rows"), "txid").groupBy("txid", "prev_txid").agg(
             F.sum("pay_rows").alias("w")
         )
         source = outputs.select(F.col("txid").alias("prev_txid"), "address")
-        linked = funding.join(source, "prev_txid")
+        linked = _traced(funding).join(source, "prev_txid")
     elif match == "outpoint":
         funding = spendable(inputs).join(pays.select("txid", "pay_rows"), "txid").groupBy(
             "txid", *OUTPOINT
         ).agg(F.sum("pay_rows").alias("w"))
-        linked = funding.join(outpoint_side(outputs, "address"), OUTPOINT)
+        linked = _traced(funding).join(outpoint_side(outputs, "address"), OUTPOINT)
     else:
         raise ValueError(f"match must be 'transaction' or 'outpoint', not {match!r}")
     per_sender = linked.groupBy("txid", "address").agg(F.sum("w").alias("m"))
@@ -168,7 +174,7 @@ def onward_credits(outputs: DataFrame, inputs: DataFrame, address: str | None) -
     D.address is credited with P.amount_sat (D's own amount is ignored).
     Returns (address, total_sat), NULL amounts skipped.
     """
-    pays = payments_to(outputs, address).groupBy("txid", "n").agg(F.sum("amount_sat").alias("pay_sat"))
-    spends = spending_inputs(pays, inputs).groupBy("spent_by").agg(F.sum("pay_sat").alias("credit"))
+    pays = _traced(payments_to(outputs, address).groupBy("txid", "n").agg(F.sum("amount_sat").alias("pay_sat")))
+    spends = _traced(spending_inputs(pays, inputs).groupBy("spent_by").agg(F.sum("pay_sat").alias("credit")))
     dest = spends.join(outputs.select(F.col("txid").alias("spent_by"), "address"), "spent_by")
     return dest.groupBy("address").agg(F.sum("credit").alias("total_sat"))

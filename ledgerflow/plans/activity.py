@@ -44,6 +44,14 @@ def write_monthly_counts_text(spark: SparkSession, root: str | Ledger, tz: str =
     return spark.read.text(target).select(F.col("value").alias("line"))
 
 
+def write_monthly_counts_bare(spark: SparkSession, root: str | Ledger, tz: str = "UTC", path: str | None = None) -> DataFrame:
+    """Monthly counts saved as '2009-01<TAB>2575' lines in month order; refuses an existing folder."""
+    lg = Ledger.of(spark, root)
+    target = path or output_dir(spark, "monthly_counts_bare")
+    write_key_counts(monthly_counts(lg.transactions, tz, "iso"), "month", "tx_count", target, quote_keys=False)
+    return spark.read.text(target).select(F.col("value").alias("line"))
+
+
 # DuckDB statements of what the jobs above return, used by the tests.
 
 MONTHLY_TX_COUNTS_SQL = TABLES + """
@@ -58,6 +66,7 @@ WRITE_MONTHLY_COUNTS_TEXT_SQL = TABLES + """
 SELECT '"' || strftime(make_timestamp(time_s * 1000000), '%Y-%m') || '"' || chr(9) || CAST(count(*) AS VARCHAR) AS line
 FROM transactions GROUP BY strftime(make_timestamp(time_s * 1000000), '%Y-%m')
 """
+WRITE_MONTHLY_COUNTS_BARE_SQL = f"SELECT replace(line, '\"', '') AS line FROM ({WRITE_MONTHLY_COUNTS_TEXT_SQL})"
 
 
 # ---------------------------------------------------------------------------

@@ -145,23 +145,27 @@ def peel_steps(clean_outputs: DataFrame, clean_inputs: DataFrame, max_payment_sh
     ins = ops.inputs_per_tx(clean_inputs, clean_outputs).where(
         (F.col("inputs") == 1) & (F.col("resolved") == 1) & ~F.col("coinbase")
     )
-    uses = clean_outputs.groupBy("address").agg(F.count(F.lit(1)).alias("uses"))
+    # Addresses used once, with the transaction using them: the join key (txid, address) is never hot.
+    once = (
+        clean_outputs.groupBy("address")
+        .agg(F.count(F.lit(1)).alias("uses"), F.min("txid").alias("txid"))
+        .where(F.col("uses") == 1)
+        .select("txid", F.col("address").alias("big_address"))
+    )
     two = (
-        clean_outputs.where(F.col("amount_sat").isNotNull())
-        .groupBy("txid")
+        clean_outputs.groupBy("txid")
         .agg(
             F.count(F.lit(1)).alias("k"),
+            F.count("amount_sat").alias("known"),
             F.max(F.struct("amount_sat", "n", "address")).alias("big"),
             F.min(F.struct("amount_sat", "n", "address")).alias("small"),
         )
-        .where(F.col("k") == 2)
-    )
-    steps = two.join(ins.select("txid"), "txid").join(
-        uses.select(F.col("address").alias("big_address"), "uses"), F.col("big.address") == F.col("big_address")
+        .where((F.col("k") == 2) & (F.col("known") == 2))
+        .withColumn("big_address", F.col("big.address"))
     )
+    steps = two.join(ins.select("txid"), "txid").join(once, ["txid", "big_address"])
     return steps.where(
-        (F.col("uses") == 1)
-        & (F.col("small.amount_sat") <= max_payment_share * (F.col("small.amount_sat") + F.col("big.amount_sat")))
+        F.col("small.amount_sat") <= max_payment_share * (F.col("small.amount_sat") + F.col("big.amount_sat"))
     ).select(
         "txid",
         F.col("big.n").alias("remainder_n"),
@@ -180,7 +184,8 @@ def peel_chains(
     """Chains of peel steps, each spending the previous step's remainder.
 
     Returns (chain_id, steps, peeled_sat, first_txid, last_txid, first_time_s, last_time_s),
-    chain_id being the smallest txid of the chain.
+    chain_id being the smallest txid of the chain.  The first step spends no other step's remainder and the
+    last step's remainder is not passed on, whatever their times.
     """
     steps = peel_steps(clean_outputs, clean_inputs, max_payment_share).checkpoint()
     links = (
@@ -188,19 +193,29 @@ def peel_chains(
         .join(spendable(clean_inputs), OUTPOINT)
         .join(steps.select(F.col("txid").alias("next_txid")), F.col("txid") == F.col("next_txid"))
         .select(F.col("prev_txid").alias("a"), F.col("next_txid").alias("b"))
+        .checkpoint()
     )
     nodes = steps.select(F.col("txid").alias("node"))
     chains = connected_components(links, nodes)
-    timed = steps.join(chains.withColumnRenamed("node", "txid"), "txid").join(ops.tx_times(clean_transactions), "txid", "left")
+    passed_on = links.select(F.col("a").alias("txid"), F.lit(True).alias("has_next")).distinct()
+    received = links.select(F.col("b").alias("txid"), F.lit(True).alias("has_previous")).distinct()
+    timed = (
+        steps.join(chains.withColumnRenamed("node", "txid"), "txid")
+        .join(ops.tx_times(clean_transactions), "txid", "left")
+        .join(passed_on, "txid", "left")
+        .join(received, "txid", "left")
+    )
+    first = F.min(F.when(F.col("has_previous").isNull(), F.struct("txid", "time_s")))
+    last = F.max(F.when(F.col("has_next").isNull(), F.struct("txid", "time_s")))
     return (
         timed.groupBy(F.col("component").alias("chain_id"))
         .agg(
             F.count(F.lit(1)).alias("steps"),
             F.sum("payment_sat").alias("peeled_sat"),
-            F.min(F.struct("time_s", "txid")).getField("txid").alias("first_txid"),
-            F.max(F.struct("time_s", "txid")).getField("txid").alias("last_txid"),
-            F.min("time_s").alias("first_time_s"),
-            F.max("time_s").alias("last_time_s"),
+            first.getField("txid").alias("first_txid"),
+            last.getField("txid").alias("last_txid"),
+            first.getField("time_s").alias("first_time_s"),
+            last.getField("time_s").alias("last_time_s"),
         )
         .where(F.col("steps") >= min_steps)
     )
@@ -227,7 +242,8 @@ def change_outputs(clean_transactions: DataFrame, clean_outputs: DataFrame, clea
     first_tx = (
         clean_outputs.join(times, "txid")
         .groupBy("address")
-        .agg(F.min(F.struct("time_s", "txid")).getField("txid").alias("first_txid"))
+        .agg(F.min(F.struct("time_s", "txid")).getField("txid").alias("txid"))
+        .withColumn("fresh", F.lit(True))
     )
     counts = clean_outputs.groupBy("txid").agg(F.count(F.lit(1)).alias("k"))
     candidates = (
@@ -235,9 +251,9 @@ def change_outputs(clean_transactions: DataFrame, clean_outputs: DataFrame, clea
         .join(senders.select("txid").distinct(), "txid")
         .join(senders.select("txid", F.col("sender").alias("address"), F.lit(True).alias("own")),
               ["txid", "address"], "left")
-        .join(first_tx, "address", "left")
+        .join(first_tx, ["txid", "address"], "left")
         .withColumn("own", F.coalesce("own", F.lit(False)))
-        .withColumn("fresh", F.coalesce(F.col("first_txid") == F.col("txid"), F.lit(False)))
+        .withColumn("fresh", F.coalesce("fresh", F.lit(False)))
     )
     per_tx = candidates.groupBy("txid").agg(
         F.max(F.col("own").cast("int")).alias("any_own"),

@@ -13,7 +13,7 @@ from ledgerflow.plans.addresses import balances
 
 
 def clusters(clean_outputs: DataFrame, clean_inputs: DataFrame) -> DataFrame:
-    """(address, cluster_id, cluster_size) by common-input clustering.
+    """(address, cluster_id) by common-input clustering.
 
     Addresses spent together as inputs of one transaction are linked.  Each
     transaction links its senders to its smallest sender (a star, never all
@@ -24,17 +24,18 @@ def clusters(clean_outputs: DataFrame, clean_inputs: DataFrame) -> DataFrame:
     hub = senders.groupBy("txid").agg(F.min("sender").alias("hub"))
     edges = senders.join(hub, "txid").select(F.col("sender").alias("a"), F.col("hub").alias("b"))
     nodes = clean_outputs.where(F.col("address") != "").select(F.col("address").alias("node")).distinct()
-    labels = connected_components(edges, nodes)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "component").select(
-        F.col("node").alias("address"), F.col("component").alias("cluster_id"), "cluster_size"
+    return connected_components(edges, nodes).select(
+        F.col("node").alias("address"), F.col("component").alias("cluster_id")
     )
 
 
 def address_clusters(spark: SparkSession, root: str | Ledger) -> DataFrame:
-    """Common-input clustering: addresses co-spent in a transaction, transitively."""
+    """Common-input clustering: addresses co-spent in a transaction, transitively, with each cluster's size."""
     lg = Ledger.of(spark, root)
-    return clusters(lg.clean_outputs, lg.clean_inputs)
+    members = clusters(lg.clean_outputs, lg.clean_inputs).checkpoint()
+    # Written out, the sizes get a shuffle of their own, so a giant cluster's members can be split over tasks.
+    sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
+    return members.join(sizes, "cluster_id").select("address", "cluster_id", "cluster_size")
 
 
 def cluster_balances(spark: SparkSession, root: str | Ledger) -> DataFrame:
@@ -56,7 +57,7 @@ def cluster_balances(spark: SparkSession, root: str | Ledger) -> DataFrame:
 
 def _cluster_flow_parts(lg: Ledger) -> tuple[DataFrame, DataFrame]:
     """(txid, sender cluster) and (txid, recipient cluster, amount_sat) of every transaction."""
-    members = clusters(lg.clean_outputs, lg.clean_inputs).select("address", "cluster_id").checkpoint()
+    members = clusters(lg.clean_outputs, lg.clean_inputs).checkpoint()
     senders = (
         ops.tx_senders(lg.clean_inputs, lg.clean_outputs)
         .join(members.withColumnRenamed("address", "sender"), "sender")
