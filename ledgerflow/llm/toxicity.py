@@ -83,10 +83,12 @@ def fit_toxicity(
         return ToxicityModel(none, none, 0.0)
     y = np.array([r[1] for r in sample], np.float64)
     grams = [np.frombuffer(r[2], np.int32) for r in sample]
-    gram = np.concatenate(grams)
-    row = np.repeat(np.arange(len(y), dtype=np.int32), [len(g) for g in grams])
-    toxic = np.bincount(gram, weights=y[row], minlength=size)
-    other = np.bincount(gram, minlength=size) - toxic
+    del sample
+    # Counted text by text: only the n-grams that stay in the model are ever laid out in one array.
+    toxic, other = np.zeros(size), np.zeros(size)
+    for found, marked in zip(grams, y):
+        toxic[found] += marked
+        other[found] += 1 - marked
     n_toxic, n_other = y.sum(), len(y) - y.sum()
     ratio = np.log((toxic + smoothing) / (n_toxic + 2 * smoothing)) - np.log(
         (other + smoothing) / (n_other + 2 * smoothing)
@@ -95,8 +97,10 @@ def fit_toxicity(
     used = np.flatnonzero(ratio)
     place = np.zeros(size, np.int32)
     place[used] = np.arange(len(used))
-    kept = ratio[gram] != 0
-    gram, row = gram[kept], row[kept]
+    grams = [found[ratio[found] != 0] for found in grams]
+    row = np.repeat(np.arange(len(y)), [len(found) for found in grams])
+    gram = np.concatenate(grams)
+    del grams
     x = ratio[gram]
     x /= np.sqrt(np.maximum(1.0, np.bincount(row, weights=x**2, minlength=len(y))))[row]
     column = place[gram]
