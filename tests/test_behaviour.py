@@ -95,3 +95,16 @@ def test_change_rules(spark):
     tx, out, ins = _ledger(spark, outputs, inputs, times)
     got = {(r["txid"], r["n"]): r["rule"] for r in behaviour.change_outputs(tx, out, ins).collect()}
     assert got == {("s1", 0): None, ("s1", 1): "input_address", ("s2", 0): None, ("s2", 1): "fresh_address"}
+
+
+def test_peel_chain_within_one_block_starts_and_ends_by_its_links(spark):
+    order = ["c", "a", "d", "b"]  # neither txids nor times follow the order of the spends
+    outputs, inputs, value, previous = [("z", 1000, 0, "{start}")], [], 1000, ("z", 0)
+    for tx in order:
+        value -= 10
+        outputs += [(tx, 10, 0, "{shop}"), (tx, value, 1, f"{{fresh-{tx}}}")]
+        inputs.append((tx, *previous))
+        previous = (tx, 1)
+    tx, out, ins = _ledger(spark, outputs, inputs, {t: 1_400_000_000 for t in ["z", *order]})
+    chain = behaviour.peel_chains(tx, out, ins).collect()
+    assert [(r["steps"], r["peeled_sat"], r["first_txid"], r["last_txid"]) for r in chain] == [(4, 40, "c", "b")]
