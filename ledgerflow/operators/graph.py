@@ -12,40 +12,41 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.sinks import shared_dir as _shared_dir
 
+LEVELS_IN_UNION = 16
+
 
 def frontier_search(
     seed: DataFrame,
     step: Callable[[DataFrame], DataFrame],
     key: list[str],
-    max_hops: int,
+    max_hops: int | None = None,
 ) -> DataFrame:
     """Breadth-first reach from `seed`, recording the first hop at which each row is reached.
 
     `step(frontier)` returns the rows one hop beyond `frontier` (same columns
     as `seed`); rows already reached (by `key`) are removed.  The search stops
-    when a hop reaches nothing new or after hop `max_hops`.  Returns the
-    seed's columns plus `hop` (0 for the seed).
+    when a hop reaches nothing new, or after hop `max_hops` if that is given.
+    Returns the seed's columns plus `hop` (0 for the seed).
     """
-    levels = [seed.dropDuplicates(key).withColumn("hop", F.lit(0)).checkpoint()]
-    reached = levels[0].select(*key)
-    for hop in range(1, max_hops + 1):
-        found = step(levels[-1].drop("hop")).dropDuplicates(key)
-        new = found.join(reached, key, "left_anti").withColumn("hop", F.lit(hop)).checkpoint()
-        if new.isEmpty():
+    frontier = seed.dropDuplicates(key).withColumn("hop", F.lit(0)).checkpoint()
+    reached = frontier
+    for hop in count(1) if max_hops is None else range(1, max_hops + 1):
+        found = step(frontier.drop("hop")).dropDuplicates(key)
+        frontier = found.join(reached.select(*key), key, "left_anti").withColumn("hop", F.lit(hop)).checkpoint()
+        if frontier.isEmpty():
             break
-        levels.append(new)
-        # A union of checkpointed levels: its lineage stays one level deep.
-        reached = reached.unionByName(new.select(*key))
-    result = levels[0]
-    for level in levels[1:]:
-        result = result.unionByName(level)
-    return result.withColumn("hop", F.col("hop").cast("int"))
+        # A union of checkpointed levels, written as one from time to time so that long searches keep small plans.
+        reached = reached.unionByName(frontier)
+        if hop % LEVELS_IN_UNION == 0:
+            reached = reached.repartition(*key).checkpoint()
+    return reached.withColumn("hop", F.col("hop").cast("int"))
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -65,9 +65,12 @@ def two_hop_destinations(spark: SparkSession, root: str | Ledger, address: str |
     )
 
 
-def forward_reach(spark: SparkSession, root: str | Ledger, address: str | None = None, max_hops: int = 10) -> DataFrame:
+def forward_reach(
+    spark: SparkSession, root: str | Ledger, address: str | None = None, max_hops: int | None = None
+) -> DataFrame:
     """Every output reached by following `address`'s coins forward, with the first hop reaching it.
 
+    The coins are followed until nothing new is reached, or for `max_hops` hops if that is given.
     The spends and the outputs a hop needs are checkpointed once, so hops
     never re-derive the clean tables; a small frontier is broadcast at
     runtime by adaptive execution, and a large one is shuffled with them.
@@ -122,15 +125,15 @@ SELECT address, count(*) AS outputs, CAST(coalesce(sum(amount_sat), 0) AS BIGINT
 FROM h2 GROUP BY address
 """
 FORWARD_REACH_SQL = TABLES.replace("WITH\n", "WITH RECURSIVE\n", 1) + """
-, walk(txid, n, hop) AS (
+, walk(txid, n, hop) USING KEY (txid, n) AS (
   SELECT txid, n, 0 FROM clean_outputs WHERE address = (SELECT address FROM ransom)
   UNION
-  SELECT o.txid, o.n, w.hop + 1 FROM walk w
+  SELECT DISTINCT o.txid, o.n, w.hop + 1 FROM walk w
   JOIN clean_inputs i ON i.prev_txid = w.txid AND i.prev_n = w.n
   JOIN clean_outputs o ON o.txid = i.txid
-  WHERE w.hop < 10)
-SELECT o.txid, o.n, o.address, o.amount_sat, CAST(min(w.hop) AS INTEGER) AS hop
-FROM walk w JOIN clean_outputs o USING (txid, n) GROUP BY o.txid, o.n, o.address, o.amount_sat
+  ANTI JOIN recurring.walk r ON r.txid = o.txid AND r.n = o.n)
+SELECT o.txid, o.n, o.address, o.amount_sat, CAST(w.hop AS INTEGER) AS hop
+FROM walk w JOIN clean_outputs o USING (txid, n)
 """
 BACKWARD_SOURCES_SQL = TABLES.replace("WITH\n", "WITH RECURSIVE\n", 1) + """
 , walk(txid, n, hop) AS (

@@ -92,6 +92,21 @@ def test_unlimited_forward_reach_is_closed_under_spending(spark, root):
     assert beyond.join(reached, ["txid", "n"], "left_anti").count() == 0
 
 
+def test_forward_reach_follows_coins_to_their_end(spark):
+    """The chain of 20 spends is made up for this test."""
+    ledger = Ledger.from_frames(
+        spark,
+        raw_outputs=spark.createDataFrame(
+            [(f"t{i}", "1.0", "0", f"{{a{i}}}") for i in range(21)], "hash string, value string, n string, public_key string"
+        ),
+        raw_inputs=spark.createDataFrame(
+            [(f"t{i + 1}", f"t{i}", "0") for i in range(20)], "txid string, tx_hash string, vout string"
+        ),
+    )
+    hops = {r["txid"]: r["hop"] for r in reach.forward_reach(spark, ledger, "{a0}").collect()}
+    assert hops == {f"t{i}": i for i in range(21)}
+
+
 def test_results_do_not_depend_on_partitioning(spark, root):
     lg = Ledger(spark, root)
     shuffled = Ledger.from_frames(
