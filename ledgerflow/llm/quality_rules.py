@@ -3,8 +3,8 @@
 Natural prose compresses within a narrow band that depends on its length.
 Text far above the band repeats itself; text below it is close to random
 (encoded data, keys).  Ratios are taken over the whole document and over
-fixed chunks, so a long document that is half boilerplate loops is caught even when
-its overall ratio looks normal.
+fixed chunks, the shorter last one included, so a long document that is mostly
+boilerplate loops is caught even when its overall ratio looks normal.
 """
 
 from __future__ import annotations
@@ -27,10 +27,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SYMBOLS = b"#*$%&|<>"
 
 # (bytes from which the band holds, lowest ratio, highest ratio) of raw to compressed size.
-# Short texts hardly compress, so the upper limit rises with length and the lower one starts at 300.
-BANDS = ((0, 0.0, 2.5), (300, 1.1, 3.0), (1_000, 1.2, 3.5), (3_000, 1.3, 4.0), (10_000, 1.3, 4.5))
+# Short texts hardly compress, so both limits rise with length and the lower one starts at 300.
+# From 1,500 bytes the lower limits lie between random letters and digits, which reach 1.39 in long texts,
+# and Chinese, which compresses least of all prose; in shorter texts the two overlap and the prose is kept.
+BANDS = (
+    (0, 0.0, 2.5),
+    (300, 1.1, 3.0),
+    (1_000, 1.27, 3.5),
+    (1_250, 1.33, 3.5),
+    (1_500, 1.38, 3.5),
+    (2_000, 1.45, 3.5),
+    (3_000, 1.5, 4.0),
+    (10_000, 1.5, 4.5),
+)
 CHUNK_BYTES = 4_096
-# A document is rejected when more than this share of its chunks is outside its band.
+# A document is rejected when more than this share of its bytes is in chunks outside their bands.
 MAX_ODD_CHUNKS = 0.5
 REPEAT_WINDOW = 8
 
@@ -82,8 +93,8 @@ def measure(text: bytes, compress, bands=BANDS, chunk: int = CHUNK_BYTES) -> tup
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     ratio = len(text) / len(compress(text)) if text else 0.0
-    whole = [text[i : i + chunk] for i in range(0, len(text) - chunk + 1, chunk)]
-    odd = sum(not in_band(len(c), len(c) / len(compress(c)), bands) for c in whole)
+    chunks = [text[i : i + chunk] for i in range(0, len(text), chunk)]
+    odd = sum(len(c) for c in chunks if not in_band(len(c), len(c) / len(compress(c)), bands))
     return (
         len(words),
         code_points(b"".join(words)),
@@ -91,7 +102,7 @@ def measure(text: bytes, compress, bands=BANDS, chunk: int = CHUNK_BYTES) -> tup
         len(lines) - len(set(lines)),
         repeated_words(words),
         ratio,
-        odd / len(whole) if whole else 0.0,
+        odd / len(text) if text else 0.0,
     )
 
 

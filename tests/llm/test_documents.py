@@ -5,16 +5,19 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
 import re
+import string
 from collections import defaultdict
 
 import numpy as np
 import pytest
 import tiktoken
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import bpe, decontaminate, quality_classifier, quality_rules, simhash, substring_dedup, toxicity
@@ -178,6 +181,25 @@ def test_quality_rules(documents):
     assert not quality_rules.in_band(5_000, 1.0)
 
 
+def test_quality_rules_reject_encoded_data(spark):
+    """The encoded lines are random bytes made up for this test."""
+    rng = random.Random(8)
+    encoded = lambda size: base64.encodebytes(rng.randbytes(size)).decode()
+    sizes = (1_200, 1_700, 3_000, 6_000, 20_000)
+    keys = " ".join("".join(rng.choices(string.ascii_letters + string.digits, k=8)) for _ in range(600))
+    texts = [*map(encoded, sizes), keys]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    judged = quality_rules.judge_quality(docs).collect()
+    assert [(r.base_failed, r.kept) for r in judged] == [(len(t.split()) < 20, False) for t in texts]
+    assert sum(not r.base_failed for r in judged) >= 5
+
+
+def test_quality_rules_judge_the_last_partial_chunk():
+    compress = zstandard.ZstdCompressor(level=3).compress
+    text = (prose(3_000).encode()[:4_096] + b"again and again " * 250)[:8_000]
+    assert quality_rules.measure(text, compress)[-1] == pytest.approx(3_904 / 8_000)
+
+
 def test_classifiers_learn_and_score_unseen_texts(spark):
     rows = []
     for i in range(300):
