@@ -124,7 +124,8 @@ def block_conflicts(spark: SparkSession, root: str | Ledger) -> DataFrame:
         delivered_transactions(lg.parsed_lines).select("txid", "block_hash")
     ).where(F.col("block_hash").isNotNull() & (F.col("block_hash") != ""))
     conflicts = seen.groupBy("txid").agg(F.countDistinct("block_hash").alias("blocks")).where(F.col("blocks") >= 2)
-    current = merge_transactions(_start(lg.clean_transactions, "last_batch_id"), lg.parsed_lines)
+    start = lg.clean_transactions.withColumn("last_batch_id", F.lit(None).cast("bigint"))
+    current = merge_transactions(start, lg.parsed_lines)
     return conflicts.join(current.select("txid", F.col("block_hash").alias("current_block")), "txid").select(
         "txid", "blocks", "current_block"
     )
