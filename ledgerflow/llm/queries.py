@@ -21,6 +21,7 @@ from ledgerflow.llm import (
     toxicity,
     url_filter,
     warc,
+    word_bpe,
 )
 from ledgerflow.llm.labelled import held_out
 from ledgerflow.sources.sinks import output_dir
@@ -82,6 +83,21 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = No
     )
 
 
+def document_word_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document with the lower-casing word-end vocabulary, write the ids out again and digest both.
+
+    `tokenizer` is the folder of the vocabulary file; by default the one named by TOKENIZER_DIR.
+    """
+    vocabulary = word_bpe.Vocabulary(os.path.join(tokenizer or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = _table(spark, folder, "documents").select("doc_id", word_bpe.encode(vocabulary, F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(word_bpe.decode(vocabulary, F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, fitted without the held-out fold's labels."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
