@@ -21,6 +21,7 @@ from ledgerflow.llm import (
     toxicity,
     url_filter,
     warc,
+    whitening,
     word_bpe,
 )
 from ledgerflow.llm.labelled import held_out
@@ -127,3 +128,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed.cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the sixteen leading whitened components."""
+    found = whitening.whiten_embeddings(_table(spark, folder, "embeddings"), output_dir(spark, "distinct-embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
