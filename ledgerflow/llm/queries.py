@@ -17,6 +17,7 @@ from ledgerflow.llm import (
     quality_classifier,
     quality_rules,
     simhash,
+    source_audit,
     substring_dedup,
     toxicity,
     url_filter,
@@ -134,3 +135,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding on the sixteen leading whitened components."""
     found = whitening.whiten_embeddings(_table(spark, folder, "embeddings"), output_dir(spark, "distinct-embeddings"))
     return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_audit.audit_sources(_table(spark, folder, "documents"), output_dir(spark, "source-terms"))
