@@ -27,17 +27,23 @@ def frontier_search(
     step: Callable[[DataFrame], DataFrame],
     key: list[str],
     max_hops: int | None = None,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Breadth-first reach from `seed`, recording the first hop at which each row is reached.
 
     `step(frontier)` returns the rows one hop beyond `frontier` (same columns
     as `seed`); rows already reached (by `key`) are removed.  The search stops
-    when a hop reaches nothing new, or after hop `max_hops` if that is given.
+    when a hop reaches nothing new, after hop `max_hops` if that is given, or
+    once every row of `wanted` (columns `key`) is reached.
     Returns the seed's columns plus `hop` (0 for the seed).
     """
     frontier = seed.dropDuplicates(key).withColumn("hop", F.lit(0)).checkpoint()
     reached = frontier
     for hop in count(1) if max_hops is None else range(1, max_hops + 1):
+        if wanted is not None:
+            wanted = wanted.join(frontier.select(*key), key, "left_anti").checkpoint()
+            if wanted.isEmpty():
+                break
         found = step(frontier.drop("hop")).dropDuplicates(key)
         frontier = found.join(reached.select(*key), key, "left_anti").withColumn("hop", F.lit(hop)).checkpoint()
         if frontier.isEmpty():

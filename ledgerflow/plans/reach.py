@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.graph import frontier_search
+from ledgerflow.operators.links import StoredLinks
 from ledgerflow.operators.trace import OUTPOINT, outpoint_side, payments_to, spendable
 from ledgerflow.plans.sql_prelude import TABLES
 
@@ -22,6 +23,11 @@ def _ransom(lg: Ledger, address: str | None) -> str | None:
     return address if address is not None else lg.ransom_address()
 
 
+def _coin(txid: str, n: str) -> Column:
+    """One value that names an output, to look it up by a single column."""
+    return F.concat_ws(":", txid, n).alias("coin")
+
+
 def next_hop(clean_outputs: DataFrame, clean_inputs: DataFrame, frontier: DataFrame) -> DataFrame:
     """Clean outputs of the transactions that spend any output of `frontier`."""
     spenders = (
@@ -71,39 +77,36 @@ def forward_reach(
     """Every output reached by following `address`'s coins forward, with the first hop reaching it.
 
     The coins are followed until nothing new is reached, or for `max_hops` hops if that is given.
-    The spends and the outputs a hop needs are checkpointed once, so hops
-    never re-derive the clean tables; a small frontier is broadcast at
-    runtime by adaptive execution, and a large one is shuffled with them.
+    Spends and outputs are stored by what a hop looks them up by, so no hop
+    shuffles them, and one with a small frontier reads only the parts that can hold it.
     """
     lg = Ledger.of(spark, root)
-    spends = spendable(lg.clean_inputs).select("txid", *OUTPOINT).checkpoint()
     outputs = lg.clean_outputs.select(*_OUTPUT_COLS).checkpoint()
+    spends = spendable(lg.clean_inputs).select(_coin("prev_txid", "prev_idx"), F.col("txid").alias("spender"))
+    with StoredLinks(spends, "coin") as spenders, StoredLinks(outputs, "txid") as created:
 
-    def step(frontier: DataFrame) -> DataFrame:
-        keyed = frontier.select(F.col("txid").alias("prev_txid"), F.col("n").alias("prev_idx"))
-        spenders = spends.join(keyed, OUTPOINT).select("txid").distinct()
-        return outputs.join(spenders, "txid").select(*_OUTPUT_COLS)
+        def step(frontier: DataFrame) -> DataFrame:
+            next_txs = spenders.follow(frontier.select(_coin("txid", "n"))).select(F.col("spender").alias("txid"))
+            return created.follow(next_txs.distinct().checkpoint()).select(*_OUTPUT_COLS)
 
-    seed = payments_to(outputs, _ransom(lg, address))
-    return frontier_search(seed, step, ["txid", "n"], max_hops)
+        return frontier_search(payments_to(outputs, _ransom(lg, address)), step, ["txid", "n"], max_hops)
 
 
 def backward_sources(spark: SparkSession, root: str | Ledger, address: str | None = None, max_hops: int = 10) -> DataFrame:
     """Every output reached by following the funding of `address`'s receipts backward, hop by hop.
 
-    As in forward_reach, the inputs and outputs a hop needs are checkpointed once.
+    As in forward_reach, the links that a hop follows are stored once.
     """
     lg = Ledger.of(spark, root)
-    funding = spendable(lg.clean_inputs).select("txid", *OUTPOINT).checkpoint()
-    outputs = outpoint_side(lg.clean_outputs, "txid", "n", "address", "amount_sat").checkpoint()
+    outputs = lg.clean_outputs.select(*_OUTPUT_COLS).checkpoint()
+    spent = spendable(lg.clean_inputs).select("txid", _coin("prev_txid", "prev_idx"))
+    with StoredLinks(spent, "txid") as funding, StoredLinks(outputs.withColumn("coin", _coin("txid", "n")), "coin") as coins:
 
-    def step(frontier: DataFrame) -> DataFrame:
-        creators = frontier.select("txid").distinct()
-        spent = funding.join(creators, "txid").select(*OUTPOINT).distinct()
-        return outputs.join(spent, OUTPOINT).select(*_OUTPUT_COLS)
+        def step(frontier: DataFrame) -> DataFrame:
+            creators = frontier.select("txid").distinct().checkpoint()
+            return coins.follow(funding.follow(creators).select("coin").distinct().checkpoint()).select(*_OUTPUT_COLS)
 
-    seed = payments_to(lg.clean_outputs, _donation(lg, address)).select(*_OUTPUT_COLS)
-    return frontier_search(seed, step, ["txid", "n"], max_hops)
+        return frontier_search(payments_to(outputs, _donation(lg, address)), step, ["txid", "n"], max_hops)
 
 
 # DuckDB statements of what the jobs above return, used by the tests.
