@@ -56,7 +56,7 @@ MERGES = {
 }
 
 
-def _write_merge(
+def write_merge(
     spark: SparkSession, lg: Ledger, parsed: DataFrame, name: str, target: str, previous: str | None
 ) -> DataFrame:
     """Write `<target>/table` and `<target>/applied_batches`, continuing from the merge saved in `previous`."""
@@ -79,12 +79,12 @@ def write_merges(
 ) -> None:
     """All three merges, each in a folder of `target` named for its table."""
     for name in MERGES:
-        _write_merge(spark, lg, parsed, name, f"{target}/{name}", f"{previous}/{name}" if previous else None)
+        write_merge(spark, lg, parsed, name, f"{target}/{name}", f"{previous}/{name}" if previous else None)
 
 
 def _upsert(spark, root, name, path, previous) -> DataFrame:
     lg = Ledger.of(spark, root)
-    return _write_merge(spark, lg, lg.parsed_lines, name, path or output_dir(spark, f"{name}_merged"), previous)
+    return write_merge(spark, lg, lg.parsed_lines, name, path or output_dir(spark, f"{name}_merged"), previous)
 
 
 def upsert_transactions_from_batches(
