@@ -12,10 +12,12 @@ from ledgerflow.plans import (
     activity,
     addresses,
     behaviour,
+    cash_out,
     ingest,
     network,
     quality,
     reach,
+    refresh,
     trace,
     transactions,
     upserts,
@@ -23,8 +25,8 @@ from ledgerflow.plans import (
 )
 from ledgerflow.streaming import queries as streams
 
-_MODULES = [activity, addresses, behaviour, ingest, network, quality, reach, trace, transactions, upserts, watchlist,
-            streams]
+_MODULES = [activity, addresses, behaviour, cash_out, ingest, network, quality, reach, refresh, trace, transactions,
+            upserts, watchlist, streams]
 
 
 def _public_jobs() -> dict:

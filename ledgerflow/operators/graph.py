@@ -204,6 +204,8 @@ def pagerank(
             )
             if moved < tol:
                 break
+        else:
+            raise RuntimeError(f"ranks still move by {moved:.3g} after {done} iterations; raise max_iter or tol")
         total = x.agg(F.sum("rank")).first()[0]
         return x.select("node", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
     finally:

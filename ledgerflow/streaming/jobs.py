@@ -115,6 +115,54 @@ def watchlist_alerts(
     return first_deliveries(hits.select(*columns, "line_id"), ["txid", "n"], columns, work)
 
 
+def _first_delivery_stream(spark: SparkSession, work: str, columns: str) -> DataFrame:
+    """What first_deliveries has written under `work`, as a stream of its own."""
+    return spark.readStream.schema(columns).option("recursiveFileLookup", "true").parquet(f"{work}/data")
+
+
+def watchlist_spends(
+    spark: SparkSession,
+    landing: str,
+    watchlist_path: str,
+    exported: DataFrame,
+    work: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """One alert per delivered spend of an output held by a watched address, whichever of the two arrives first.
+
+    `exported` has the clean outputs known from the start.  First deliveries of
+    spends and of outputs to watched addresses are found first.  A stream join
+    then meets them by outpoint: its state keeps every spend whose output may
+    still come, and every such output that may still be spent.  Alerts are
+    appended through the file sink's log, so replays and restarts add none.
+    """
+    entries = watchlist_entries(read_table(spark, watchlist_path, "watchlist")).select("address", "category")
+    watched = bounded_broadcast(entries)
+    parsed = parsed_stream(spark, landing, max_files_per_trigger)
+    spent = parsed.where((F.col("source") == "vin") & F.col("prev_n").isNotNull())
+    spend = ["txid", "prev_txid", "prev_n"]
+    first_deliveries(spent.select(*spend, "batch_id", "line_id"), spend, [*spend, "batch_id"], f"{work}/spends")
+    paid = vout_rows(parsed).select("txid", "n", "address", "amount_sat", "batch_id", "line_id")
+    payload = ["txid", "n", "address", "amount_sat", "batch_id"]
+    delivered = first_deliveries(paid, ["txid", "n"], payload, f"{work}/outputs", lambda new: new.join(watched, "address"))
+
+    point = [F.col("txid").alias("prev_txid"), F.col("n").cast("long").alias("prev_n")]
+    held = ["address", "category", "amount_sat"]
+    # An exported output stays as it was exported, also when it is delivered again.
+    again = exported.join(bounded_broadcast(delivered.select("txid", "n")), ["txid", "n"], "left_semi").select(*point).checkpoint()
+    spends = _first_delivery_stream(spark, f"{work}/spends", "txid string, prev_txid string, prev_n long, batch_id long")
+    outputs = _first_delivery_stream(
+        spark, f"{work}/outputs", "txid string, n int, address string, amount_sat long, batch_id long, category string"
+    )
+    outputs = outputs.select(*point, *held, F.col("batch_id").alias("paid_batch"))
+    new = spends.join(outputs.join(bounded_broadcast(again), ["prev_txid", "prev_n"], "left_anti"), ["prev_txid", "prev_n"])
+    known = spends.join(exported.join(watched, "address").select(*point, *held), ["prev_txid", "prev_n"])
+    alerts = new.select(*spend, *held, F.greatest("batch_id", "paid_batch").alias("batch_id")).unionByName(
+        known.select(*spend, *held, "batch_id")
+    )
+    return _sink_parquet(alerts, f"{work}/alerts")
+
+
 def latest_deliveries(rows: DataFrame, keys: list[str], payload: list[str], work: str) -> DataFrame:
     """The latest delivery (greatest batch_id, then line_id) of every key across the stream.
 

@@ -43,6 +43,14 @@ def stream_watchlist_alerts(spark: SparkSession, root: str | Ledger, work: str |
     )
 
 
+def stream_watchlist_spends(spark: SparkSession, root: str | Ledger, work: str | None = None) -> DataFrame:
+    """One alert per delivered spend of coins held by a watched address."""
+    return jobs.watchlist_spends(
+        spark, _lines(root), f"{_folder(root)}/watchlist.parquet", Ledger.of(spark, root).clean_outputs,
+        work or output_dir(spark, "stream_spends"),
+    )
+
+
 def stream_running_address_totals(spark: SparkSession, root: str | Ledger, work: str | None = None) -> DataFrame:
     """Received totals per address over the latest delivery of each outpoint."""
     return jobs.running_address_totals(spark, _lines(root), work or output_dir(spark, "stream_address_totals"))
@@ -88,6 +96,18 @@ FROM parsed_lines p JOIN watched w ON w.address = p.address
 WHERE p.source = 'vout' AND p.n IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY p.txid, p.n ORDER BY p.batch_id, p.line_id) = 1
 """
+STREAM_WATCHLIST_SPENDS_SQL = TABLES + """
+, spends AS (
+  SELECT txid, prev_txid, prev_n, min(batch_id) AS batch_id FROM parsed_lines
+  WHERE source = 'vin' AND prev_n IS NOT NULL GROUP BY ALL),
+delivered AS (
+  SELECT txid, n, address, amount_sat, batch_id FROM parsed_lines p WHERE source = 'vout' AND n IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM clean_outputs c WHERE c.txid = p.txid AND c.n = p.n)
+  QUALIFY row_number() OVER (PARTITION BY txid, n ORDER BY batch_id, line_id) = 1),
+held AS (SELECT * FROM delivered UNION ALL SELECT txid, n, address, amount_sat, 0 FROM clean_outputs)
+SELECT s.txid, s.prev_txid, s.prev_n, h.address, w.category, h.amount_sat, greatest(s.batch_id, h.batch_id) AS batch_id
+FROM spends s JOIN held h ON h.txid = s.prev_txid AND h.n = s.prev_n JOIN watched w ON w.address = h.address
+"""
 STREAM_RUNNING_ADDRESS_TOTALS_SQL = TABLES + """
 SELECT address, count(*) AS outputs, CAST(coalesce(sum(amount_sat), 0) AS BIGINT) AS total_sat FROM (
   SELECT * FROM parsed_lines WHERE source = 'vout' AND n IS NOT NULL

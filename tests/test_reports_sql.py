@@ -83,6 +83,7 @@ CASES = {
     "block_conflicts": (upserts.block_conflicts, upserts.BLOCK_CONFLICTS_SQL),
     "stream_dedup_lines": (streams.stream_dedup_lines, streams.STREAM_DEDUP_LINES_SQL),
     "stream_watchlist_alerts": (streams.stream_watchlist_alerts, streams.STREAM_WATCHLIST_ALERTS_SQL),
+    "stream_watchlist_spends": (streams.stream_watchlist_spends, streams.STREAM_WATCHLIST_SPENDS_SQL),
     "stream_running_address_totals": (streams.stream_running_address_totals, streams.STREAM_RUNNING_ADDRESS_TOTALS_SQL),
     "stream_monthly_counts": (streams.stream_monthly_counts, streams.STREAM_MONTHLY_COUNTS_SQL),
     "stream_hourly_tx_counts": (streams.stream_hourly_tx_counts, streams.STREAM_HOURLY_TX_COUNTS_SQL),

@@ -41,6 +41,12 @@ CASES = {
         lambda s, land, work: jobs.watchlist_alerts(s, land, f"{table_dir(SOURCE)}/watchlist.parquet", work, 1),
         queries.STREAM_WATCHLIST_ALERTS_SQL,
     ),
+    "spends": (
+        lambda s, land, work: jobs.watchlist_spends(
+            s, land, f"{table_dir(SOURCE)}/watchlist.parquet", Ledger(s, table_dir(SOURCE)).clean_outputs, work, 1
+        ),
+        queries.STREAM_WATCHLIST_SPENDS_SQL,
+    ),
     "totals": (lambda s, land, work: jobs.running_address_totals(s, land, work, 1),
                queries.STREAM_RUNNING_ADDRESS_TOTALS_SQL),
     "monthly": (lambda s, land, work: jobs.monthly_counts_stream(s, land, work, 1), queries.STREAM_MONTHLY_COUNTS_SQL),
