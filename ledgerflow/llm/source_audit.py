@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType
 
 from ledgerflow.llm.text import release_memory
 from ledgerflow.operators.watch import bounded_broadcast
+from ledgerflow.sources.sinks import output_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -67,9 +68,11 @@ def write_counts(terms: DataFrame, lang: str, path: str, min_documents: int = MI
     split = terms.select("source", F.split("terms", " ").alias("terms"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=2**31 - 1)
     model = vectorizer.fit(split)
-    vocabulary = model.vocabulary
-    named = spark.createDataFrame(pa.table({"i": np.arange(len(vocabulary)), "term": pa.array(vocabulary, pa.string())}))
-    named.withColumn("lang", F.lit(lang)).write.mode("append").parquet(f"{path}/vocabulary")
+    # Saved and read back, the vocabulary needs no second copy in the driver's Python process.
+    saved = output_dir(spark, "vocabulary")
+    model.save(saved)
+    named = spark.read.parquet(f"{saved}/data").select(F.posexplode("vocabulary").alias("i", "term"))
+    named.select(F.col("i").cast("long"), "term", F.lit(lang).alias("lang")).write.mode("append").parquet(f"{path}/vocabulary")
     sums = model.transform(split).select("source", "vector").mapInArrow(_source_sums, "source string, i long, count long")
     summed = sums.groupBy("source", "i").agg(F.sum("count").alias("count"))
     summed.withColumn("lang", F.lit(lang)).write.mode("append").parquet(f"{path}/counts")
