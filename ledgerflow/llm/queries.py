@@ -111,7 +111,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words removed from every document as repeated passages, and a digest of those kept."""
     kept = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
-    words = F.regexp_replace(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), "^ | $", "")
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
 
