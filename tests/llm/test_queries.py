@@ -8,9 +8,9 @@ from ledgerflow.llm import queries
 
 
 def test_kept_words_keep_a_last_word_that_looks_like_a_line_end(spark, scratch):
-    texts = [" one  two \x85", "\u2028", "three\n  ", None]
+    texts = [" one  two \x85", "\u2028", "three\n\u2029 ", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows.write.parquet(f"{scratch}/documents.parquet")
     got = {r.doc_id: r.kept_sha256 for r in queries.documents_without_repeats(spark, scratch).collect()}
-    words = ["one two \x85", "\u2028", "three  ", ""]
+    words = ["one two \x85", "\u2028", "three \u2029", ""]
     assert got == {i: hashlib.sha256(w.encode()).hexdigest() for i, w in enumerate(words)}
