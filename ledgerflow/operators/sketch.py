@@ -1,65 +1,30 @@
-"""One-pass heavy hitters with mergeable Misra-Gries summaries (Agarwal et al., 2012).
-
-Each partition streams its rows through a summary of at most k counters:
-counts are added per Arrow batch, and whenever more than k values are held,
-the (k+1)-th largest count is subtracted from all and non-positive counters
-dropped.  Each counter then undercounts by at most rows/(k+1).  Only the
-summaries (at most k rows per partition) are shuffled; summed across
-partitions they undercount any value by at most N/(k+1) for N rows.
-"""
+"""Heavy hitters in one pass, from Spark's mergeable frequent-items sketches."""
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The summary function runs in Python workers; ship it by value so executors
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _summaries(column: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = counts.add(batch[column].value_counts(dropna=True), fill_value=0)
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        out = pd.DataFrame({"value": counts.index.astype(object), "count": counts.values.astype("int64")})
-        out["partition_rows"] = 0
-        total = pd.DataFrame({"value": [None], "count": [0], "partition_rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True).astype({"count": "int64", "partition_rows": "int64"})
-
-    return summarise
-
 
 def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
     """Values of `column` making up at least `support` of the rows, with approximate counts.
 
     Every value with count >= support x N is returned, none below
-    (support - error) x N, and each estimate undercounts by at most error x N.
+    (support - error) x N, and each estimate overcounts by at most error x N.
     NULL values are not counted as candidates.  Returns (value, approx_count, rows).
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    k = math.ceil(1.0 / error)
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _summaries(column, k), "value string, count long, partition_rows long"
+    # A sketch that tracks m items is off by at most 3.5 / m of the rows.
+    tracked = math.ceil(4 / error)
+    most = math.ceil(1 / (support - error))
+    found = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.expr(f"approx_top_k(cast(`{column}` as string), {most}, {tracked})").alias("top"),
     )
-    # The merged summaries hold at most k rows per partition; checkpoint them once
-    # and read the row total as a scalar.
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("c"), F.sum("partition_rows").alias("r")).checkpoint()
-    rows = merged.where(F.col("value").isNull()).agg(F.sum("r")).first()[0] or 0
-    return merged.where(F.col("value").isNotNull() & (F.col("c") >= (support - error) * rows)).select(
-        "value", F.col("c").cast("double").alias("approx_count"), F.lit(rows).cast("bigint").alias("rows")
+    each = found.select("rows", F.explode("top").alias("t")).select(
+        F.col("t.item").alias("value"), F.col("t.count").cast("double").alias("approx_count"), "rows"
     )
+    return each.where(F.col("value").isNotNull() & (F.col("approx_count") >= support * F.col("rows")))

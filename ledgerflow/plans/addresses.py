@@ -157,7 +157,7 @@ def balance_history_monthly(spark: SparkSession, root: str | Ledger) -> DataFram
 def approx_top_receivers(spark: SparkSession, root: str | Ledger, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Addresses receiving at least `support` of all clean outputs, found in one pass with bounded memory.
 
-    Counts come from mergeable Misra-Gries summaries and undercount by at most
+    Counts come from mergeable frequent-items sketches and overcount by at most
     `error` of the clean output count.
     """
     hits = heavy_hitters(Ledger.of(spark, root).clean_outputs, "address", support, error)
