@@ -32,8 +32,11 @@ def word_list(text: str = "text") -> Column:
 def test_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Distinct windows of the items' words: words, items (sorted ids) and window, a number made from the words.
 
-    An item of fewer than `size` words is one window; one without words has none.
+    An item of fewer than `size` words is one window; one without words has none.  A window has at most 64
+    words, because its met places are kept as the bits of one number.
     """
+    if not 1 <= size <= 64:
+        raise ValueError(f"a window has 1 to 64 words, not {size}")
     words = items.select("item_id", word_list().alias("all")).where(F.size("all") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - size + 1, F.lit(1)))
     each = words.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("all", i, size))).alias("words"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
-from ledgerflow.llm import queries
+import pytest
+
+from ledgerflow.llm import decontaminate, queries
 
 
 def test_kept_words_keep_a_last_word_that_looks_like_a_line_end(spark, scratch):
@@ -14,3 +16,9 @@ def test_kept_words_keep_a_last_word_that_looks_like_a_line_end(spark, scratch):
     got = {r.doc_id: r.kept_sha256 for r in queries.documents_without_repeats(spark, scratch).collect()}
     words = ["one two \x85", "\u2028", "three \u2029", ""]
     assert got == {i: hashlib.sha256(w.encode()).hexdigest() for i, w in enumerate(words)}
+
+
+def test_windows_too_long_to_match_are_refused(spark):
+    items = spark.createDataFrame([(1, "word " * 80)], "item_id long, text string")
+    with pytest.raises(ValueError, match="64 words"):
+        decontaminate.test_windows(items, 70)
