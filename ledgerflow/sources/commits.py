@@ -1,7 +1,8 @@
 """A durable log of finished steps: one empty file per step in a folder on shared storage.
 
-Creating a file is atomic on every file system Spark writes to, so a step is
-either in the log or not, wherever a job was stopped.
+A step is either in the log or not, wherever a job was stopped.  That needs a
+store on which creating a file that must not exist yet is atomic: HDFS and
+POSIX file systems are.  Object stores often aren't; keep the log elsewhere there.
 """
 
 from __future__ import annotations
