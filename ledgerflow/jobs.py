@@ -14,6 +14,7 @@ from ledgerflow.plans import (
     behaviour,
     cash_out,
     ingest,
+    movement,
     network,
     quality,
     reach,
@@ -25,8 +26,8 @@ from ledgerflow.plans import (
 )
 from ledgerflow.streaming import queries as streams
 
-_MODULES = [activity, addresses, behaviour, cash_out, ingest, network, quality, reach, refresh, trace, transactions,
-            upserts, watchlist, streams]
+_MODULES = [activity, addresses, behaviour, cash_out, ingest, movement, network, quality, reach, refresh, trace,
+            transactions, upserts, watchlist, streams]
 
 
 def _public_jobs() -> dict:

@@ -30,6 +30,14 @@ def spent_outpoints(clean_inputs: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def spent_at(clean_inputs: DataFrame, times: DataFrame) -> DataFrame:
+    """(txid, n, spent, spent_s): every outpoint that an input names, spent = true, and its earliest known spending time."""
+    spends = spendable(clean_inputs).join(times, "txid", "left")
+    return spends.groupBy(F.col("prev_txid").alias("txid"), F.col("prev_idx").alias("n")).agg(
+        F.lit(True).alias("spent"), F.min("time_s").alias("spent_s")
+    )
+
+
 def with_spent_flag(clean_outputs: DataFrame, clean_inputs: DataFrame) -> DataFrame:
     """Clean outputs with `spent`: whether some clean input resolves to the output."""
     flags = spent_outpoints(clean_inputs).withColumn("spent", F.lit(True))

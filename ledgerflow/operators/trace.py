@@ -11,7 +11,7 @@ and outputs are then only scanned; a larger one is joined by shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import INT_MAX, INT_MIN
@@ -178,3 +178,45 @@ def onward_credits(outputs: DataFrame, inputs: DataFrame, address: str | None) -
     spends = _traced(spending_inputs(pays, inputs).groupBy("spent_by").agg(F.sum("pay_sat").alias("credit")))
     dest = spends.join(outputs.select(F.col("txid").alias("spent_by"), "address"), "spent_by")
     return dest.groupBy("address").agg(F.sum("credit").alias("total_sat"))
+
+
+def coins_in_order(clean_outputs: DataFrame, clean_inputs: DataFrame, address: str | None) -> DataFrame:
+    """(txid, address, value_sat): what each recipient got of `address`'s coins in every transaction spending them.
+
+    A transaction's spent outputs lie end to end, ordered by outpoint, and so do
+    its own outputs, ordered by index; a satoshi goes to the output at its place.
+    Each output's end looks up how many of `address`'s coins lie before it, in
+    one ordered pass over both lines, and gets what its predecessor didn't.
+    Amounts that are NULL or not positive take no room.  A transaction fits in
+    one block of the chain, so its rows fit in one task.
+    """
+    known = clean_outputs.where("amount_sat > 0")
+    own = _traced(payments_to(known, address).select(F.col("txid").alias("prev_txid"), F.col("n").alias("prev_idx")))
+    txs = _traced(spendable(clean_inputs).join(own, OUTPOINT, "left_semi").select("txid").distinct())
+    spent = _traced(spendable(clean_inputs).join(txs, "txid", "left_semi").select("txid", *OUTPOINT))
+    coins = outpoint_side(known, "address", "amount_sat").join(spent, OUTPOINT)
+    line = Window.partitionBy("txid").orderBy(*OUTPOINT).rowsBetween(Window.unboundedPreceding, 0)
+    own_sat = F.when(F.col("address") == F.lit(address).cast("string"), F.col("amount_sat")).otherwise(0)
+    stop, own_stop = F.sum("amount_sat").over(line), F.sum(own_sat).over(line)
+    coins = coins.select(
+        "txid",
+        (stop - F.col("amount_sat")).alias("place"),
+        F.struct(stop.alias("stop"), own_stop.alias("own_stop"), (own_sat > 0).alias("own")).alias("coin"),
+        F.lit(None).cast("string").alias("address"),
+    )
+    places = known.join(txs, "txid", "left_semi").select(
+        "txid",
+        F.sum("amount_sat").over(
+            Window.partitionBy("txid").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+        ).alias("place"),
+        F.lit(None).cast(coins.schema["coin"].dataType).alias("coin"),
+        "address",
+    )
+    both = Window.partitionBy("txid").orderBy("place", F.col("coin").isNull())
+    so_far = both.rowsBetween(Window.unboundedPreceding, 0)
+    at = coins.unionByName(places).withColumn("at", F.last("coin", ignorenulls=True).over(so_far))
+    # Of the coin that an output ends in, the part behind that end isn't counted yet.
+    behind = F.when(F.col("at.own"), F.greatest(F.col("at.stop") - F.col("place"), F.lit(0))).otherwise(0)
+    before = at.where("coin is null").select("txid", "address", "place", (F.col("at.own_stop") - behind).alias("before"))
+    got = F.col("before") - F.lag("before", 1, 0).over(Window.partitionBy("txid").orderBy("place"))
+    return before.withColumn("got", got).where("got > 0").groupBy("txid", "address").agg(F.sum("got").alias("value_sat"))
