@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.text import utf8
 
 
-def labelled_features(documents: DataFrame, labels: DataFrame, label: str, rows: int, features) -> list:
-    """(doc_id, label, features of the text) of at most about `rows` labelled documents.
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """(doc_id, text as bytes, label) of at most about `rows` labelled documents.
 
     The sample is the labelled rows of smallest hashed doc_id, so it is the same on
     every run.  Rows with a null id or label teach nothing and are left out.
-    Only the sampled documents' features reach the driver.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
-    found = documents.select("doc_id", utf8().alias("text")).join(F.broadcast(sample), "doc_id")
+    return documents.select("doc_id", utf8().alias("text")).join(F.broadcast(sample), "doc_id")
+
+
+def labelled_features(documents: DataFrame, labels: DataFrame, label: str, rows: int, features) -> list:
+    """(doc_id, label, features of the text) of the sampled documents; only these features reach the driver."""
+    found = labelled_texts(documents, labels, label, rows)
     return sorted(found.select("doc_id", "label", features(F.col("text"))).collect(), key=lambda r: (r[0], r[1]))
 
 

@@ -33,7 +33,11 @@ def code_points(data: bytes) -> int:
 
 def byte_grams(data: bytes, size: int, bits: int) -> np.ndarray:
     """Hashes, below 2**bits, of every run of `size` bytes, repeats kept."""
-    a = np.frombuffer(data, np.uint8).astype(np.uint32)
+    return gram_hashes(np.frombuffer(data, np.uint8).astype(np.uint32), size, bits)
+
+
+def gram_hashes(a: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """Hashes, below 2**bits, of every run of `size` numbers (bytes or code points, as uint32), repeats kept."""
     count = len(a) - size + 1
     if count <= 0:
         return np.zeros(0, np.uint32)
