@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.keys import hashed_key
 from ledgerflow.llm.text import release_memory, utf8
 from ledgerflow.operators.graph import connected_components
 
@@ -32,6 +33,9 @@ SEED = 42
 # Hashes whose bits are counted at a time.
 COUNTED = 1 << 15
 
+# Fingerprints that only rows without a doc_id have stand for themselves by numbers from here on, above every doc_id.
+NO_IDS = 1 << 62
+
 # The Golay code: word length, covering radius and generator polynomial x^11+x^9+x^7+x^6+x^5+x+1.
 LENGTH, RADIUS, GENERATOR = 23, 3, 0b101011100011
 
@@ -131,11 +135,14 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_bits
     component_id is the smallest doc_id reachable over links between fingerprints
     that differ in at most `max_bits` bits; equal fingerprints, those of empty and null
     texts included, are linked.  Documents are compared through their distinct
-    fingerprints, so copies never meet pairwise.  Other columns are ignored.
+    fingerprints, so copies never meet pairwise.  Rows without a doc_id link others like any row; component_id is null where
+    nothing reachable has a doc_id.  Other columns are ignored.
     """
     # Written out, so that the texts are read once and later joins can split a common fingerprint.
     prints = documents.select("doc_id", fingerprints(shingle=shingle).alias("fingerprint")).checkpoint()
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    classes = prints.groupBy("fingerprint").agg(
+        F.coalesce(F.min("doc_id"), hashed_key("fingerprint", start=NO_IDS)).alias("first_id")
+    ).checkpoint()
     links = linked_fingerprints(classes.select("fingerprint"), max_bits)
     ids = (
         links.join(classes.toDF("a", "u"), "a").join(classes.toDF("b", "v"), "b").select(F.col("u").alias("a"), F.col("v").alias("b"))
@@ -147,5 +154,7 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_bits
         .checkpoint()
     )
     return prints.join(labels, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.when(F.col("component_id") < NO_IDS, F.col("component_id")).alias("component_id"),
     )

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerflow.llm.keys import keyed_rows
 from ledgerflow.llm.text import blocks, release_memory, utf8
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -289,17 +290,17 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     A word goes when a window of 20 words covers it whose word sequence also starts
     earlier: in a document of smaller doc_id, or before it in the same one.  Windows are judged on the
-    texts as given.  A null text counts as empty and becomes so; rows that share a doc_id
-    count as one document and lose the same places.  A null doc_id comes last.
+    texts as given.  A null text counts as empty and becomes so.  Rows whose doc_id is null or
+    shared come after all others, in an order of their own; those with equal texts too count as one document.
     Existing columns n_words and n_removed are replaced.
     """
+    # The given columns travel in a struct, where their names can't clash with these.
+    rows = keyed_rows(documents).withColumnRenamed("key", "doc_id")
     stretches = (
-        repeated_stretches(documents)
+        repeated_stretches(rows.select("doc_id", "row.text"))
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     )
-    # The given columns travel in a struct, where their names can't clash with these.
-    rows = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.struct("*").alias("row"))
     joined = rows.join(stretches, "doc_id", "left").select("row", _cut(utf8("row.text"), F.col("starts"), F.col("stops")).alias("cut"))
     kept = [c for c in documents.columns if c not in ("n_words", "n_removed")]
     return joined.select(
