@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import bpe, decontaminate, quality_classifier, simhash, substring_dedup
+from ledgerflow.llm.keys import OWN_KEYS, keyed_rows
 from ledgerflow.operators.watch import bounded_broadcast
 from ledgerflow.sources.sinks import output_dir
 
@@ -25,25 +26,38 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest doc_id of each near-duplicate group."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document of smallest doc_id of each near-duplicate group.
+
+    Rows whose doc_id is null or shared are told apart by their texts and come after others; of equal rows one stays.
+    """
+    rows = keyed_rows(docs)
+    found = simhash.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct().checkpoint()
+    kept = rows.join(first, "key", "left_semi")
+    if not first.where(F.col("key") >= OWN_KEYS).isEmpty():
+        once = kept.where(F.col("key") >= OWN_KEYS).dropDuplicates(["key"])
+        kept = kept.where(F.col("key") < OWN_KEYS).unionByName(once)
+    return kept.select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
-    cut = substring_dedup.remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    given = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    cut = substring_dedup.remove_repeated_passages(given).where("n_removed = 0 or n_removed < n_words")
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*[F.col(f"`{c}`") for c in docs.columns])
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item, whether or not they have a doc_id of their own."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontaminate.find_contamination(docs, items, output_dir(spark, "postings"))
-    leaked = found.where("n_hit > 0").select("doc_id").distinct().checkpoint()
-    return docs.join(bounded_broadcast(leaked), "doc_id", "left_anti")
+    rows = keyed_rows(docs)
+    given = rows.select(F.col("key").alias("doc_id"), "row.text")
+    found = decontaminate.find_contamination(given, items, output_dir(spark, "postings"))
+    leaked = found.where("n_hit > 0").select(F.col("doc_id").alias("key")).distinct().checkpoint()
+    return rows.join(bounded_broadcast(leaked), "key", "left_anti").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
