@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
-from ledgerflow.operators.links import StoredLinks
+from ledgerflow.operators.numbers import numbered, stored, with_number
 from ledgerflow.operators.trace import coins_in_order
 from ledgerflow.plans.sql_prelude import TABLES
 
@@ -87,49 +87,55 @@ def output_lifetime_survival(spark: SparkSession, root: str | Ledger) -> DataFra
 def round_trip_payments(spark: SparkSession, root: str | Ledger, max_spends: int = 6) -> DataFrame:
     """Outputs whose coins may return to their address within `max_spends` transactions, by way of others.
 
-    Trails are followed from both ends.  Backward from every payment, one row
-    per address and transaction tells from where the address can still be paid
-    within a number of spends; forward trails are kept only where that holds,
-    so the later half of the search follows nothing that can't return.  Returns
+    Outputs of one address that one transaction spends share their trails, so a
+    trail is kept once per address and first transaction.  It is three numbers;
+    the ids they stand for are joined at the end.  Trails are followed from both
+    ends: for the last third of the spends, one row per address and transaction
+    tells from where the address can still be paid, and only trails that can
+    return are followed there.  Returns
     (txid, n, return_txid, address, amount_sat, spends, returned_sat).
     """
     if max_spends < 2:
         raise ValueError("a round trip takes at least 2 spends")
     lg = Ledger.of(spark, root)
-    edges = ops.spend_edges(lg.clean_outputs, lg.clean_inputs).checkpoint()
-    owned = edges.where("address <> ''")
-    paid = (
-        lg.clean_outputs.join(owned.select("address").distinct(), "address", "left_semi")
-        .groupBy("address", "txid")
+    edges = stored(ops.spend_edges(lg.clean_outputs, lg.clean_inputs))
+    # Trails only visit transactions that spend something.
+    txs = numbered(edges, "spent_by")
+    paid = stored(
+        with_number(lg.clean_outputs.where("address <> ''"), txs, "txid", "at")
+        .groupBy("address", "at")
         .agg(F.coalesce(F.sum("amount_sat"), F.lit(0)).alias("returned_sat"))
-        .checkpoint()
     )
-    moves = edges.select("txid", F.col("address").alias("via"), "spent_by").distinct()
-    with StoredLinks(moves, "txid") as onward, StoredLinks(moves, "spent_by") as funding:
-        # payable[k]: where `address` is paid now or at most k spends later.
-        payable = [paid.select("address", "txid")]
-        for _ in range(max_spends // 2):
-            later = payable[-1].withColumnRenamed("txid", "spent_by")
-            earlier = funding.table.join(later, "spent_by").where("via <> address").select("address", "txid")
-            payable.append(earlier.unionByName(payable[-1]).distinct().checkpoint())
-        start = ["start_txid", "n", "address", "amount_sat"]
-        trails = owned.select(F.col("txid").alias("start_txid"), "n", "address", "amount_sat", F.col("spent_by").alias("txid"))
-        returns = None
-        for spends in range(2, max_spends + 1):
-            trails = onward.table.join(trails, "txid").where("via <> address").select(*start, F.col("spent_by").alias("txid")).distinct()
-            if max_spends - spends < len(payable):
-                trails = trails.join(payable[max_spends - spends], ["address", "txid"], "left_semi")
-            trails = trails.checkpoint()
-            reached = trails.withColumn("spends", F.lit(spends))
-            returns = reached if returns is None else returns.unionByName(reached)
-    return (
-        returns.join(paid, ["address", "txid"])
-        .groupBy("start_txid", "n", "txid", "address", "amount_sat", "returned_sat")
+    owners = numbered(paid.join(edges, "address", "left_semi"), "address")
+    coded = stored(with_number(with_number(edges, txs, "spent_by", "start"), owners, "address", "owner", "left").drop("spent_by"))
+    paid = stored(with_number(paid, owners, "address", "owner").select("owner", "at", "returned_sat"))
+    # An address that can't get coins back needs no number: it differs from all that can.
+    moves = with_number(coded, txs, "txid", "at").select("at", F.coalesce("owner", F.lit(-1)).alias("via"), F.col("start").alias("next"))
+    moves = stored(moves.distinct())
+    # payable[k]: where `owner` is paid now or at most k spends later.
+    payable = [paid.select("owner", "at")]
+    for _ in range(max_spends // 3):
+        later = payable[-1].withColumnRenamed("at", "next")
+        earlier = moves.join(later, "next").where("via <> owner").select("owner", "at")
+        payable.append(stored(earlier.unionByName(payable[-1]).distinct()))
+    trails = coded.where("owner is not null").select("owner", "start", F.col("start").alias("at")).distinct()
+    returns = None
+    for spends in range(2, max_spends + 1):
+        trails = moves.join(trails, "at").where("via <> owner").select("owner", "start", F.col("next").alias("at"))
+        if max_spends - spends < len(payable):
+            trails = trails.join(payable[max_spends - spends], ["owner", "at"], "left_semi")
+        trails = stored(trails.distinct())
+        reached = trails.withColumn("spends", F.lit(spends))
+        returns = reached if returns is None else returns.unionByName(reached)
+    # An output that several transactions spend may return by each of them.
+    trips = (
+        returns.join(paid, ["owner", "at"])
+        .join(coded, ["owner", "start"])
+        .groupBy("txid", "n", "at", "address", "amount_sat", "returned_sat")
         .agg(F.min("spends").alias("spends"))
-        .select(
-            F.col("start_txid").alias("txid"), "n", F.col("txid").alias("return_txid"), "address", "amount_sat", "spends", "returned_sat"
-        )
     )
+    ends = txs.select(F.col("id").alias("at"), F.col("value").alias("return_txid"))
+    return trips.join(ends, "at").select("txid", "n", "return_txid", "address", "amount_sat", "spends", "returned_sat")
 
 
 # DuckDB statements of what the jobs above return, used by the tests.

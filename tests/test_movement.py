@@ -5,11 +5,15 @@ All transactions and addresses of the small ledgers are made up for these tests.
 
 from __future__ import annotations
 
+import hashlib
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.ledger import Ledger
 from ledgerflow.plans import addresses, movement
+from ledgerflow.sources.sinks import shared_dir
 from tests.compare import assert_same_rows
 from tests.conftest import table_dir
 
@@ -87,3 +91,22 @@ def test_round_trips_pass_through_others(spark):
     assert trips == {("s", 0, "t3", 3, 2), ("s", 0, "t4", 4, 1)}
     assert {r.return_txid for r in movement.round_trip_payments(spark, small, 3).collect()} == {"t3"}
     assert movement.round_trip_payments(spark, small, 2).count() == 0
+
+
+def test_outputs_spent_together_share_their_trails(spark):
+    """Thousands of outputs that one transaction spends must not be carried through every further spend."""
+    ids = [hashlib.sha256(str(n).encode()).hexdigest() for n in range(5_000)]
+    outputs = [(i, 0, "{me}", 1) for i in ids] + [(f"t{k}", 0, "{x}", 1) for k in range(1, 6)] + [("t6", 0, "{me}", 1)]
+    inputs = [("t1", i, 0) for i in ids] + [(f"t{k + 1}", f"t{k}", 0) for k in range(1, 6)]
+    small = ledger(spark, outputs, inputs)
+    shared = pathlib.Path(shared_dir(spark).removeprefix("file:"))
+
+    def written() -> int:
+        return sum(f.stat().st_size for f in shared.rglob("*") if f.is_file())
+
+    sizes = [written()]
+    for spends in (2, 6):
+        trips = movement.round_trip_payments(spark, small, spends)
+        sizes.append(written())
+    assert sizes[2] - sizes[1] < 1.2 * (sizes[1] - sizes[0])
+    assert [tuple(r) for r in trips.groupBy("return_txid", "spends").count().collect()] == [("t6", 6, 5_000)]
