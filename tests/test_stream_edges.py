@@ -38,6 +38,16 @@ def test_sessions_split_only_after_more_than_six_hours(spark, scratch):
     assert [(r[1], r[2]) for r in got] == [(3, 100_000_000), (2, 100_000_000)]
 
 
+def test_a_late_delivery_joins_the_sessions_around_it(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    for i, hours in enumerate([(0, 10), (5,)]):
+        rows = [(h, 100 + h, T0 + h * HOUR, "vout", f"t{h},0.5,0,{{late}}") for h in hours]
+        spark.createDataFrame(rows, schema.EXPORT_LINES).coalesce(1).write.mode("append").parquet(landing)
+        found = jobs.address_sessions(spark, landing, work).collect()
+        assert len(found) == 2 - i
+    assert (found[0].session_end - found[0].session_start, found[0].outputs, found[0].total_sat) == (10 * HOUR, 3, 150_000_000)
+
+
 def _hour(seconds: int) -> dt.datetime:
     return dt.datetime.fromtimestamp(seconds - seconds % 3600, dt.timezone.utc)
 
