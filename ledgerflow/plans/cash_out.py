@@ -9,6 +9,7 @@ from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.graph import frontier_search
 from ledgerflow.operators.links import StoredLinks
+from ledgerflow.operators.numbers import numbered, stored, with_number
 from ledgerflow.operators.trace import payments_to
 from ledgerflow.operators.watch import bounded_broadcast
 from ledgerflow.plans.sql_prelude import TABLES
@@ -75,23 +76,30 @@ def tainted_shares(
     doubles can tell apart), and raises if it isn't after `max_rounds`.
     """
     spent = ops.resolved_inputs(inputs, _known_value(outputs))
-    total = spent.groupBy("txid").agg(F.sum("amount_sat").alias("total"))
     own = F.col("address").eqNullSafe(F.lit(address).cast("string"))
-    parts = spent.join(total, "txid").groupBy("txid", F.when(~own, F.col("prev_txid")).alias("source")).agg(
-        (F.sum("amount_sat") / F.max("total")).alias("part")
-    ).checkpoint()
-    base = parts.where("source is null").select("txid", F.col("part").alias("share")).checkpoint()
+    sums = stored(spent.groupBy("txid", F.when(~own, F.col("prev_txid")).alias("source")).agg(F.sum("amount_sat").alias("sat")))
+    # The rounds move numbers; coins that come from a transaction without known inputs carry no share and are left out.
+    txs = numbered(sums, "txid")
+    coded = stored(with_number(with_number(sums, txs, "txid", "at"), txs, "source", "from", "left").select(
+        "at", "from", F.col("source").isNull().alias("own"), "sat"
+    ))
+    total = coded.groupBy("at").agg(F.sum("sat").alias("total"))
+    parts = coded.join(total, "at").select(F.col("at").alias("txid"), F.col("from").alias("source"), "own", (F.col("sat") / F.col("total")).alias("part"))
+    base = stored(parts.where("own").select("txid", F.col("part").alias("share")))
+    passed_on = parts.where("source is not null").select("txid", "source", "part")
     created = _known_value(outputs).groupBy("txid").agg(F.sum("amount_sat").cast("double").alias("created"))
+    created = with_number(created, txs, "txid", "at").select(F.col("at").alias("txid"), "created")
+    names = txs.select(F.col("id").alias("at"), F.col("value").alias("txid"))
     share = base
     before, rounds = None, 0
-    with StoredLinks(parts.where("source is not null"), "source") as links, StoredLinks(created, "txid") as values:
+    with StoredLinks(passed_on, "source") as links, StoredLinks(created, "txid") as values:
         while True:
             last = share
             for _ in range(block):
                 passed = links.table.join(share.withColumnRenamed("txid", "source"), "source")
                 flows = passed.select("txid", (F.col("part") * F.col("share")).alias("share")).unionByName(base)
                 share = flows.groupBy("txid").agg(F.sum("share").alias("share"))
-            share = share.checkpoint()
+            share = stored(share)
             rounds += block
             change = share.join(last.withColumnRenamed("share", "was"), "txid", "left").join(values.table, "txid")
             moved, held = change.agg(
@@ -99,9 +107,9 @@ def tainted_shares(
                 F.coalesce(F.sum(F.col("share") * F.col("created")), F.lit(0.0)),
             ).first()
             if moved <= 1e-13 * held:
-                return share
+                return share.withColumnRenamed("txid", "at").join(names, "at").select("txid", "share")
             if before is not None and moved < before and moved * moved / (before - moved) < error_sat:
-                return share
+                return share.withColumnRenamed("txid", "at").join(names, "at").select("txid", "share")
             if rounds >= max_rounds:
                 raise RuntimeError(f"after {rounds} rounds {moved:.3g} satoshis still move; raise max_rounds or error_sat")
             before = moved

@@ -115,6 +115,21 @@ def test_loops_give_the_smallest_shares(spark, looped):
         cash_out.tainted_shares(ledger.clean_outputs, ledger.clean_inputs, "{bad}", error_sat=0, block=1, max_rounds=1)
 
 
+def test_rounds_move_no_text(spark, looped, monkeypatch):
+    """Shares pass along the same links many times: links that hold ids would move them all in every round."""
+    kinds = set()
+
+    class Watched(StoredLinks):
+        def __init__(self, links, key):
+            kinds.update(kind for _, kind in links.dtypes)
+            super().__init__(links, key)
+
+    monkeypatch.setattr(cash_out, "StoredLinks", Watched)
+    outputs, inputs, ledger = looped
+    assert_holdings(cash_out.tainted_holdings(spark, ledger, "{bad}"), holdings(outputs, inputs, "{bad}"))
+    assert kinds == {"bigint", "double"}
+
+
 def test_shortest_way_through_loops(spark, looped):
     outputs, inputs, ledger = looped
     exits = {t for t, _, a, _ in outputs if a == "{ex}"}
