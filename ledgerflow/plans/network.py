@@ -9,23 +9,36 @@ from ledgerflow.functions import utc_month
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.graph import connected_components, pagerank
+from ledgerflow.operators.numbers import numbered, stored, with_number
 from ledgerflow.plans.addresses import balances
 
 
 def clusters(clean_outputs: DataFrame, clean_inputs: DataFrame) -> DataFrame:
-    """(address, cluster_id) by common-input clustering.
+    """(address, cluster_id) by common-input clustering."""
+    return _sender_clusters(clean_outputs, stored(ops.tx_senders(clean_inputs, clean_outputs)))
+
+
+def _sender_clusters(clean_outputs: DataFrame, tx_senders: DataFrame) -> DataFrame:
+    """(address, cluster_id) from the saved senders of each transaction.
 
     Addresses spent together as inputs of one transaction are linked.  Each
     transaction links its senders to its smallest sender (a star, never all
-    pairs), which gives the same components.  The empty address is not an
-    address and links nothing.
+    pairs), which gives the same components.  They are found on numbers and then
+    named after their smallest address.  The empty address is not an address and
+    links nothing.
     """
-    senders = ops.tx_senders(clean_inputs, clean_outputs).where(F.col("sender") != "")
+    senders = tx_senders.where(F.col("sender") != "")
     hub = senders.groupBy("txid").agg(F.min("sender").alias("hub"))
-    edges = senders.join(hub, "txid").select(F.col("sender").alias("a"), F.col("hub").alias("b"))
-    nodes = clean_outputs.where(F.col("address") != "").select(F.col("address").alias("node")).distinct()
-    return connected_components(edges, nodes).select(
-        F.col("node").alias("address"), F.col("component").alias("cluster_id")
+    edges = stored(senders.join(hub, "txid").where("sender <> hub").select("sender", "hub").distinct())
+    linked = numbered(edges.select("sender").unionByName(edges.select(F.col("hub").alias("sender"))), "sender")
+    coded = with_number(with_number(edges, linked, "sender", "a"), linked, "hub", "b").select("a", "b")
+    found = connected_components(coded, linked.select(F.col("id").alias("node")))
+    members = stored(found.join(linked, found["node"] == linked["id"]).select(F.col("value").alias("address"), "component"))
+    # Written out, the names get a shuffle of their own, so a giant cluster's members can be split over tasks.
+    names = stored(members.groupBy("component").agg(F.min("address").alias("cluster_id")))
+    everyone = clean_outputs.where("address <> ''").select("address").distinct()
+    return everyone.join(members.join(names, "component"), "address", "left").select(
+        "address", F.coalesce("cluster_id", "address").alias("cluster_id")
     )
 
 
@@ -57,10 +70,11 @@ def cluster_balances(spark: SparkSession, root: str | Ledger) -> DataFrame:
 
 def _cluster_flow_parts(lg: Ledger) -> tuple[DataFrame, DataFrame]:
     """(txid, sender cluster) and (txid, recipient cluster, amount_sat) of every transaction."""
-    members = clusters(lg.clean_outputs, lg.clean_inputs).checkpoint()
+    # Resolving the inputs is most of the work: the clusters and the flows share it.
+    tx_senders = stored(ops.tx_senders(lg.clean_inputs, lg.clean_outputs))
+    members = stored(_sender_clusters(lg.clean_outputs, tx_senders))
     senders = (
-        ops.tx_senders(lg.clean_inputs, lg.clean_outputs)
-        .join(members.withColumnRenamed("address", "sender"), "sender")
+        tx_senders.join(members.withColumnRenamed("address", "sender"), "sender")
         .select("txid", F.col("cluster_id").alias("sender"))
         .distinct()
     )
