@@ -178,7 +178,7 @@ def test_monthly_cluster_flows_match_brute_force(spark, folder):
     assert got == expected
 
 
-@pytest.mark.parametrize("job", [network.cluster_pair_flows_monthly], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [network.cluster_pair_flows, network.cluster_pair_flows_monthly], ids=lambda j: j.__name__)
 def test_flows_share_the_senders_that_the_clusters_used(spark, job):
     """Resolving every input is most of the work, so the flows must not read the inputs once more."""
     files = job(spark, table_dir("sf0.001")).inputFiles()
