@@ -96,25 +96,8 @@ def address_pair_flows(spark: SparkSession, root: str | Ledger) -> DataFrame:
 
 def address_counterparties(spark: SparkSession, root: str | Ledger) -> DataFrame:
     """Per address: distinct addresses that funded transactions paying it, and that it paid onward."""
-    lg = Ledger.of(spark, root)
-    pairs = (
-        ops.tx_senders(lg.clean_inputs, lg.clean_outputs)
-        .join(ops.tx_recipients(lg.clean_outputs).select("txid", "recipient"), "txid")
-        .select("sender", "recipient")
-        .distinct()
-    )
-    senders = pairs.groupBy(F.col("recipient").alias("address")).agg(F.count(F.lit(1)).alias("senders"))
-    recipients = pairs.groupBy(F.col("sender").alias("address")).agg(F.count(F.lit(1)).alias("recipients"))
-    everyone = lg.clean_outputs.select("address").distinct()
-    return (
-        everyone.join(senders, "address", "left")
-        .join(recipients, "address", "left")
-        .select(
-            "address",
-            F.coalesce("senders", F.lit(0).cast("bigint")).alias("senders"),
-            F.coalesce("recipients", F.lit(0).cast("bigint")).alias("recipients"),
-        )
-    )
+    lg = Ledger.of(spark, root).packed
+    return ops.counterparties(lg.clean_inputs, lg.clean_outputs)
 
 
 def balance_history_monthly(spark: SparkSession, root: str | Ledger) -> DataFrame:
