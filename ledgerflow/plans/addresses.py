@@ -180,19 +180,13 @@ def address_balance_as_of(spark: SparkSession, root: str | Ledger, as_of: int |
     `as_of`, and as spent when some transaction at most `as_of` spends it.
     NULL amounts are skipped; events without a time are left out.
     """
-    lg = Ledger.of(spark, root)
+    lg = Ledger.of(spark, root).packed
     at = as_of if as_of is not None else _latest_time(lg)
     times = ops.tx_times(lg.clean_transactions)
-    received = lg.clean_outputs.join(times, "txid").where(F.col("time_s") <= F.lit(at))
-    spends = (
-        ops.spend_edges(received.drop("time_s"), lg.clean_inputs)
-        .join(times.select(F.col("txid").alias("spent_by"), F.col("time_s").alias("spent_s")), "spent_by")
-        .where(F.col("spent_s") <= F.lit(at))
-        .select("txid", "n")
-        .distinct()
-        .withColumn("spent", F.lit(True))
-    )
-    flagged = received.join(spends, ["txid", "n"], "left")
+    # Spends are dated before they meet the outputs, which then move once more only, to their own transaction's time.
+    by_then = times.where(F.col("time_s") <= F.lit(at))
+    spent = ops.spent_outpoints(lg.clean_inputs.join(by_then, "txid"))
+    flagged = ops.flagged(lg.clean_outputs, spent).join(by_then, "txid")
     zero = F.lit(0).cast("bigint")
     return flagged.groupBy("address").agg(
         F.coalesce(F.sum("amount_sat"), zero).alias("received_sat"),

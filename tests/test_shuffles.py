@@ -15,8 +15,8 @@ def _shuffles(df) -> int:
 
 
 @pytest.mark.parametrize(
-    ("job", "most"), [(addresses.address_counterparties, 9)],
-    ids=["address_counterparties"],
+    ("job", "most"), [(addresses.address_counterparties, 9), (addresses.address_balance_as_of, 8)],
+    ids=["address_counterparties", "address_balance_as_of"],
 )
 def test_jobs_shuffle_no_more_than_they_need(spark, job, most):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
