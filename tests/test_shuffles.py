@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerflow.ledger import Ledger
 from ledgerflow.operators.numbers import packed_id
-from ledgerflow.plans import addresses
+from ledgerflow.plans import addresses, behaviour
 from tests.conftest import table_dir
 
 
@@ -14,9 +15,14 @@ def _shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def _features(spark, root):
+    lg = Ledger(spark, root)
+    return behaviour.address_features(lg.clean_transactions, lg.clean_outputs, lg.clean_inputs)
+
+
 @pytest.mark.parametrize(
-    ("job", "most"), [(addresses.address_counterparties, 9), (addresses.address_balance_as_of, 8)],
-    ids=["address_counterparties", "address_balance_as_of"],
+    ("job", "most"), [(addresses.address_counterparties, 9), (addresses.address_balance_as_of, 8), (_features, 17)],
+    ids=["address_counterparties", "address_balance_as_of", "address_features"],
 )
 def test_jobs_shuffle_no_more_than_they_need(spark, job, most):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
