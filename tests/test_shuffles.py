@@ -38,3 +38,16 @@ def test_packed_ids_differ_where_ids_do(spark):
     rows = spark.createDataFrame([(i,) for i in ids], "txid string").select("txid", packed_id("txid").alias("packed")).collect()
     assert len({bytes(r["packed"]) for r in rows}) == len(ids)
     assert {r["txid"]: bytes(r["packed"]) for r in rows}[digits] == bytes.fromhex(digits)
+
+
+def test_the_classifier_matches_transactions_by_packed_ids(spark, monkeypatch):
+    seen = []
+
+    def features(txs, outputs, inputs):
+        seen.extend(df.schema["txid"].dataType.typeName() for df in (txs, outputs, inputs))
+        raise InterruptedError
+
+    monkeypatch.setattr(behaviour, "address_features", features)
+    with pytest.raises(InterruptedError):
+        behaviour.address_category_classifier(spark, table_dir("sf0.001"))
+    assert seen == ["binary"] * 3
