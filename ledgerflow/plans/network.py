@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import utc_month
@@ -14,32 +14,37 @@ from ledgerflow.plans.addresses import balances
 
 
 def clusters(clean_outputs: DataFrame, clean_inputs: DataFrame) -> DataFrame:
-    """(address, cluster_id) by common-input clustering."""
-    return _sender_clusters(clean_outputs, stored(ops.tx_senders(clean_inputs, clean_outputs)))
+    """(address, cluster_id) by common-input clustering; the empty address is not an address and has none."""
+    linked = _linked_addresses(_hubs(clean_outputs, clean_inputs))
+    everyone = clean_outputs.where("address <> ''").select("address").distinct()
+    return everyone.join(linked, "address", "left").select("address", F.coalesce("cluster_id", "address").alias("cluster_id"))
+
+
+def _hubs(clean_outputs: DataFrame, clean_inputs: DataFrame) -> DataFrame:
+    """(txid, sender, hub): the senders of each transaction, saved, with the smallest of them that is an address.
+
+    A transaction fits in one block of the chain, so its senders fit in one task.
+    """
+    hub = F.min(F.when(F.col("sender") != "", F.col("sender"))).over(Window.partitionBy("txid"))
+    return stored(ops.tx_senders(clean_inputs, clean_outputs).withColumn("hub", hub))
 
 
-def _sender_clusters(clean_outputs: DataFrame, tx_senders: DataFrame) -> DataFrame:
-    """(address, cluster_id) from the saved senders of each transaction.
+def _linked_addresses(hubs: DataFrame) -> DataFrame:
+    """(address, cluster_id) of the addresses that were spent together with others; any other is a cluster of its own.
 
     Addresses spent together as inputs of one transaction are linked.  Each
     transaction links its senders to its smallest sender (a star, never all
     pairs), which gives the same components.  They are found on numbers and then
-    named after their smallest address.  The empty address is not an address and
-    links nothing.
+    named after their smallest address.  The empty address links nothing.
     """
-    senders = tx_senders.where(F.col("sender") != "")
-    hub = senders.groupBy("txid").agg(F.min("sender").alias("hub"))
-    edges = stored(senders.join(hub, "txid").where("sender <> hub").select("sender", "hub").distinct())
+    edges = stored(hubs.where("sender <> '' and sender <> hub").select("sender", "hub").distinct())
     linked = numbered(edges.select("sender").unionByName(edges.select(F.col("hub").alias("sender"))), "sender")
     coded = with_number(with_number(edges, linked, "sender", "a"), linked, "hub", "b").select("a", "b")
     found = connected_components(coded, linked.select(F.col("id").alias("node")))
     members = stored(found.join(linked, found["node"] == linked["id"]).select(F.col("value").alias("address"), "component"))
     # Written out, the names get a shuffle of their own, so a giant cluster's members can be split over tasks.
     names = stored(members.groupBy("component").agg(F.min("address").alias("cluster_id")))
-    everyone = clean_outputs.where("address <> ''").select("address").distinct()
-    return everyone.join(members.join(names, "component"), "address", "left").select(
-        "address", F.coalesce("cluster_id", "address").alias("cluster_id")
-    )
+    return members.join(names, "component").select("address", "cluster_id")
 
 
 def address_clusters(spark: SparkSession, root: str | Ledger) -> DataFrame:
@@ -68,19 +73,22 @@ def cluster_balances(spark: SparkSession, root: str | Ledger) -> DataFrame:
     )
 
 
+def _in_clusters(rows: DataFrame, linked: DataFrame, name: str) -> DataFrame:
+    """`rows` with `name`, the cluster of their address."""
+    return rows.join(linked, "address", "left").withColumn(name, F.coalesce("cluster_id", "address"))
+
+
 def _cluster_flow_parts(lg: Ledger) -> tuple[DataFrame, DataFrame]:
     """(txid, sender cluster) and (txid, recipient cluster, amount_sat) of every transaction."""
     # Resolving the inputs is most of the work: the clusters and the flows share it.
-    tx_senders = stored(ops.tx_senders(lg.clean_inputs, lg.clean_outputs))
-    members = stored(_sender_clusters(lg.clean_outputs, tx_senders))
-    senders = (
-        tx_senders.join(members.withColumnRenamed("address", "sender"), "sender")
-        .select("txid", F.col("cluster_id").alias("sender"))
-        .distinct()
-    )
+    hubs = _hubs(lg.clean_outputs, lg.clean_inputs)
+    linked = stored(_linked_addresses(hubs))
+    # All senders of a transaction are in one cluster, its hub's.
+    senders = hubs.where("hub is not null").select("txid", F.col("hub").alias("address")).distinct()
+    senders = _in_clusters(senders, linked, "sender").select("txid", "sender")
     recipients = (
-        lg.clean_outputs.join(members, "address")
-        .groupBy("txid", F.col("cluster_id").alias("recipient"))
+        _in_clusters(lg.clean_outputs.where("address <> ''"), linked, "recipient")
+        .groupBy("txid", "recipient")
         .agg(F.sum("amount_sat").alias("amount_sat"))
     )
     return senders, recipients
@@ -94,7 +102,7 @@ def cluster_pair_flows(spark: SparkSession, root: str | Ledger) -> DataFrame:
     sum of the transaction's clean outputs to its addresses (NULL skipped).
     Rows are (from_cluster, to_cluster, tx_count, total_sat).
     """
-    senders, recipients = _cluster_flow_parts(Ledger.of(spark, root))
+    senders, recipients = _cluster_flow_parts(Ledger.of(spark, root).packed)
     return ops.pair_flows(senders, recipients).select(
         F.col("sender").alias("from_cluster"), F.col("recipient").alias("to_cluster"), "tx_count", "total_sat"
     )
@@ -105,7 +113,7 @@ def cluster_pair_flows_monthly(spark: SparkSession, root: str | Ledger) -> DataF
 
     Rows are (month, from_cluster, to_cluster, tx_count, total_sat).
     """
-    lg = Ledger.of(spark, root)
+    lg = Ledger.of(spark, root).packed
     senders, recipients = _cluster_flow_parts(lg)
     months = ops.tx_times(lg.clean_transactions).select("txid", utc_month("time_s").alias("month"))
     return (

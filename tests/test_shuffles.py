@@ -6,7 +6,7 @@ import pytest
 
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.numbers import packed_id
-from ledgerflow.plans import addresses, behaviour
+from ledgerflow.plans import addresses, behaviour, network
 from tests.conftest import table_dir
 
 
@@ -51,3 +51,8 @@ def test_the_classifier_matches_transactions_by_packed_ids(spark, monkeypatch):
     with pytest.raises(InterruptedError):
         behaviour.address_category_classifier(spark, table_dir("sf0.001"))
     assert seen == ["binary"] * 3
+
+
+@pytest.mark.parametrize("job", [network.cluster_pair_flows, network.cluster_pair_flows_monthly], ids=lambda j: j.__name__)
+def test_cluster_flows_match_transactions_by_packed_ids(spark, job):
+    assert "unhex(" in job(spark, table_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
