@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow.ledger import Ledger
-from ledgerflow.operators.numbers import packed_id
+from ledgerflow.operators.numbers import packed_id, unpacked_id
 from ledgerflow.plans import addresses, behaviour, network
 from tests.conftest import table_dir
 
@@ -21,8 +21,9 @@ def _features(spark, root):
 
 
 @pytest.mark.parametrize(
-    ("job", "most"), [(addresses.address_counterparties, 9), (addresses.address_balance_as_of, 8), (_features, 17)],
-    ids=["address_counterparties", "address_balance_as_of", "address_features"],
+    ("job", "most"), [(addresses.address_counterparties, 9), (addresses.address_balance_as_of, 8), (_features, 17),
+                      (behaviour.change_output_detection, 10)],
+    ids=["address_counterparties", "address_balance_as_of", "address_features", "change_output_detection"],
 )
 def test_jobs_shuffle_no_more_than_they_need(spark, job, most):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -35,11 +36,18 @@ def test_jobs_shuffle_no_more_than_they_need(spark, job, most):
 def test_packed_ids_differ_where_ids_do(spark):
     digits = "0123456789abcdef" * 4
     ids = ["", "ab", digits, digits.upper(), digits[:-1], digits + "\n", digits + "00", "0123456789abcdef" * 2, "é" * 16, "." * 33]
-    rows = spark.createDataFrame([(i,) for i in ids], "txid string").select("txid", packed_id("txid").alias("packed")).collect()
+    rows = spark.createDataFrame([(i,) for i in ids], "txid string").select("txid", packed_id("txid").alias("packed"))
+    assert [r[0] for r in rows.select(unpacked_id("packed")).collect()] == ids
+    rows = rows.collect()
     assert len({bytes(r["packed"]) for r in rows}) == len(ids)
     assert {r["txid"]: bytes(r["packed"]) for r in rows}[digits] == bytes.fromhex(digits)
 
 
+@pytest.mark.parametrize("job", [network.cluster_pair_flows, network.cluster_pair_flows_monthly], ids=lambda j: j.__name__)
+def test_cluster_flows_match_transactions_by_packed_ids(spark, job):
+    assert "unhex(" in job(spark, table_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_the_classifier_matches_transactions_by_packed_ids(spark, monkeypatch):
     seen = []
 
@@ -51,8 +59,3 @@ def test_the_classifier_matches_transactions_by_packed_ids(spark, monkeypatch):
     with pytest.raises(InterruptedError):
         behaviour.address_category_classifier(spark, table_dir("sf0.001"))
     assert seen == ["binary"] * 3
-
-
-@pytest.mark.parametrize("job", [network.cluster_pair_flows, network.cluster_pair_flows_monthly], ids=lambda j: j.__name__)
-def test_cluster_flows_match_transactions_by_packed_ids(spark, job):
-    assert "unhex(" in job(spark, table_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
