@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.merge import unapplied
+from ledgerflow.operators.numbers import with_packed_ids, with_unpacked_ids
 from ledgerflow.plans import upserts
 from ledgerflow.plans.sql_prelude import TABLES
 from ledgerflow.sources.commits import commit, committed
@@ -49,6 +50,11 @@ def _latest(spark: SparkSession, work: str) -> str | None:
     return f"{work}/versions/{newest[0]}-{newest[1]}" if newest else None
 
 
+def _table(spark: SparkSession, version: str, name: str) -> DataFrame:
+    """A version's outputs or inputs, with packed transaction ids: figures only match them."""
+    return with_packed_ids(spark.read.parquet(f"{version}/{name}/table"))
+
+
 def _next(spark: SparkSession, work: str, current: str | None) -> str:
     number = int(current.rsplit("/", 1)[1].split("-")[0]) + 1 if current else 0
     return f"{work}/versions/{number}-{uuid.uuid4().hex}"
@@ -65,10 +71,10 @@ def apply_batches(spark: SparkSession, ledger: Ledger, work: str) -> None:
     current = _latest(spark, work)
     if current is None:
         current = _next(spark, work, None)
-        for name, clean, column in (("outputs", ledger.clean_outputs, "last_batch_id"), ("inputs", ledger.clean_inputs, "first_batch_id")):
-            write_result(clean.withColumn(column, F.lit(None).cast("bigint")), f"{current}/{name}/table")
+        for name, clean, column in (("outputs", ledger.packed.clean_outputs, "last_batch_id"), ("inputs", ledger.packed.clean_inputs, "first_batch_id")):
+            write_result(with_unpacked_ids(clean).withColumn(column, F.lit(None).cast("bigint")), f"{current}/{name}/table")
             write_result(spark.createDataFrame([], "batch_id long"), f"{current}/{name}/applied_batches")
-        outputs, inputs = (spark.read.parquet(f"{current}/{name}/table") for name in ("outputs", "inputs"))
+        outputs, inputs = (_table(spark, current, name) for name in ("outputs", "inputs"))
         write_result(_summed(_figures(outputs, inputs)), f"{current}/balances")
         commit(spark, f"{work}/commits", current.rsplit("/", 1)[1])
     applied = spark.read.parquet(f"{current}/outputs/applied_batches")
@@ -79,12 +85,13 @@ def apply_batches(spark: SparkSession, ledger: Ledger, work: str) -> None:
     for name in ("outputs", "inputs"):
         upserts.write_merge(spark, ledger, fresh, name, f"{target}/{name}", f"{current}/{name}")
 
-    delivered = upserts.delivered_outputs(fresh).select("txid", "n")
-    touched = delivered.unionByName(ops.spent_outpoints(upserts.delivered_inputs(fresh))).distinct().checkpoint()
+    lines = with_packed_ids(fresh)
+    delivered = upserts.delivered_outputs(lines).select("txid", "n")
+    touched = delivered.unionByName(ops.spent_outpoints(upserts.delivered_inputs(lines))).distinct().checkpoint()
     changes = None
     for version, sign in ((current, -1), (target, 1)):
-        outputs = spark.read.parquet(f"{version}/outputs/table").join(touched, ["txid", "n"], "left_semi")
-        spends = spark.read.parquet(f"{version}/inputs/table")
+        outputs = _table(spark, version, "outputs").join(touched, ["txid", "n"], "left_semi")
+        spends = _table(spark, version, "inputs")
         part = _figures(outputs, spends, sign)
         changes = part if changes is None else changes.unionByName(part)
     balances = spark.read.parquet(f"{current}/balances").select("address", *FIGURES)

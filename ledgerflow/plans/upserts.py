@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.merge import insert_missing, replace_by_key, unapplied
+from ledgerflow.operators.numbers import with_packed_ids, with_unpacked_ids
 from ledgerflow.plans.sql_prelude import TABLES
 from ledgerflow.sources.sinks import output_dir, write_result
 
@@ -64,12 +65,13 @@ def write_merge(
     batches = parsed.select("batch_id").distinct()
     if previous is None:
         applied = None
-        current = getattr(lg, clean).withColumn(batch_column, F.lit(None).cast("bigint"))
+        current = getattr(lg.packed, clean).withColumn(batch_column, F.lit(None).cast("bigint"))
     else:
         applied = spark.read.parquet(f"{previous}/applied_batches")
-        current = spark.read.parquet(f"{previous}/table")
+        current = with_packed_ids(spark.read.parquet(f"{previous}/table"))
         batches = batches.union(applied).distinct()
-    write_result(merge(current, parsed, applied), f"{target}/table")
+    # Both sides are shuffled by transaction ids, which take half the room as bytes.
+    write_result(with_unpacked_ids(merge(current, with_packed_ids(parsed), applied)), f"{target}/table")
     write_result(batches, f"{target}/applied_batches")
     return spark.read.parquet(f"{target}/table")
 

@@ -7,6 +7,7 @@ import pytest
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.numbers import packed_id, unpacked_id
 from ledgerflow.plans import addresses, behaviour, network
+from ledgerflow.sources.sinks import write_result
 from tests.conftest import table_dir
 
 
@@ -59,3 +60,8 @@ def test_the_classifier_matches_transactions_by_packed_ids(spark, monkeypatch):
     with pytest.raises(InterruptedError):
         behaviour.address_category_classifier(spark, table_dir("sf0.001"))
     assert seen == ["binary"] * 3
+
+
+def test_saved_results_are_compressed_with_zstd(spark, scratch):
+    files = spark.read.parquet(write_result(spark.range(3), f"{scratch}/saved")).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
