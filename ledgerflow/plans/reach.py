@@ -9,6 +9,7 @@ from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.graph import frontier_search
 from ledgerflow.operators.links import StoredLinks
+from ledgerflow.operators.numbers import numbered, stored, with_number, with_unpacked_ids
 from ledgerflow.operators.trace import OUTPOINT, outpoint_side, payments_to, spendable
 from ledgerflow.plans.sql_prelude import TABLES
 
@@ -77,25 +78,35 @@ def forward_reach(
     """Every output reached by following `address`'s coins forward, with the first hop reaching it.
 
     The coins are followed until nothing new is reached, or for `max_hops` hops if that is given.
-    Spends and outputs are stored by what a hop looks them up by, so no hop
-    shuffles them, and one with a small frontier reads only the parts that can hold it.
+    Whoever reaches a transaction reaches all its outputs, so the search goes
+    from transaction to transaction, on numbers, and looks up the outputs at its end.
     """
-    lg = Ledger.of(spark, root)
-    outputs = lg.clean_outputs.select(*_OUTPUT_COLS).checkpoint()
-    spends = spendable(lg.clean_inputs).select(_coin("prev_txid", "prev_idx"), F.col("txid").alias("spender"))
-    with StoredLinks(spends, "coin") as spenders, StoredLinks(outputs, "txid") as created:
+    lg = Ledger.of(spark, root).packed
+    outputs = lg.clean_outputs.select(*_OUTPUT_COLS)
+    spends = stored(ops.spend_edges(outputs, lg.clean_inputs).select("txid", "n", "spent_by"))
+    own = stored(payments_to(outputs, _ransom(lg, address)))
+    txs = numbered(spends.select("txid").unionByName(spends.select(F.col("spent_by").alias("txid"))), "txid")
+    pairs = spends.select("txid", "spent_by").distinct()
+    links = with_number(with_number(pairs, txs, "txid", "tx"), txs, "spent_by", "spender").select("tx", "spender")
+    first = with_number(spends.join(own, ["txid", "n"]).select("spent_by").distinct(), txs, "spent_by", "tx").select("tx")
+    with StoredLinks(links, "tx") as spenders:
 
         def step(frontier: DataFrame) -> DataFrame:
-            next_txs = spenders.follow(frontier.select(_coin("txid", "n"))).select(F.col("spender").alias("txid"))
-            return created.follow(next_txs.distinct().checkpoint()).select(*_OUTPUT_COLS)
+            return spenders.follow(frontier).select(F.col("spender").alias("tx"))
 
-        return frontier_search(payments_to(outputs, _ransom(lg, address)), step, ["txid", "n"], max_hops)
+        found = frontier_search(first, step, ["tx"], None if max_hops is None else max(max_hops - 1, 0))
+    hops = found.join(txs, found["tx"] == txs["id"]).select(F.col("value").alias("txid"), (F.col("hop") + 1).alias("hop"))
+    if max_hops is not None:
+        hops = hops.where(F.col("hop") <= max_hops)
+    later = outputs.join(hops, "txid").join(own.select("txid", "n"), ["txid", "n"], "left_anti")
+    return with_unpacked_ids(own.withColumn("hop", F.lit(0)).unionByName(later)).select(*_OUTPUT_COLS, "hop")
 
 
 def backward_sources(spark: SparkSession, root: str | Ledger, address: str | None = None, max_hops: int = 10) -> DataFrame:
     """Every output reached by following the funding of `address`'s receipts backward, hop by hop.
 
-    As in forward_reach, the links that a hop follows are stored once.
+    Spends and outputs are stored by what a hop looks them up by, so no hop
+    shuffles them, and one with a small frontier reads only the parts that can hold it.
     """
     lg = Ledger.of(spark, root)
     outputs = lg.clean_outputs.select(*_OUTPUT_COLS).checkpoint()

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow.ledger import Ledger
+from ledgerflow.operators.graph import frontier_search
 from ledgerflow.operators.numbers import packed_id, unpacked_id
-from ledgerflow.plans import addresses, behaviour, network
+from ledgerflow.plans import addresses, behaviour, network, reach
 from ledgerflow.sources.sinks import write_result
 from tests.conftest import table_dir
 
@@ -65,3 +66,24 @@ def test_the_classifier_matches_transactions_by_packed_ids(spark, monkeypatch):
 def test_saved_results_are_compressed_with_zstd(spark, scratch):
     files = spark.read.parquet(write_result(spark.range(3), f"{scratch}/saved")).inputFiles()
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+@pytest.mark.parametrize("search", [(reach, "forward_reach")], ids=lambda s: s[1])
+def test_searches_go_from_transaction_to_transaction_on_numbers(spark, monkeypatch, search):
+    module, name = search
+    seen = []
+
+    def search_once(seed, step, key, *limits, **wanted):
+        seen.append([seed.schema[c].dataType.typeName() for c in key])
+        return frontier_search(seed, step, key, *limits, **wanted)
+
+    monkeypatch.setattr(module, "frontier_search", search_once)
+    getattr(module, name)(spark, table_dir("sf0.001"))
+    assert seen == [["long"]]
+
+
+def test_reach_stops_after_the_hops_asked_for(spark):
+    everything = reach.forward_reach(spark, table_dir("sf0.001")).groupBy("hop").count().collect()
+    for hops in (0, 1, 2):
+        some = reach.forward_reach(spark, table_dir("sf0.001"), max_hops=hops).groupBy("hop").count().collect()
+        assert sorted(some) == sorted(r for r in everything if r["hop"] <= hops)
