@@ -9,7 +9,7 @@ from ledgerflow.ledger import Ledger
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators.graph import frontier_search
 from ledgerflow.operators.links import StoredLinks
-from ledgerflow.operators.numbers import numbered, stored, with_number
+from ledgerflow.operators.numbers import numbered, stored, unpacked_id, with_number, with_unpacked_ids
 from ledgerflow.operators.trace import payments_to
 from ledgerflow.operators.watch import bounded_broadcast
 from ledgerflow.plans.sql_prelude import TABLES
@@ -35,24 +35,26 @@ def shortest_cash_out(spark: SparkSession, root: str | Ledger, address: str | No
     address's outputs is reached, or nothing new is.  Returns (txid, n,
     amount_sat, spends, exit_txid), the last two NULL where no way exists.
     """
-    lg = Ledger.of(spark, root)
+    lg = Ledger.of(spark, root).packed
     addr = address if address is not None else lg.ransom_address()
-    spent = ops.resolved_inputs(lg.clean_inputs, lg.clean_outputs).select("txid", "prev_txid", "prev_n", "address").checkpoint()
-    own = payments_to(spent, addr).select("txid", "prev_txid", F.col("prev_n").cast("int").alias("prev_n")).checkpoint()
+    spent = stored(ops.resolved_inputs(lg.clean_inputs, lg.clean_outputs).select("txid", "prev_txid", "prev_n", "address"))
+    # The search moves numbers; only an exit keeps its id, as the smallest one counts.
+    txs = numbered(spent.select("txid").unionByName(spent.select(F.col("prev_txid").alias("txid"))), "txid")
+    own = stored(with_number(payments_to(spent, addr), txs, "txid", "tx").select("tx", "prev_txid", F.col("prev_n").cast("int").alias("n")))
     exits = lg.clean_outputs.join(_exchanges(lg), "address", "left_semi").select("txid").distinct()
-    with StoredLinks(spent.select("txid", "prev_txid").distinct(), "txid") as funding:
+    pairs = spent.select("txid", "prev_txid").distinct()
+    links = with_number(with_number(pairs, txs, "txid", "tx"), txs, "prev_txid", "creator").select("tx", "creator")
+    with StoredLinks(links, "tx") as funding:
 
         def creators(later: DataFrame) -> DataFrame:
-            found = funding.follow(later).groupBy(F.col("prev_txid").alias("txid"))
+            found = funding.follow(later).groupBy(F.col("creator").alias("tx"))
             return found.agg(F.min("exit_txid").alias("exit_txid"))
 
-        seed = exits.select("txid", F.col("txid").alias("exit_txid"))
-        reached = frontier_search(seed, creators, ["txid"], wanted=own.select("txid").distinct())
+        seed = with_number(exits, txs, "txid", "tx").select("tx", unpacked_id("txid").alias("exit_txid"))
+        reached = frontier_search(seed, creators, ["tx"], wanted=own.select("tx").distinct())
         best = F.min(F.struct((F.col("hop") + 1).alias("spends"), "exit_txid"))
-        ways = own.join(reached, "txid").groupBy(F.col("prev_txid").alias("txid"), F.col("prev_n").alias("n")).agg(
-            best.alias("way")
-        ).checkpoint()
-    return payments_to(lg.clean_outputs, addr).join(ways, ["txid", "n"], "left").select(
+        ways = stored(own.join(reached, "tx").groupBy(F.col("prev_txid").alias("txid"), "n").agg(best.alias("way")))
+    return with_unpacked_ids(payments_to(lg.clean_outputs, addr).join(ways, ["txid", "n"], "left")).select(
         "txid", "n", "amount_sat", F.col("way.spends").alias("spends"), F.col("way.exit_txid").alias("exit_txid")
     )
 

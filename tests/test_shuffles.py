@@ -7,7 +7,7 @@ import pytest
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.graph import frontier_search
 from ledgerflow.operators.numbers import packed_id, unpacked_id
-from ledgerflow.plans import addresses, behaviour, network, reach
+from ledgerflow.plans import addresses, behaviour, cash_out, network, reach
 from ledgerflow.sources.sinks import write_result
 from tests.conftest import table_dir
 
@@ -68,7 +68,7 @@ def test_saved_results_are_compressed_with_zstd(spark, scratch):
     assert files and all(f.endswith(".zstd.parquet") for f in files)
 
 
-@pytest.mark.parametrize("search", [(reach, "forward_reach")], ids=lambda s: s[1])
+@pytest.mark.parametrize("search", [(reach, "forward_reach"), (cash_out, "shortest_cash_out")], ids=lambda s: s[1])
 def test_searches_go_from_transaction_to_transaction_on_numbers(spark, monkeypatch, search):
     module, name = search
     seen = []
