@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import islice
 
@@ -29,9 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The published split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words remembered by a task, and characters of text split at a time.
+# Words remembered by a task, and characters of text encoded or bytes decoded at a time.
 REMEMBERED_WORDS = 200_000
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -136,7 +136,7 @@ class MergeReplay:
                     heappush(queue, r)
                 index[r].append(left)
 
-    def encode(self, texts: list[str], pattern: regex.Pattern) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: Iterable[str], pattern: regex.Pattern) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each block of texts: the number of ids of each text, and all the ids."""
         for block in blocks(texts, len, BLOCK_CHARS):
             if len(self.words) > REMEMBERED_WORDS:
@@ -159,11 +159,10 @@ def encode(ranks: dict[bytes, int], text: Column, pattern: str = PATTERN) -> Col
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         replay, compiled = MergeReplay(ranks), regex.compile(pattern)
         for texts in batches:
-            parts = list(replay.encode(texts.to_pylist(), compiled))
-            offsets = np.cumsum(np.concatenate([[0], *(sizes for sizes, _ in parts)])).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, np.int32), *(flat for _, flat in parts)])
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
-            del parts, flat
+            # A batch has thousands of whole documents: only a block of them is in memory as text or ids.
+            for sizes, flat in replay.encode((text.as_py() for text in texts), compiled):
+                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
             release_memory()
 
     return ids(F.coalesce(text, F.lit("")))
@@ -177,7 +176,8 @@ def decode(ranks: dict[bytes, int], ids: Column) -> Column:
         token = {rank: token for token, rank in ranks.items()}.__getitem__
         for batch in batches:
             rows = (row.values.to_numpy().tolist() if row.is_valid else () for row in batch)
-            yield pa.array([b"".join(map(token, row)) for row in rows], pa.binary())
+            for block in blocks((b"".join(map(token, row)) for row in rows), len, BLOCK_CHARS):
+                yield pa.array(block, pa.binary())
             release_memory()
 
     return data(ids)

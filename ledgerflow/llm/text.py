@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,7 @@ def gram_hashes(a: np.ndarray, size: int, bits: int) -> np.ndarray:
     return h >> np.uint32(32 - bits)
 
 
-def blocks(items: list, size_of, limit: int) -> Iterator[list]:
+def blocks(items: Iterable, size_of, limit: int) -> Iterator[list]:
     """Consecutive runs of `items` of about `limit` in total size, so that work on them stays small."""
     block, total = [], 0
     for item in items:

@@ -14,6 +14,7 @@ import string
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -162,6 +163,21 @@ def test_tokens_equal_the_reference_library_and_decode(spark, documents):
         assert bytes(row.data) == (row.text or "").encode()
 
 
+def test_tokens_come_in_blocks_of_documents(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: made.append(function) or (lambda column: column))
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", 100)
+    ranks = {bytes([b]): b for b in range(256)}
+    bpe.encode(ranks, F.col("text"))
+    bpe.decode(ranks, F.col("ids"))
+    encode, decode = made
+    texts = ["five words of a document. " * 2, None, ""] * 10
+    ids = list(encode(iter([pa.array([text or "" for text in texts])])))
+    data = list(decode(iter([pa.concat_arrays(ids)])))
+    assert len(ids) == len(data) == 6
+    assert [row.decode() for block in data for row in block.to_pylist()] == [text or "" for text in texts]
+
+
 def test_quality_rules(documents):
     got = {r.doc_id: r for r in quality_rules.judge_quality(documents).collect()}
     for doc_id, text in texts(documents).items():
