@@ -135,13 +135,22 @@ def _bucketed(df: DataFrame, key: str, buckets: int, folder: str, tables: list[s
     return df.sparkSession.table(name)
 
 
+def _least_change(x: DataFrame, last: DataFrame) -> DataFrame:
+    """The mix of two results (node, rank, change) whose changes cancel best, as (node, rank)."""
+    both = x.join(last.select("node", F.col("rank").alias("rank_0"), F.col("change").alias("change_0")), "node")
+    gap = F.col("change_0") - F.col("change")
+    along, square = both.agg(F.sum(F.col("change") * gap), F.sum(gap * gap)).first()
+    share = -along / square if square else 0.0
+    return both.select("node", (F.col("rank") + share * (F.col("rank_0") - F.col("rank"))).alias("rank"))
+
+
 def pagerank(
     edges: DataFrame,
     nodes: DataFrame | None = None,
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 300,
-    block: int = 10,
+    block: int = 5,
 ) -> DataFrame:
     """Stationary PageRank over weighted edges (src, dst, weight).
 
@@ -155,7 +164,11 @@ def pagerank(
     the normalised solution of x = (1-d)/N + d P^T x, so the iteration needs
     no global scalar: `block` iterations run as one lazy plan, then the ranks
     are written and the L1 change over the block decides whether to go on.
-    Links are stored bucketed by source and the node set and ranks bucketed
+    The next block starts from the mix of the last two results that leaves
+    the least change, which nearly halves the number of iterations.
+    Only nodes with outgoing edges pass rank on, so the iterations leave out
+    all others; these get their ranks in one last step over all links.
+    Links are stored bucketed by source and the node sets and ranks bucketed
     by node, with as many buckets as shuffle partitions; every join of an
     iteration is then between sides already partitioned alike, and the only
     shuffle is the (map-side combined) rank contributions.  The links are
@@ -169,8 +182,12 @@ def pagerank(
     tables: list[str] = []
     try:
         out_weight = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
+        senders = _bucketed(out_weight.select(F.col("src").alias("node")), "node", parts, folder, tables)
+        onward = senders.select(F.col("node").alias("dst"), F.lit(True).alias("onward"))
         links = _bucketed(
-            edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")),
+            edges.join(onward, "dst", "left")
+            .join(out_weight, "src")
+            .select("src", "dst", "onward", (F.col("weight") / F.col("w_out")).alias("p")),
             "src", parts, folder, tables,
         )
         every = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
@@ -181,31 +198,35 @@ def pagerank(
         if n == 0:
             return spark.createDataFrame([], "node string, rank double")
         teleport = (1.0 - damping) / n
-        x = _bucketed(node_set.select("node", F.lit(1.0 / n).alias("rank")), "node", parts, folder, tables)
+
+        def step(x: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
+            flow = (
+                links.join(x.select(F.col("node").alias("src"), "rank"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+            )
+            return nodes.join(flow, "node", "left").select(
+                "node", (F.lit(teleport) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")
+            )
+
+        start, last = senders.select("node", F.lit(1.0 / n).alias("rank")), None
         done = 0
         while done < max_iter:
-            start = x
+            x = start
             for _ in range(block):
                 # Each step reads the previous ranks once, so a block stays one linear plan.
-                flow = (
-                    links.join(x.select(F.col("node").alias("src"), "rank"), "src")
-                    .groupBy(F.col("dst").alias("node"))
-                    .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-                )
-                x = node_set.join(flow, "node", "left").select(
-                    "node", (F.lit(teleport) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")
-                )
+                x = step(x, links.where("onward"), senders)
+            change = (F.col("rank") - F.col("before")).alias("change")
+            x = x.join(start.withColumnRenamed("rank", "before"), "node").select("node", "rank", change)
             x = _bucketed(x, "node", parts, folder, tables)
             done += block
-            moved = (
-                x.join(start.withColumnRenamed("rank", "before"), "node")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("before"))))
-                .first()[0]
-            )
+            moved = x.agg(F.sum(F.abs("change"))).first()[0] or 0.0
             if moved < tol:
                 break
+            start, last = _least_change(x, last) if last else x.select("node", "rank"), x
         else:
             raise RuntimeError(f"ranks still move by {moved:.3g} after {done} iterations; raise max_iter or tol")
+        x = _bucketed(step(x, links, node_set), "node", parts, folder, tables)
         total = x.agg(F.sum("rank")).first()[0]
         return x.select("node", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
     finally:

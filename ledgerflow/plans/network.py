@@ -126,14 +126,16 @@ def cluster_pair_flows_monthly(spark: SparkSession, root: str | Ledger) -> DataF
 
 def address_pagerank(spark: SparkSession, root: str | Ledger, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Importance of each address in the value-flow graph (PageRank over flows weighted by value)."""
-    lg = Ledger.of(spark, root)
+    lg = Ledger.of(spark, root).packed
     # The flows feed both the node set and the edges; compute them once.
-    flows = ops.pair_flows(
-        ops.tx_senders(lg.clean_inputs, lg.clean_outputs), ops.tx_recipients(lg.clean_outputs)
-    ).checkpoint()
-    nodes = flows.select(F.col("sender").alias("node")).unionByName(flows.select(F.col("recipient").alias("node"))).distinct()
-    edges = flows.where((F.col("sender") != F.col("recipient")) & (F.col("total_sat") > 0)).select(
-        F.col("sender").alias("src"), F.col("recipient").alias("dst"), F.col("total_sat").cast("double").alias("weight")
+    flows = stored(
+        ops.pair_flows(ops.tx_senders(lg.clean_inputs, lg.clean_outputs), ops.tx_recipients(lg.clean_outputs)).drop("tx_count")
+    )
+    # Rank moves along the flows many times, so addresses are numbered.
+    ids = numbered(flows.select("sender").unionByName(flows.select(F.col("recipient").alias("sender"))), "sender")
+    paid = flows.where((F.col("sender") != F.col("recipient")) & (F.col("total_sat") > 0))
+    edges = with_number(with_number(paid, ids, "sender", "src"), ids, "recipient", "dst").select(
+        "src", "dst", F.col("total_sat").cast("double").alias("weight")
     )
-    ranks = pagerank(edges, nodes=nodes, damping=damping, tol=tol)
-    return ranks.select(F.col("node").alias("address"), "rank")
+    ranks = pagerank(stored(edges), nodes=ids.select(F.col("id").alias("node")), damping=damping, tol=tol)
+    return ranks.join(ids, ranks["node"] == ids["id"]).select(F.col("value").alias("address"), "rank")

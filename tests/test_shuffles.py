@@ -63,6 +63,19 @@ def test_the_classifier_matches_transactions_by_packed_ids(spark, monkeypatch):
     assert seen == ["binary"] * 3
 
 
+def test_rank_moves_along_numbers(spark, monkeypatch):
+    seen = []
+
+    def ranks(edges, nodes, **limits):
+        seen.extend([edges.schema["src"], edges.schema["dst"], nodes.schema["node"]])
+        raise InterruptedError
+
+    monkeypatch.setattr(network, "pagerank", ranks)
+    with pytest.raises(InterruptedError):
+        network.address_pagerank(spark, table_dir("sf0.001"))
+    assert [column.dataType.typeName() for column in seen] == ["long"] * 3
+
+
 def test_saved_results_are_compressed_with_zstd(spark, scratch):
     files = spark.read.parquet(write_result(spark.range(3), f"{scratch}/saved")).inputFiles()
     assert files and all(f.endswith(".zstd.parquet") for f in files)
