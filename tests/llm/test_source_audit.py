@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ledgerflow.llm import source_audit
@@ -67,3 +68,23 @@ def test_matches_brute_force(spark, scratch, ranks):
 
 def test_empty_table(spark, scratch):
     assert source_audit.audit_sources(spark.createDataFrame([], SCHEMA), scratch).collect() == []
+
+
+def test_counts_travel_in_few_rows(spark, scratch):
+    rows = [document(i) for i in range(150)]
+    source_audit.audit_sources(spark.createDataFrame(rows, SCHEMA), scratch)
+    groups = {(lang or "", source or "") for _, _, lang, source, *_ in rows}
+    assert spark.read.parquet(f"{scratch}/counts").count() <= len(groups)
+
+
+def test_many_small_blocks(spark, scratch, monkeypatch):
+    for name, size in (("TEXT_BYTES", 500), ("BLOCK_TEXT_BYTES", 2000), ("BLOCK_PAIRS", 7)):
+        monkeypatch.setattr(source_audit, name, size)
+    rows = [document(i) for i in range(150)]
+    found = source_audit.audit_sources(spark.createDataFrame(rows, SCHEMA).repartition(3), scratch, term_ranks=3)
+    assert {tuple(r) for r in found.collect()} == brute_force(rows, source_audit.MIN_DOCUMENTS, 3)
+
+
+def test_shares_are_exact_for_large_counts():
+    counts, total = [1, 10**9 + 7, 10**14 + 1, 3 * 10**14], 3 * 10**14
+    assert source_audit.shares(np.array(counts), np.int64(total)).tolist() == [1 + 10**9 * c // total for c in counts]
